@@ -18,6 +18,11 @@ def published(spark: SparkSession, df: DataFrame, name: str,
     model's own (partition columns are moved back into place).
     """
     target = path or fresh_dir(spark, name)
+    if partition_by:
+        # Range-partition on the partition columns first, so each task writes
+        # files for a few partition values instead of one small file for
+        # every value it happens to hold.
+        df = df.repartitionByRange(*partition_by)
     publish_table(df, name, target, partition_by=partition_by)
     stored = spark.read.schema(_stored_schema(df.schema, partition_by)).parquet(target)
     return stored.select(*df.columns)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playstats import schemas
 from playstats.operators import star, staging
-from playstats.session import apply_job_settings, table_path
+from playstats.session import apply_job_settings, checkpoint_dir, table_path
 from playstats.sources import read_table, scan_parquet
 
 
@@ -30,6 +30,7 @@ class PlayData:
         self.spark = spark
         self.data_dir = data_dir
         apply_job_settings(spark)
+        checkpoint_dir(spark)
 
     def path(self, name: str) -> str:
         return table_path(self.data_dir, name)

@@ -22,7 +22,7 @@ class LoadMismatch(RuntimeError):
     """A loaded table does not hold as many rows as its source."""
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -31,7 +31,7 @@ def _path_exists(spark: SparkSession, path: str) -> bool:
 
 def scan_parquet(spark: SparkSession, path: str) -> DataFrame:
     """Read a Parquet dataset; a missing path is an error."""
-    if not _path_exists(spark, path):
+    if not path_exists(spark, path):
         raise FileNotFoundError(f"no dataset at {path}")
     return spark.read.parquet(path)
 
@@ -155,7 +155,7 @@ def land_raw(spark: SparkSession, source: str, dest: str, fmt: str = "parquet")
 
     Returns the number of rows landed. A missing source is an error.
     """
-    if not _path_exists(spark, source):
+    if not path_exists(spark, source):
         raise FileNotFoundError(f"no source at {source}")
     df = spark.read.format(fmt).load(source)
     observation = Observation("land_raw")

@@ -1,0 +1 @@
+"""Streaming jobs: the incremental fact load driven by a stream of deliveries."""
