@@ -4,8 +4,11 @@ The fact table is a Parquet dataset partitioned by play date. A delivery is
 merged by rewriting only the date partitions it touches (dates of replaced
 rows and of inserted rows) with dynamic partition overwrite; the rewritten
 partitions are first checkpointed to the shared checkpoint folder, so the
-write never reads the files it replaces. A small ledger, written after each
-merge, records the high-water mark and the bookkeeping of every delivery,
+write never reads the files it replaces. A merge that would empty a date partition
+(which dynamic overwrite cannot express) writes a complete new version of
+the table instead; the ledger names the current version. The ledger,
+written after each merge, also records the high-water mark and the
+bookkeeping of every delivery,
 which makes a stopped run resume at the first unfinished delivery and a
 rerun of a finished one a no-op.
 """
@@ -37,7 +40,8 @@ FACT_SCHEMA = T.StructType([
 ])
 
 LEDGER_SCHEMA = ("batch_id bigint, run_at timestamp_ntz, high_water timestamp_ntz, delivered_rows bigint, "
-                 "selected_rows bigint, merged_events bigint, replaced_rows bigint, fact_rows bigint")
+                 "selected_rows bigint, merged_events bigint, replaced_rows bigint, fact_rows bigint, "
+                 "fact_version int")
 
 FULL_BUILD_RUN = dt.datetime(2026, 1, 1, 0, 0, 0)
 
@@ -48,7 +52,6 @@ class FactStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.fact_path = f"{self.root}/fct_streams"
         self.ledger_path = f"{self.root}/_ledger"
         checkpoint_dir(spark)
 
@@ -67,19 +70,29 @@ class FactStore:
         df = self.spark.createDataFrame([tuple(r) for r in rows], LEDGER_SCHEMA)
         df.coalesce(1).write.mode("overwrite").parquet(self.ledger_path)
 
-    def read_fact(self) -> DataFrame:
-        return self.spark.read.schema(FACT_SCHEMA).parquet(self.fact_path).select(*schemas.FACT_COLUMNS)
+    def version_path(self, version: int) -> str:
+        return f"{self.root}/fct_streams/v={version}"
+
+    @property
+    def fact_path(self) -> str:
+        ledger = self.ledger()
+        return self.version_path(ledger[-1]["fact_version"] if ledger else 0)
+
+    def read_fact(self, path: str | None = None) -> DataFrame:
+        return (self.spark.read.schema(FACT_SCHEMA).parquet(path or self.fact_path)
+                .select(*schemas.FACT_COLUMNS))
 
     # building -------------------------------------------------------------
     def initialize(self, fact: DataFrame, run_at: dt.datetime = FULL_BUILD_RUN) -> None:
         """Write the full fact and open the ledger (a no-op when already initialised)."""
         if self.exists():
             return
+        path = self.version_path(0)
         (fact.select(*schemas.FACT_COLUMNS).repartitionByRange("stream_date")
-         .write.mode("overwrite").partitionBy("stream_date").parquet(self.fact_path))
-        stats = self.read_fact().agg(F.max("stream_timestamp").alias("hw"),
-                                     F.count(F.lit(1)).alias("n")).first()
-        self._write_ledger([(0, run_at, stats["hw"], stats["n"], stats["n"], 0, 0, stats["n"])])
+         .write.mode("overwrite").partitionBy("stream_date").parquet(path))
+        stats = self.read_fact(path).agg(F.max("stream_timestamp").alias("hw"),
+                                         F.count(F.lit(1)).alias("n")).first()
+        self._write_ledger([(0, run_at, stats["hw"], stats["n"], stats["n"], 0, 0, stats["n"], 0)])
 
     def apply(self, batch_id: int, delivery: DataFrame, run_at: dt.datetime | None = None) -> dict:
         """Select, reduce and upsert one delivery (staged rows in fact layout).
@@ -101,32 +114,58 @@ class FactStore:
         stats = reduced.agg(F.count(F.lit(1)).alias("n"), F.max("stream_timestamp").alias("hw")).first()
         selected_rows = selected.count()
         merged = int(stats["n"])
-        fact = self.read_fact()
+        version = last["fact_version"]
+        fact = self.read_fact(self.version_path(version))
         keys = reduced.select("event_id")
         replaced_by_date = (fact.select("event_id", "stream_date").join(keys, "event_id", "left_semi")
                             .groupBy("stream_date").agg(F.count(F.lit(1)).alias("n")).collect())
         replaced = sum(r["n"] for r in replaced_by_date)
         if merged:
-            new_dates = [r["stream_date"] for r in reduced.select("stream_date").distinct().collect()]
-            dates = {r["stream_date"] for r in replaced_by_date} | set(new_dates)
-            self._rewrite_partitions(fact, reduced, dates)
+            new_dates = {r["stream_date"] for r in reduced.select("stream_date").distinct().collect()}
+            dates = {r["stream_date"] for r in replaced_by_date} | new_dates
+            if self._empties_a_partition(fact, replaced_by_date, new_dates):
+                version += 1
+                self._rewrite_all(fact, reduced, self.version_path(version))
+            else:
+                self._rewrite_partitions(fact, reduced, dates, self.version_path(version))
         new_hw = max([x for x in (high_water, stats["hw"]) if x is not None], default=None)
         row = (batch_id, run_at, new_hw, delivered, selected_rows, merged, replaced,
-               last["fact_rows"] - replaced + merged)
+               last["fact_rows"] - replaced + merged, version)
         self._write_ledger([tuple(r) for r in ledger] + [row])
         return dict(zip(["batch_id", "run_at", "high_water", "delivered_rows", "selected_rows",
-                         "merged_events", "replaced_rows", "fact_rows"], row))
+                         "merged_events", "replaced_rows", "fact_rows", "fact_version"], row))
 
-    def _rewrite_partitions(self, fact: DataFrame, reduced: DataFrame, dates: set) -> None:
+    @staticmethod
+    def _date_filter(dates) -> object:
         known = [d for d in dates if d is not None]
-        in_dates = F.col("stream_date").isin(known) if known else F.lit(False)
+        cond = F.col("stream_date").isin(known) if known else F.lit(False)
         if None in dates:
-            in_dates = in_dates | F.col("stream_date").isNull()
-        touched = fact.where(in_dates).join(reduced.select("event_id"), "event_id", "left_anti")
+            cond = cond | F.col("stream_date").isNull()
+        return cond
+
+    def _empties_a_partition(self, fact: DataFrame, replaced_by_date: list, new_dates: set) -> bool:
+        """Whether the merge removes every row of some date that gets no new row.
+
+        Dynamic partition overwrite only replaces partitions that receive
+        rows, so such a date must be handled by writing a new version.
+        """
+        candidates = {r["stream_date"]: r["n"] for r in replaced_by_date if r["stream_date"] not in new_dates}
+        if not candidates:
+            return False
+        sizes = (fact.where(self._date_filter(set(candidates))).groupBy("stream_date")
+                 .agg(F.count(F.lit(1)).alias("n")).collect())
+        return any(r["n"] == candidates[r["stream_date"]] for r in sizes)
+
+    def _rewrite_all(self, fact: DataFrame, reduced: DataFrame, path: str) -> None:
+        merged = inc.merge_events(fact, reduced)
+        merged.repartitionByRange("stream_date").write.mode("overwrite").partitionBy("stream_date").parquet(path)
+
+    def _rewrite_partitions(self, fact: DataFrame, reduced: DataFrame, dates: set, path: str) -> None:
+        touched = fact.where(self._date_filter(dates)).join(reduced.select("event_id"), "event_id", "left_anti")
         merged = (touched.unionByName(reduced.select(*schemas.FACT_COLUMNS))
                   .repartitionByRange("stream_date").checkpoint(eager=True))
         (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("stream_date").parquet(self.fact_path))
+         .partitionBy("stream_date").parquet(path))
 
 
 def staged_deliveries(data: PlayData) -> list[tuple[int, dt.datetime, DataFrame]]:
