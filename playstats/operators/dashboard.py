@@ -30,28 +30,32 @@ def valid_timestamps(plays: DataFrame) -> DataFrame:
     return plays.where(F.col("stream_timestamp").isNotNull())
 
 
-def _selection_matches(selections: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Match rows of the selections: (tier, device, genre) and (tier, device) for all genres.
+ALL_GENRES = "all"
+
+
+def _genre_key(genre: Column) -> Column:
+    """Join key of a genre; ``all`` (which no prefixed genre can equal) means any genre."""
+    return F.concat(F.lit("g:"), genre)
+
+
+def _selection_matches(selections: DataFrame) -> DataFrame:
+    """Match rows of the selections: (tier, device, genre key, selection, dates).
 
     Lists are exploded and de-duplicated, so a value repeated in a list never
-    repeats a play. Empty tier or device lists produce no rows and therefore
-    select nothing.
+    repeats a play. A selection without genres gets the ``all`` genre key.
+    Empty tier or device lists produce no rows and therefore select nothing.
     """
-    base = (selections
+    genre_keys = F.when(F.size("genres") == 0, F.array(F.lit(ALL_GENRES))).otherwise(
+        F.transform("genres", _genre_key))
+    return (selections
             .select("selection_id", F.explode("tiers").alias("_tier"), "devices", "genres",
                     "start_date", "end_date")
             .select("selection_id", "_tier", F.explode("devices").alias("_device"), "genres",
                     "start_date", "end_date")
-            .where(F.col("_tier").isNotNull() & F.col("_device").isNotNull()))
-    by_genre = (base.where(F.size("genres") > 0)
-                .select("selection_id", "_tier", "_device", F.explode("genres").alias("_genre"),
-                        "start_date", "end_date")
-                .where(F.col("_genre").isNotNull())
-                .distinct())
-    all_genres = (base.where(F.size("genres") == 0)
-                  .select("selection_id", "_tier", "_device", "start_date", "end_date")
-                  .distinct())
-    return by_genre, all_genres
+            .select("selection_id", "_tier", "_device", F.explode(genre_keys).alias("_gk"),
+                    "start_date", "end_date")
+            .where(F.col("_tier").isNotNull() & F.col("_device").isNotNull() & F.col("_gk").isNotNull())
+            .distinct())
 
 
 def _in_range(day: Column) -> Column:
@@ -67,39 +71,47 @@ def _distribute(matches: DataFrame, keys: list[str], salts: int) -> tuple[DataFr
     return salted, keys + ["_salt"]
 
 
-def filter_plays(plays: DataFrame, selections: DataFrame, salts: int = 64) -> DataFrame:
+def filter_plays(plays: DataFrame, selections: DataFrame, salts: int = 64,
+                 carry: list[str] | None = None) -> DataFrame:
     """One row per (selection, play) the selection's filters admit.
 
     Tier and device must be elements of the selection's lists (exact, so
     null never matches); a non-empty genre list must contain the play's
     genre; when both dates are set the play's date must lie between them,
-    inclusive. The match rows are small and size-checked: they are broadcast
+    inclusive. One equi-join on (tier, device, genre key) does it, the plays
+    being scanned once. The match rows are small and size-checked: they are broadcast
     (no shuffle of the plays at all, which matters because tier and device
     have a handful of values each and would make a skewed shuffle key); past
     the bound, plays get a hash salt and the match rows are replicated per
     salt.
     """
-    by_genre, all_genres = _selection_matches(selections)
-    cols = schemas.ENRICHED_COLUMNS
+    matches = _selection_matches(selections)
+    cols = schemas.ENRICHED_COLUMNS + list(carry or [])
     salt = F.pmod(F.xxhash64("event_id", "stream_timestamp", "user_id"), F.lit(salts)).cast("int")
-    keyed = plays.withColumn("_tier", F.col("subscription_type")) \
-                 .withColumn("_device", F.col("device_type")) \
-                 .withColumn("_genre", F.col("track_genre")) \
-                 .withColumn("_salt", salt) \
-                 .withColumn("_day", F.to_date("stream_timestamp"))
-    out = []
-    for matches, keys in ((by_genre, ["_tier", "_device", "_genre"]),
-                          (all_genres, ["_tier", "_device"])):
-        side, join_keys = _distribute(matches, keys, salts)
-        joined = keyed.join(side, on=join_keys, how="inner").where(_in_range(F.col("_day")))
-        out.append(joined.select("selection_id", *cols))
-    return out[0].unionByName(out[1])
+    # Each play probes twice: with its own genre and with the any-genre key.
+    keyed = plays.select(
+        *[F.col(c) for c in cols],
+        F.col("subscription_type").alias("_tier"), F.col("device_type").alias("_device"),
+        F.explode(F.array(_genre_key(F.col("track_genre")), F.lit(ALL_GENRES))).alias("_gk"),
+        salt.alias("_salt"), F.to_date("stream_timestamp").alias("_day"))
+    side, join_keys = _distribute(matches, ["_tier", "_device", "_gk"], salts)
+    joined = keyed.join(side, on=join_keys, how="inner").where(_in_range(F.col("_day")))
+    return joined.select("selection_id", *cols)
 
 
 def _remaining_order(exclude: list[str]) -> list[Column]:
     return asc_last([c for c in schemas.ENRICHED_COLUMNS if c not in exclude])
 
 
+def _event_order() -> list[Column]:
+    return [F.col("stream_timestamp").asc_nulls_last()] + _remaining_order(["event_id", "stream_timestamp"])
+
+
+def _event_genre_order() -> list[Column]:
+    return [F.col("stream_timestamp").desc_nulls_last()] + _remaining_order(
+        ["event_id", "track_genre", "stream_timestamp"])
+
+
 def dedupe_events(plays: DataFrame, within: list[str] | None = None) -> DataFrame:
     """One row per event id (per ``within`` group): the earliest row.
 
@@ -108,20 +120,60 @@ def dedupe_events(plays: DataFrame, within: list[str] | None = None) -> DataFram
     partition is tiny.
     """
     keys = (within or []) + ["event_id"]
-    order = [F.col("stream_timestamp").asc_nulls_last()] + _remaining_order(["event_id", "stream_timestamp"])
-    w = Window.partitionBy(*keys).orderBy(*order)
+    w = Window.partitionBy(*keys).orderBy(*_event_order())
     return plays.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
 def dedupe_event_genres(plays: DataFrame, within: list[str] | None = None) -> DataFrame:
     """One row per (event id, genre): the latest row, ties by the remaining columns ascending."""
     keys = (within or []) + ["event_id", "track_genre"]
-    order = [F.col("stream_timestamp").desc_nulls_last()] + _remaining_order(
-        ["event_id", "track_genre", "stream_timestamp"])
-    w = Window.partitionBy(*keys).orderBy(*order)
+    w = Window.partitionBy(*keys).orderBy(*_event_genre_order())
     return plays.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
+def rank_copies(plays: DataFrame) -> DataFrame:
+    """Mark each play with its event's copy count and its place among the copies.
+
+    Adds ``_copies``/``_rank`` (by event id, earliest first) and
+    ``_gcopies``/``_grank`` (by event id and genre, latest first). Computed
+    once over the plays, these let every selection keep its first admitted
+    copy without re-sorting the much larger set of (selection, play) rows.
+    """
+    by_event = Window.partitionBy("event_id")
+    by_genre = Window.partitionBy("event_id", "track_genre")
+    return (plays
+            .withColumn("_copies", F.count(F.lit(1)).over(by_event))
+            .withColumn("_rank", F.row_number().over(by_event.orderBy(*_event_order())))
+            .withColumn("_gcopies", F.count(F.lit(1)).over(by_genre))
+            .withColumn("_grank", F.row_number().over(by_genre.orderBy(*_event_genre_order()))))
+
+
+COPY_COLUMNS = ["_copies", "_rank", "_gcopies", "_grank"]
+
+
+def _first_admitted(filtered: DataFrame, copies: str, rank: str, keys: list[str]) -> DataFrame:
+    single = filtered.where(F.col(copies) == 1)
+    repeated = filtered.where(F.col(copies) > 1)
+    w = Window.partitionBy("selection_id", *keys).orderBy(F.col(rank))
+    first = repeated.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+    return single.unionByName(first).select("selection_id", *schemas.ENRICHED_COLUMNS)
+
+
+def selection_events(ranked_filtered: DataFrame) -> DataFrame:
+    """Each selection's plays reduced to the earliest admitted row per event id.
+
+    Equal to ``dedupe_events(filtered, ["selection_id"])``: an event with a
+    single copy is kept as is, and only repeated events (a small share) are
+    ranked per selection, by their precomputed place among the copies.
+    """
+    return _first_admitted(ranked_filtered, "_copies", "_rank", ["event_id"])
+
+
+def selection_genre_events(ranked_filtered: DataFrame) -> DataFrame:
+    """Each selection's plays reduced to one row per (event id, genre), the latest."""
+    return _first_admitted(ranked_filtered, "_gcopies", "_grank", ["event_id", "track_genre"])
+
+
 FILTER_COLUMNS = ["subscription_type", "device_type", "track_genre"]
 
 
@@ -151,7 +203,9 @@ def engagement_overview(user_mart: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Per-selection metrics over deduplicated events (column selection_id).
+# Per-selection metrics over deduplicated events (column selection_id): each
+# event appears once per selection (once per genre for genre rows), so
+# distinct-event counts are plain row counts.
 
 
 def filtered_kpis(events: DataFrame) -> DataFrame:
@@ -160,7 +214,7 @@ def filtered_kpis(events: DataFrame) -> DataFrame:
     Rates are means of the flag over non-null values.
     """
     return events.groupBy("selection_id").agg(
-        F.count_distinct("event_id").alias("total_streams"),
+        F.count(F.lit(1)).alias("total_streams"),
         F.count_distinct("user_id").alias("unique_users"),
         F.avg("stream_duration_seconds").alias("avg_stream_duration"),
         flag_mean("completed_flag").alias("completion_rate"),
@@ -177,7 +231,7 @@ def top_device_share(events: DataFrame) -> DataFrame:
     counts = (events.where(F.col("device_type").isNotNull())
               .groupBy("selection_id", "device_type").agg(F.count(F.lit(1)).alias("device_streams")))
     top = _first_by_count(counts, "selection_id", "device_type", "device_streams")
-    totals = events.groupBy("selection_id").agg(F.count_distinct("event_id").alias("_events"))
+    totals = events.groupBy("selection_id").agg(F.count(F.lit(1)).alias("_events"))
     return (top.join(totals, on="selection_id", how="inner")
             .select("selection_id", F.col("device_type").alias("top_device"), "device_streams",
                     safe_ratio(F.col("device_streams"), F.col("_events")).alias("share")))
@@ -203,7 +257,7 @@ def genre_completion(genre_events: DataFrame) -> DataFrame:
     return (genre_events.where(F.col("track_genre").isNotNull())
             .groupBy("selection_id", "track_genre").agg(
                 flag_mean("completed_flag").alias("completion_rate"),
-                F.count_distinct("event_id").alias("streams")))
+                F.count(F.lit(1)).alias("streams")))
 
 
 def top_qualified_genre(genres: DataFrame, kpis: DataFrame, min_streams: int = 100,
@@ -243,7 +297,7 @@ def dashboard_headlines(kpis: DataFrame, devices: DataFrame, tiers: DataFrame,
 def monthly_trend(events: DataFrame) -> DataFrame:
     """Distinct plays and listeners per selection and calendar month."""
     return (events.groupBy("selection_id", month_start("stream_timestamp").alias("month"))
-            .agg(F.count_distinct("event_id").alias("streams"),
+            .agg(F.count(F.lit(1)).alias("streams"),
                  F.count_distinct("user_id").alias("unique_users")))
 
 
@@ -269,7 +323,7 @@ def duration_by_device(events: DataFrame) -> DataFrame:
     return (events.where(F.col("device_type").isNotNull())
             .groupBy("selection_id", "device_type")
             .agg(F.avg("stream_duration_seconds").alias("avg_duration"),
-                 F.count_distinct("event_id").alias("streams")))
+                 F.count(F.lit(1)).alias("streams")))
 
 
 def rate_comparison(kpis: DataFrame) -> DataFrame:
@@ -336,7 +390,7 @@ def preview_plays(filtered: DataFrame, n: int = 100) -> DataFrame:
 def user_behavior(events: DataFrame) -> DataFrame:
     """Per-user plays, mean duration, skip and completion rates and distinct tracks."""
     return events.groupBy("user_id").agg(
-        F.count_distinct("event_id").alias("total_streams"),
+        F.count(F.lit(1)).alias("total_streams"),
         F.avg("stream_duration_seconds").alias("avg_duration"),
         flag_mean("skip_flag").alias("skip_rate"),
         flag_mean("completed_flag").alias("completion_rate"),

@@ -25,15 +25,20 @@ class SelectionData:
     def filtered(self) -> DataFrame:
         return dash.filter_plays(self.valid, self.data.selections)
 
+    @cached_property
+    def ranked_filtered(self) -> DataFrame:
+        """Admitted plays carrying each play's place among its event's copies."""
+        return dash.filter_plays(dash.rank_copies(self.valid), self.data.selections, carry=dash.COPY_COLUMNS)
+
     @cached_property
     def events(self) -> DataFrame:
         """Each selection's plays, one row per event id (the earliest)."""
-        return dash.dedupe_events(self.filtered, within=["selection_id"])
+        return dash.selection_events(self.ranked_filtered)
 
     @cached_property
     def genre_events(self) -> DataFrame:
         """Each selection's plays, one row per event id and genre."""
-        return dash.dedupe_event_genres(self.filtered, within=["selection_id"])
+        return dash.selection_genre_events(self.ranked_filtered)
 
     @cached_property
     def kpis(self) -> DataFrame:
