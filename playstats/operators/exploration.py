@@ -81,35 +81,74 @@ def exact_quantiles(values: DataFrame, column: str, probs=QUARTILES, partitions:
     return picked.agg(*aggs)
 
 
-def numeric_profile(plays: DataFrame, columns=("event_id", "user_id", "stream_duration_seconds",
-                                               "stream_timestamp"), approx: bool = False,
+def grouped_exact_quantiles(values: DataFrame, key: str, value: str, probs=QUARTILES,
+                            partitions: int | None = None) -> DataFrame:
+    """Exact interpolated quantiles of ``value`` for every ``key`` in one sort.
+
+    Rows are range-partitioned on (key, value) and sorted; the size and first
+    index of each (key, partition) block give every row its rank within its
+    key. The block table has at most keys x partitions rows, so it is
+    broadcast. One row per key with columns ``q0``, ``q1``, ...
+    """
+    spark = values.sparkSession
+    checkpoint_dir(spark)
+    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    v = values.select(F.col(key), F.col(value).cast("double").alias("v")).where(F.col("v").isNotNull())
+    ranked = (v.repartitionByRange(parts, key, "v").sortWithinPartitions(key, "v")
+              .withColumn("_mid", F.monotonically_increasing_id()))
+    ranked = ranked.select(key, "v", F.shiftright("_mid", ROW_BITS).alias("_part"),
+                           F.col("_mid").bitwiseAND(F.lit((1 << ROW_BITS) - 1)).alias("_idx"))
+    ranked = ranked.checkpoint(eager=True)
+    blocks = ranked.groupBy(key, "_part").agg(F.count(F.lit(1)).alias("_size"), F.min("_idx").alias("_start"))
+    before = Window.partitionBy(key).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.select(key, "_part", "_start",
+                           F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"),
+                           F.sum("_size").over(Window.partitionBy(key)).alias("_n"))
+    with_rank = ranked.join(F.broadcast(blocks), [key, "_part"]).select(
+        key, "v", "_n", (F.col("_offset") + F.col("_idx") - F.col("_start")).alias("_rank"))
+    positions = [(F.lit(p) * (F.col("_n") - 1)) for p in probs]
+    wanted = F.lit(False)
+    for pos in positions:
+        wanted = wanted | (F.col("_rank") == F.floor(pos)) | (F.col("_rank") == F.ceil(pos))
+    aggs = []
+    for i, pos in enumerate(positions):
+        lo = F.max(F.when(F.col("_rank") == F.floor(pos), F.col("v")))
+        hi = F.max(F.when(F.col("_rank") == F.ceil(pos), F.col("v")))
+        frac = F.first(pos - F.floor(pos))
+        aggs.append((lo + (hi - lo) * frac).alias(f"q{i}"))
+    return with_rank.where(wanted).groupBy(key).agg(*aggs)
+
+
+NUMERIC_COLUMNS = ("event_id", "user_id", "stream_duration_seconds", "stream_timestamp")
+
+
+def numeric_profile(plays: DataFrame, columns=NUMERIC_COLUMNS, approx: bool = False,
                     accuracy: int = 10_000) -> DataFrame:
     """Count, mean, sample deviation, min, quartiles and max per numeric or time column.
 
-    Times are seconds since 1970-01-01 00:00:00 and get no deviation.
+    Times are seconds since 1970-01-01 00:00:00 and get no deviation. All
+    columns are unpivoted into (column_name, x) and profiled together: one
+    aggregation for the moments and one sort for the exact quartiles.
     ``approx=True`` uses ``percentile_approx`` (rank error about 1/accuracy
-    of the count) for columns too large for exact quartiles.
+    of the count) instead of the sort.
     """
-    frames = []
-    for name in columns:
-        is_time = plays.schema[name].dataType.simpleString().startswith("timestamp")
-        x = _as_number(plays, name).alias("x")
-        values = plays.select(x)
-        std = F.lit(None).cast("double") if is_time else F.stddev_samp("x")
-        stats = values.agg(F.count("x").alias("count"), F.avg("x").alias("mean"), std.alias("std"),
-                           F.min("x").alias("min"), F.max("x").alias("max"))
-        if approx:
-            q = F.percentile_approx("x", list(QUARTILES), accuracy)
-            quart = values.agg(q.alias("q")).select(*[F.col("q")[i].alias(f"q{i}") for i in range(3)])
-        else:
-            quart = exact_quantiles(values, "x")
-        qs = [quart.select(f"q{i}").scalar() for i in range(3)]
-        frames.append(stats.select(F.lit(name).alias("column_name"), "count", "mean", "std", "min",
-                                   qs[0].alias("q25"), qs[1].alias("q50"), qs[2].alias("q75"), "max"))
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    times = [c for c in columns if plays.schema[c].dataType.simpleString().startswith("timestamp")]
+    long = plays.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), _as_number(plays, c).alias("x")) for c in columns]))
+        .alias("p")).select("p.*")
+    std = F.when(F.col("column_name").isin(times), F.lit(None).cast("double")).otherwise(F.stddev_samp("x"))
+    stats = long.groupBy("column_name").agg(
+        F.count("x").alias("count"), F.avg("x").alias("mean"), std.alias("std"),
+        F.min("x").alias("min"), F.max("x").alias("max"))
+    if approx:
+        q = F.percentile_approx("x", list(QUARTILES), accuracy)
+        quart = long.groupBy("column_name").agg(q.alias("q")).select(
+            "column_name", *[F.col("q")[i].alias(f"q{i}") for i in range(3)])
+    else:
+        quart = grouped_exact_quantiles(long, "column_name", "x")
+    return (stats.join(quart, "column_name", "left")
+            .select("column_name", "count", "mean", "std", "min", F.col("q0").alias("q25"),
+                    F.col("q1").alias("q50"), F.col("q2").alias("q75"), "max"))
 
 
 TEXT_COLUMNS = ["track_id", "track_name", "artists", "album_name", "track_genre", "device_type",

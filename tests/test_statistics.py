@@ -41,3 +41,31 @@ def test_stratified_split_keeps_class_proportions(spark):
     again = churn.stratified_split(labeled, 0.2, 42, buckets=16)
     assert sorted(r[0] for r in test.select("user_id").collect()) == \
         sorted(r[0] for r in again.where(F.col("split") == "test").select("user_id").collect())
+
+
+def test_grouped_quantiles_match_numpy_per_group(spark):
+    rng = np.random.default_rng(11)
+    rows = [("a", float(x)) for x in rng.normal(0, 10, 500)] + [("b", float(x)) for x in rng.integers(0, 3, 41)]
+    rows += [("c", 5.0), ("b", None)]
+    df = spark.createDataFrame(rows, "k string, x double")
+    got = {r["k"]: [r["q0"], r["q1"], r["q2"]] for r in exploration.grouped_exact_quantiles(df, "k", "x").collect()}
+    for key in ("a", "b", "c"):
+        vals = np.array([x for k, x in rows if k == key and x is not None])
+        assert got[key] == pytest.approx(list(np.quantile(vals, [0.25, 0.5, 0.75])))
+
+
+def test_numeric_profile_matches_numpy(spark):
+    import datetime as dt
+    base = dt.datetime(2025, 1, 1)
+    rows = [(i, i % 7, (i * 37) % 600 if i % 11 else None, base + dt.timedelta(seconds=i * 3599)) for i in range(1, 400)]
+    plays = spark.createDataFrame(rows, "event_id long, user_id long, stream_duration_seconds long, "
+                                        "stream_timestamp timestamp_ntz")
+    got = {r["column_name"]: r for r in exploration.numeric_profile(plays).collect()}
+    durs = np.array([r[2] for r in rows if r[2] is not None], dtype=float)
+    d = got["stream_duration_seconds"]
+    assert d["count"] == len(durs) and d["mean"] == pytest.approx(durs.mean())
+    assert d["std"] == pytest.approx(durs.std(ddof=1))
+    assert [d["q25"], d["q50"], d["q75"]] == pytest.approx(list(np.quantile(durs, [0.25, 0.5, 0.75])))
+    secs = np.array([(r[3] - dt.datetime(1970, 1, 1)).total_seconds() for r in rows])
+    t = got["stream_timestamp"]
+    assert t["std"] is None and t["min"] == secs.min() and t["q50"] == pytest.approx(np.quantile(secs, 0.5))
