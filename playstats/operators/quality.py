@@ -275,7 +275,7 @@ def quality_gate(suites: dict[str, DataFrame]) -> DataFrame:
 
 
 def failed_checks(suites: dict[str, DataFrame]) -> list[str]:
-    """Names of the failed checks of every suite (a few rows reach the driver)."""
+    """Names of the failed checks of every suite (a few rows reach the Spark driver)."""
     names = []
     for suite, df in suites.items():
         label_cols = [c for c in ("model", "check", "test", "column") if c in df.columns]
