@@ -43,6 +43,9 @@ LEDGER_SCHEMA = ("batch_id bigint, run_at timestamp_ntz, high_water timestamp_nt
                  "selected_rows bigint, merged_events bigint, replaced_rows bigint, fact_rows bigint, "
                  "fact_version int")
 
+LEDGER_COLUMNS = ["batch_id", "run_at", "high_water", "delivered_rows", "selected_rows", "merged_events",
+                  "replaced_rows", "fact_rows", "fact_version"]
+
 FULL_BUILD_RUN = dt.datetime(2026, 1, 1, 0, 0, 0)
 
 
@@ -53,6 +56,7 @@ class FactStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.ledger_path = f"{self.root}/_ledger"
+        self._ledger_rows: list | None = None
         checkpoint_dir(spark)
 
     # state ----------------------------------------------------------------
@@ -60,15 +64,23 @@ class FactStore:
         return path_exists(self.spark, self.ledger_path)
 
     def ledger(self) -> list:
-        """Rows of the ledger, one per applied delivery (batch 0 is the full build)."""
-        if not self.exists():
-            return []
-        rows = self.spark.read.schema(LEDGER_SCHEMA).parquet(self.ledger_path).collect()
-        return sorted(rows, key=lambda r: r["batch_id"])
+        """Rows of the ledger, one per applied delivery (batch 0 is the full build).
+
+        Read from storage once per store object, then kept in step with
+        every write this object makes.
+        """
+        if self._ledger_rows is None:
+            if not self.exists():
+                return []
+            rows = self.spark.read.schema(LEDGER_SCHEMA).parquet(self.ledger_path).collect()
+            self._ledger_rows = sorted((tuple(r) for r in rows), key=lambda r: r[0])
+        return [dict(zip(LEDGER_COLUMNS, r)) for r in self._ledger_rows]
 
     def _write_ledger(self, rows: list) -> None:
-        df = self.spark.createDataFrame([tuple(r) for r in rows], LEDGER_SCHEMA)
+        tuples = [tuple(r[c] for c in LEDGER_COLUMNS) if isinstance(r, dict) else tuple(r) for r in rows]
+        df = self.spark.createDataFrame(tuples, LEDGER_SCHEMA)
         df.coalesce(1).write.mode("overwrite").parquet(self.ledger_path)
+        self._ledger_rows = sorted(tuples, key=lambda r: r[0])
 
     def version_path(self, version: int) -> str:
         return f"{self.root}/fct_streams/v={version}"
@@ -103,37 +115,38 @@ class FactStore:
         ledger = self.ledger()
         done = {r["batch_id"]: r for r in ledger}
         if batch_id in done:
-            return done[batch_id].asDict()
+            return done[batch_id]
         last = ledger[-1]
         if batch_id < last["batch_id"]:
             raise ValueError(f"delivery {batch_id} arrives after delivery {last['batch_id']}")
         high_water = last["high_water"]
-        delivered = delivery.count()
-        selected = inc.new_events(delivery, high_water)
-        reduced = inc.reduce_batch(selected).checkpoint(eager=True)
-        stats = reduced.agg(F.count(F.lit(1)).alias("n"), F.max("stream_timestamp").alias("hw")).first()
-        selected_rows = selected.count()
-        merged = int(stats["n"])
+        counts = delivery.agg(F.count(F.lit(1)).alias("delivered"),
+                              F.count_if(inc.newer_than(high_water)).alias("selected")).first()
+        reduced = inc.reduce_batch(inc.new_events(delivery, high_water)).checkpoint(eager=True)
+        per_date = (reduced.groupBy("stream_date")
+                    .agg(F.count(F.lit(1)).alias("n"), F.max("stream_timestamp").alias("hw")).collect())
+        merged = sum(r["n"] for r in per_date)
+        batch_hw = max((r["hw"] for r in per_date), default=None)
         version = last["fact_version"]
         fact = self.read_fact(self.version_path(version))
-        keys = reduced.select("event_id")
-        replaced_by_date = (fact.select("event_id", "stream_date").join(keys, "event_id", "left_semi")
-                            .groupBy("stream_date").agg(F.count(F.lit(1)).alias("n")).collect())
-        replaced = sum(r["n"] for r in replaced_by_date)
+        replaced_by_date = []
         if merged:
-            new_dates = {r["stream_date"] for r in reduced.select("stream_date").distinct().collect()}
+            keys = reduced.select("event_id")
+            replaced_by_date = (fact.select("event_id", "stream_date").join(keys, "event_id", "left_semi")
+                                .groupBy("stream_date").agg(F.count(F.lit(1)).alias("n")).collect())
+            new_dates = {r["stream_date"] for r in per_date}
             dates = {r["stream_date"] for r in replaced_by_date} | new_dates
             if self._empties_a_partition(fact, replaced_by_date, new_dates):
                 version += 1
                 self._rewrite_all(fact, reduced, self.version_path(version))
             else:
                 self._rewrite_partitions(fact, reduced, dates, self.version_path(version))
-        new_hw = max([x for x in (high_water, stats["hw"]) if x is not None], default=None)
-        row = (batch_id, run_at, new_hw, delivered, selected_rows, merged, replaced,
-               last["fact_rows"] - replaced + merged, version)
-        self._write_ledger([tuple(r) for r in ledger] + [row])
-        return dict(zip(["batch_id", "run_at", "high_water", "delivered_rows", "selected_rows",
-                         "merged_events", "replaced_rows", "fact_rows", "fact_version"], row))
+        replaced = sum(r["n"] for r in replaced_by_date)
+        new_hw = max([x for x in (high_water, batch_hw) if x is not None], default=None)
+        row = dict(zip(LEDGER_COLUMNS, (batch_id, run_at, new_hw, counts["delivered"], counts["selected"],
+                                        merged, replaced, last["fact_rows"] - replaced + merged, version)))
+        self._write_ledger(ledger + [row])
+        return row
 
     @staticmethod
     def _date_filter(dates) -> object:
@@ -214,22 +227,28 @@ def merge_events_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(FACT_SCHEMA).parquet(target).select(*schemas.FACT_COLUMNS)
 
 
+RUNS_SCHEMA = "run integer, run_at timestamp_ntz, path string"
+
+
 class HistoryStore:
     """The type-2 tier history, one stored version per run."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._runs: list | None = None
 
     def _runs_path(self) -> str:
         return f"{self.root}/_runs"
 
     def runs(self) -> list:
-        if not path_exists(self.spark, self._runs_path()):
-            return []
-        rows = self.spark.read.schema("run integer, run_at timestamp_ntz, path string") \
-            .parquet(self._runs_path()).collect()
-        return sorted(rows, key=lambda r: r["run"])
+        """Finished runs (run, run_at, path), read once per store object."""
+        if self._runs is None:
+            if not path_exists(self.spark, self._runs_path()):
+                return []
+            rows = self.spark.read.schema(RUNS_SCHEMA).parquet(self._runs_path()).collect()
+            self._runs = sorted((tuple(r) for r in rows), key=lambda r: r[0])
+        return [dict(zip(["run", "run_at", "path"], r)) for r in self._runs]
 
     def current(self) -> DataFrame | None:
         runs = self.runs()
@@ -247,9 +266,10 @@ class HistoryStore:
         history = inc.snapshot_users(self.current(), dim_users, run_at)
         path = f"{self.root}/v{run:05d}"
         history.write.mode("overwrite").parquet(path)
-        entries = [tuple(r) for r in runs] + [(run, run_at, path)]
-        self.spark.createDataFrame(entries, "run integer, run_at timestamp_ntz, path string") \
-            .coalesce(1).write.mode("overwrite").parquet(self._runs_path())
+        entries = [(r["run"], r["run_at"], r["path"]) for r in runs] + [(run, run_at, path)]
+        self.spark.createDataFrame(entries, RUNS_SCHEMA).coalesce(1).write.mode("overwrite") \
+            .parquet(self._runs_path())
+        self._runs = entries
         return self.current()
 
 
