@@ -256,7 +256,10 @@ def histogram(values: DataFrame, column: str, bins: int = 30) -> DataFrame:
     lo = bounds.select("lo").scalar()
     hi = bounds.select("hi").scalar()
     x = F.col(column).cast("double")
-    bin_of = F.least(F.lit(bins), F.width_bucket(x, lo, hi, F.lit(bins))).cast("int")
+    # floor((x - lo) * bins / (hi - lo)) + 1: for whole-number counts the
+    # quotient of two exact doubles is rounded once, so values on a bin edge
+    # land in the upper bin exactly; the maximum joins the last bin.
+    bin_of = F.least(F.lit(bins), F.floor((x - lo) * F.lit(bins) / (hi - lo)) + 1).cast("int")
     counts = values.where(x.isNotNull()).groupBy(bin_of.alias("bin")).agg(F.count(F.lit(1)).alias("users"))
     grid = spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))
     width = (hi - lo) / F.lit(bins)
