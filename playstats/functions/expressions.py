@@ -18,6 +18,17 @@ def col_of(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def ntz_literal(value) -> Column:
+    """A timestamp-without-zone literal from a Python datetime (or None).
+
+    Built from its text, so neither the Python process's zone nor the
+    session's zone can shift it (``lit(datetime)`` would make a zoned value).
+    """
+    if value is None:
+        return F.lit(None).cast("timestamp_ntz")
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def epoch_micros_to_timestamp(c: str | Column) -> Column:
     """Microseconds since 1970-01-01 00:00:00 to a timestamp without zone.
 

@@ -63,16 +63,18 @@ def _in_range(day: Column) -> Column:
     return ~bounded | day.between(F.col("start_date"), F.col("end_date"))
 
 
-def _distribute(matches: DataFrame, keys: list[str], salts: int) -> tuple[DataFrame, list[str]]:
+def _distribute(matches: DataFrame, keys: list[str], salts: int,
+                max_broadcast_rows: int) -> tuple[DataFrame, list[str]]:
     count = matches.count()
-    if count <= MAX_BROADCAST_SELECTION_ROWS:
+    if count <= max_broadcast_rows:
         return F.broadcast(matches), keys
     salted = matches.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     return salted, keys + ["_salt"]
 
 
 def filter_plays(plays: DataFrame, selections: DataFrame, salts: int = 64,
-                 carry: list[str] | None = None) -> DataFrame:
+                 carry: list[str] | None = None,
+                 max_broadcast_rows: int = MAX_BROADCAST_SELECTION_ROWS) -> DataFrame:
     """One row per (selection, play) the selection's filters admit.
 
     Tier and device must be elements of the selection's lists (exact, so
@@ -94,7 +96,7 @@ def filter_plays(plays: DataFrame, selections: DataFrame, salts: int = 64,
         F.col("subscription_type").alias("_tier"), F.col("device_type").alias("_device"),
         F.explode(F.array(_genre_key(F.col("track_genre")), F.lit(ALL_GENRES))).alias("_gk"),
         salt.alias("_salt"), F.to_date("stream_timestamp").alias("_day"))
-    side, join_keys = _distribute(matches, ["_tier", "_device", "_gk"], salts)
+    side, join_keys = _distribute(matches, ["_tier", "_device", "_gk"], salts, max_broadcast_rows)
     joined = keyed.join(side, on=join_keys, how="inner").where(_in_range(F.col("_day")))
     return joined.select("selection_id", *cols)
 

@@ -46,3 +46,17 @@ def test_recent_plays_orders_and_numbers(spark):
     ], PLAY_COLUMNS)
     got = [(r["position"], r["event_id"]) for r in dashboard.recent_plays(plays, 3).orderBy("position").collect()]
     assert got == [(1, 3), (2, 2), (3, 4)]
+
+
+def test_salted_join_equals_broadcast_join(spark, data_root):
+    import os
+
+    from playstats.plans.dashboard import SelectionData
+    s = SelectionData(spark, os.path.join(data_root, "odd"))
+    broadcast = dashboard.filter_plays(s.valid, s.data.selections)
+    salted = dashboard.filter_plays(s.valid, s.data.selections, salts=8, max_broadcast_rows=0)
+    plan = salted._jdf.queryExecution().executedPlan().toString()
+    assert "_salt" in plan
+    a = sorted((tuple(r) for r in broadcast.collect()), key=repr)
+    b = sorted((tuple(r) for r in salted.collect()), key=repr)
+    assert a == b
