@@ -35,50 +35,62 @@ def categorical_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def skip_by_subscription(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Skip rate per subscription type over all enriched plays."""
     return ex.skip_by_subscription(_plays(spark, data_dir))
 
 
 def completion_by_subscription(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Completion rate per subscription type over all enriched plays."""
     return ex.completion_by_subscription(_plays(spark, data_dir))
 
 
 def skip_by_device(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Skip rate per device type over all enriched plays."""
     return ex.skip_by_device(_plays(spark, data_dir))
 
 
 def plays_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plays per weekday, Monday to Sunday; a weekday without plays has null."""
     return ex.plays_by_weekday(_plays(spark, data_dir))
 
 
 def plays_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plays per hour of day that occurs in the data."""
     return ex.plays_by_hour(_plays(spark, data_dir))
 
 
 def plays_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enriched play rows per user, the basis of the activity distribution."""
     return ex.plays_per_user(_plays(spark, data_dir))
 
 
 def plays_per_user_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, mean, deviation, exact quartiles and range of plays per user."""
     return ex.plays_per_user_summary(ex.plays_per_user(_plays(spark, data_dir)))
 
 
 def plays_per_user_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plays per user in 30 equal-width bins from the smallest to the largest count."""
     return ex.plays_per_user_histogram(ex.plays_per_user(_plays(spark, data_dir)))
 
 
 def engagement_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users per engagement segment (Light, Moderate, Heavy, Power) by play count."""
     return ex.engagement_segments(ex.plays_per_user(_plays(spark, data_dir)))
 
 
 def top_artists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most played artist strings."""
     return ex.top_artists(_plays(spark, data_dir))
 
 
 def top_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most active users by play rows."""
     return ex.top_users(ex.plays_per_user(_plays(spark, data_dir)))
 
 
 def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing values per column of the enriched plays, largest first."""
     return quality.null_counts(_plays(spark, data_dir))
 
 
