@@ -8,12 +8,15 @@ instead of one job per selection.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from playstats import schemas
-from playstats.functions import asc_last, flag_mean, month_start, safe_ratio
+from playstats.functions import asc_last, flag_mean, month_start, ntz_literal, safe_ratio
+from playstats.operators.ordering import global_positions
 
 # Up to this many exploded selection rows are broadcast to every task; past
 # it the match rows are spread over salted partitions instead.
@@ -365,13 +368,26 @@ def _newest_first() -> list[Column]:
 def recent_plays(plays: DataFrame, n: int = 100_000) -> DataFrame:
     """The n most recent plays with their 1-based place.
 
-    ``orderBy`` next to ``limit`` plans as a per-task top-n followed by a
-    merge of at most n rows per task, never a full sort; the place is then
-    numbered over those n rows only.
+    Plays are counted per date first (one small row per date) to find the
+    earliest date the newest n plays can reach; only plays from that date
+    on are kept (the time bound is pushed into the scan) and numbered with a
+    range-partitioned sort. No task receives more than its own range, unlike
+    a take-ordered plan where every input task would send up to n rows to a
+    single task.
     """
-    order = _newest_first()
-    top = plays.where(F.col("stream_timestamp").isNotNull()).orderBy(*order).limit(n)
-    return (top.withColumn("position", F.row_number().over(Window.orderBy(*order)))
+    timed = plays.where(F.col("stream_timestamp").isNotNull())
+    per_day = (timed.groupBy(F.to_date("stream_timestamp").alias("day"))
+               .agg(F.count(F.lit(1)).alias("n")).orderBy(F.col("day").desc()).collect())
+    cutoff, seen = None, 0
+    for row in per_day:
+        cutoff, seen = row["day"], seen + row["n"]
+        if seen >= n:
+            break
+    if cutoff is not None:
+        timed = timed.where(F.col("stream_timestamp") >= ntz_literal(
+            dt.datetime.combine(cutoff, dt.time())))
+    numbered = global_positions(timed, _newest_first())
+    return (numbered.where(F.col("position") <= n)
             .select("position", *schemas.ENRICHED_COLUMNS))
 
 

@@ -60,3 +60,13 @@ def test_salted_join_equals_broadcast_join(spark, data_root):
     a = sorted((tuple(r) for r in broadcast.collect()), key=repr)
     b = sorted((tuple(r) for r in salted.collect()), key=repr)
     assert a == b
+
+
+def test_recent_plays_cut_spans_dates(spark):
+    # Made-up plays over four days; the newest five reach back into the second day.
+    rows = [play(i, "Free", "Mobile", "rock", f"2025-03-0{1 + i // 3} {10 + i % 3}:00:00") for i in range(12)]
+    plays = spark.createDataFrame(rows, PLAY_COLUMNS)
+    got = [(r["position"], r["event_id"]) for r in dashboard.recent_plays(plays, 5).orderBy("position").collect()]
+    assert got == [(1, 11), (2, 10), (3, 9), (4, 8), (5, 7)]
+    everything = dashboard.recent_plays(plays, 100)
+    assert everything.count() == 12
