@@ -6,6 +6,7 @@ check passes; all checks are evaluated before that decision.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,8 @@ from playstats.session import fresh_dir
 from playstats.sources import (enforce_schema, land_raw, load_bronze, load_result_frame, read_table,
                                write_parquet)
 
+log = logging.getLogger(__name__)
+
 
 @dataclass
 class CatalogIngestResult:
@@ -45,12 +48,16 @@ def run_catalog_ingest(spark: SparkSession, source: str, root: str,
         f"{root}/bronze/catalog"
     land_raw(spark, source, raw_path)
     raw = spark.read.parquet(raw_path)
-    profile = exploration.catalog_profile(raw)
+    write_parquet(exploration.catalog_profile(raw), f"{root}/reports/catalog_profile")
+    profile = spark.read.parquet(f"{root}/reports/catalog_profile")
     clean = _clean_from(raw)
     write_parquet(clean, processed_path)
     processed = spark.read.parquet(processed_path)
-    report = quality.cleaning_report(raw, processed)
-    checks = quality.validate_clean_catalog(processed)
+    write_parquet(quality.cleaning_report(raw, processed), f"{root}/reports/cleaning_report")
+    report = spark.read.parquet(f"{root}/reports/cleaning_report")
+    log.info("catalog cleaning: %s", report.first().asDict())
+    write_parquet(quality.validate_clean_catalog(processed), f"{root}/reports/catalog_checks")
+    checks = spark.read.parquet(f"{root}/reports/catalog_checks")
     quality.enforce_gate({"catalog": checks})
     result = load_bronze(processed, table, bronze_path)
     bronze = spark.table(table)
@@ -78,11 +85,13 @@ def land_raw_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned catalog, written to the processed area and read back."""
+    """The cleaned catalog, written to the processed area and read back; logs the cleaning report."""
     data = PlayData(spark, data_dir)
     dest = fresh_dir(spark, "processed_catalog")
     write_parquet(data.catalog_clean, dest)
-    return spark.read.parquet(dest)
+    processed = spark.read.parquet(dest)
+    log.info("catalog cleaning: %s", quality.cleaning_report(data.catalog_raw, processed).first().asDict())
+    return processed
 
 
 def cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,8 +101,13 @@ def cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_clean_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The catalog expectations and the duplicate-rate rule, one row per check."""
-    return quality.validate_clean_catalog(PlayData(spark, data_dir).catalog_clean)
+    """The catalog expectations and the duplicate-rate rule, one row per check.
+
+    Every check is evaluated first; the job then fails if any check failed.
+    """
+    checks = quality.validate_clean_catalog(PlayData(spark, data_dir).catalog_clean)
+    quality.enforce_gate({"catalog": checks})
+    return checks
 
 
 def load_catalog_bronze(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -294,7 +294,9 @@ def run_daily_refresh(data: PlayData, root: str, strict_gate: bool = False) -> D
     """Per delivery: merge, rebuild dimensions and marts, snapshot tiers, test, gate.
 
     Marts are published only when the gate passes; with ``strict_gate`` a
-    failed gate stops the run after its tests were evaluated. Returns the
+    failed gate stops the run after its tests were evaluated. A delivery
+    whose whole step finished is skipped when the job is run again, so a
+    stopped run resumes at the first unfinished delivery. Returns the
     bookkeeping, one row per delivery.
     """
     spark = data.spark
@@ -303,7 +305,10 @@ def run_daily_refresh(data: PlayData, root: str, strict_gate: bool = False) -> D
     history = HistoryStore(spark, f"{root}/history")
     history.snapshot(0, FULL_BUILD_RUN, star.dim_users(store.read_fact()))
     tracks = data.tracks
+    done = _finished_days(spark, f"{root}/_days")
     for batch_id, loaded_at, rows in staged_deliveries(data):
+        if batch_id in done:
+            continue
         store.apply(batch_id, rows, run_at=loaded_at)
         fact = store.read_fact()
         dims = {"dim_users": star.dim_users(fact),
@@ -333,8 +338,10 @@ def run_daily_refresh(data: PlayData, root: str, strict_gate: bool = False) -> D
                         ", ".join(failed))
             if strict_gate:
                 raise quality.QualityGateError(f"delivery {batch_id}: " + ", ".join(failed))
-            continue
-        _publish_marts(spark, f"{root}/_published", batch_id, built)
+        else:
+            _publish_marts(spark, f"{root}/_published", batch_id, built)
+        done.add(batch_id)
+        _record_days(spark, f"{root}/_days", done)
     ledger = store.ledger()
     rows = [(r["batch_id"], r["delivered_rows"], r["selected_rows"], r["merged_events"],
              r["replaced_rows"], r["fact_rows"]) for r in ledger if r["batch_id"] > 0]
@@ -342,6 +349,18 @@ def run_daily_refresh(data: PlayData, root: str, strict_gate: bool = False) -> D
                                        "merged_events bigint, replaced_rows bigint, fact_rows bigint")
 
 
+def _finished_days(spark: SparkSession, path: str) -> set:
+    """Deliveries whose whole daily step (merge, rebuild, snapshot, tests) finished."""
+    if not path_exists(spark, path):
+        return set()
+    return {r["batch_id"] for r in spark.read.schema("batch_id bigint").parquet(path).collect()}
+
+
+def _record_days(spark: SparkSession, path: str, done: set) -> None:
+    spark.createDataFrame([(b,) for b in sorted(done)], "batch_id bigint").coalesce(1) \
+        .write.mode("overwrite").parquet(path)
+
+
 def _publish_marts(spark: SparkSession, pointer: str, batch_id: int, built: dict) -> None:
     """Point the published marts at this delivery's build (a small pointer table)."""
     rows = [(batch_id, name, path) for name, path in built.items()]

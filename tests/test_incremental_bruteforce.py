@@ -116,3 +116,14 @@ def test_tier_history_matches_replay(spark, data_root):
     assert got == want
     assert all(r["updated_at"] == r["valid_from"] for r in got_rows)
     assert len({r["version_id"] for r in got_rows}) == len(got_rows)
+
+
+def test_daily_refresh_resumes_without_redoing_days(spark, data_root, tmp_path):
+    from playstats.plans.context import PlayData
+    data = PlayData(spark, os.path.join(data_root, "sf0.001"))
+    root = str(tmp_path / "daily")
+    first = sorted(tuple(r) for r in refresh.run_daily_refresh(data, root).collect())
+    assert [r[0] for r in first] == list(range(1, 15))
+    assert [r[1:] for r in first] == [b[1:] for b in replay(os.path.join(data_root, "sf0.001"))[1]]
+    again = sorted(tuple(r) for r in refresh.run_daily_refresh(data, root).collect())
+    assert again == first
