@@ -213,17 +213,20 @@ def engagement_overview(user_mart: DataFrame) -> DataFrame:
 # distinct-event counts are plain row counts.
 
 
+def _kpi_aggregates() -> list[Column]:
+    return [F.count(F.lit(1)).alias("total_streams"),
+            F.count_distinct("user_id").alias("unique_users"),
+            F.avg("stream_duration_seconds").alias("avg_stream_duration"),
+            flag_mean("completed_flag").alias("completion_rate"),
+            flag_mean("skip_flag").alias("skip_rate")]
+
+
 def filtered_kpis(events: DataFrame) -> DataFrame:
     """Distinct plays and users, mean duration, completion and skip rate per selection.
 
     Rates are means of the flag over non-null values.
     """
-    return events.groupBy("selection_id").agg(
-        F.count(F.lit(1)).alias("total_streams"),
-        F.count_distinct("user_id").alias("unique_users"),
-        F.avg("stream_duration_seconds").alias("avg_stream_duration"),
-        flag_mean("completed_flag").alias("completion_rate"),
-        flag_mean("skip_flag").alias("skip_rate"))
+    return events.groupBy("selection_id").agg(*_kpi_aggregates())
 
 
 def _first_by_count(counts: DataFrame, group: str, value: str, count: str) -> DataFrame:
@@ -232,29 +235,38 @@ def _first_by_count(counts: DataFrame, group: str, value: str, count: str) -> Da
 
 
 def top_device_share(events: DataFrame) -> DataFrame:
-    """The most used non-null device per selection and its share of distinct plays."""
-    counts = (events.where(F.col("device_type").isNotNull())
-              .groupBy("selection_id", "device_type").agg(F.count(F.lit(1)).alias("device_streams")))
-    top = _first_by_count(counts, "selection_id", "device_type", "device_streams")
-    totals = events.groupBy("selection_id").agg(F.count(F.lit(1)).alias("_events"))
-    return (top.join(totals, on="selection_id", how="inner")
-            .select("selection_id", F.col("device_type").alias("top_device"), "device_streams",
-                    safe_ratio(F.col("device_streams"), F.col("_events")).alias("share")))
+    """The most used non-null device per selection and its share of distinct plays.
 
+    One aggregation per (selection, device), null device included; the
+    selection's total is a window sum over those few rows, so the events are
+    read once.
+    """
+    counts = events.groupBy("selection_id", "device_type").agg(F.count(F.lit(1)).alias("device_streams"))
+    counts = counts.withColumn("_events", F.sum("device_streams").over(Window.partitionBy("selection_id")))
+    top = _first_by_count(counts.where(F.col("device_type").isNotNull()), "selection_id", "device_type",
+                          "device_streams")
+    return top.select("selection_id", F.col("device_type").alias("top_device"), "device_streams",
+                      safe_ratio(F.col("device_streams"), F.col("_events")).alias("share"))
 
-def premium_vs_free(events: DataFrame) -> DataFrame:
-    """How much longer Premium plays last than Free plays, relative to Free."""
+
+def _tier_means() -> list[Column]:
     dur = F.col("stream_duration_seconds")
     tier = F.col("subscription_type")
-    means = events.groupBy("selection_id").agg(
-        F.avg(F.when(tier == "Premium", dur)).alias("premium_avg"),
-        F.avg(F.when(tier == "Free", dur)).alias("free_avg"))
+    return [F.avg(F.when(tier == "Premium", dur)).alias("premium_avg"),
+            F.avg(F.when(tier == "Free", dur)).alias("free_avg")]
+
+
+def _with_tier_gap(means: DataFrame) -> DataFrame:
     difference = F.when(F.col("free_avg") != 0,
                         (F.col("premium_avg") - F.col("free_avg")) / F.col("free_avg"))
     direction = (F.when(F.col("difference") >= 0, F.lit("longer"))
                  .when(F.col("difference") < 0, F.lit("shorter")))
-    return (means.withColumn("difference", difference)
-            .withColumn("direction", direction))
+    return means.withColumn("difference", difference).withColumn("direction", direction)
+
+
+def premium_vs_free(events: DataFrame) -> DataFrame:
+    """How much longer Premium plays last than Free plays, relative to Free."""
+    return _with_tier_gap(events.groupBy("selection_id").agg(*_tier_means()))
 
 
 def genre_completion(genre_events: DataFrame) -> DataFrame:
@@ -285,14 +297,20 @@ def top_qualified_genre(genres: DataFrame, kpis: DataFrame, min_streams: int = 1
             .select("selection_id", "track_genre", "completion_rate", "streams", "qualified"))
 
 
-def dashboard_headlines(kpis: DataFrame, devices: DataFrame, tiers: DataFrame,
-                        best_genre: DataFrame) -> DataFrame:
-    """All headline figures of a selection in one row (selections with rows only)."""
+def dashboard_headlines(events: DataFrame, genre_events: DataFrame) -> DataFrame:
+    """All headline figures of a selection in one row (selections with rows only).
+
+    The KPIs and the tier means come from one aggregation of the events, the
+    top device from a second, the best genre from the genre rows: three
+    reads of the per-selection events instead of one per figure.
+    """
+    kpis = _with_tier_gap(events.groupBy("selection_id").agg(*_kpi_aggregates(), *_tier_means()))
+    devices = top_device_share(events)
+    best = top_qualified_genre(genre_completion(genre_events), kpis)
     return (kpis
             .join(devices.select("selection_id", "top_device", "share"), "selection_id", "left")
-            .join(tiers.select("selection_id", "difference", "direction"), "selection_id", "left")
-            .join(best_genre.select("selection_id", F.col("track_genre").alias("best_genre"),
-                                    F.col("completion_rate").alias("best_genre_completion")),
+            .join(best.select("selection_id", F.col("track_genre").alias("best_genre"),
+                              F.col("completion_rate").alias("best_genre_completion")),
                   "selection_id", "left")
             .select("selection_id", "total_streams", "unique_users", "avg_stream_duration",
                     "completion_rate", "skip_rate", "top_device", "share", "difference",

@@ -113,8 +113,7 @@ def top_qualified_genre(spark: SparkSession, data_dir: str) -> DataFrame:
 def dashboard_headlines(spark: SparkSession, data_dir: str) -> DataFrame:
     """All headline figures per selection in one row."""
     s = SelectionData(spark, data_dir)
-    return dash.dashboard_headlines(s.kpis, dash.top_device_share(s.events), dash.premium_vs_free(s.events),
-                                    dash.top_qualified_genre(s.genres, s.kpis))
+    return dash.dashboard_headlines(s.events, s.genre_events)
 
 
 def monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
