@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from playstats import schemas
 from playstats.functions import asc_last, flag_mean, month_start, ntz_literal, safe_ratio
+from playstats.operators.marts import share_of_total
 from playstats.operators.ordering import global_positions
 
 # Up to this many exploded selection rows are broadcast to every task; past
@@ -327,8 +328,7 @@ def monthly_trend(events: DataFrame) -> DataFrame:
 def _mix(events: DataFrame, column: str) -> DataFrame:
     counts = (events.where(F.col(column).isNotNull())
               .groupBy("selection_id", column).agg(F.count(F.lit(1)).alias("streams")))
-    total = F.sum("streams").over(Window.partitionBy("selection_id"))
-    return counts.withColumn("share", F.col("streams").cast("double") / total)
+    return share_of_total(counts, "streams", "share", within=["selection_id"])
 
 
 def subscription_mix(events: DataFrame) -> DataFrame:

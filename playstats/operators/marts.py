@@ -37,6 +37,39 @@ def dense_rank_desc(metrics: DataFrame, value: str, rank_name: str) -> DataFrame
     return metrics.join(ranks, on=value, how="left")
 
 
+def rank_by_plays(metrics: DataFrame, rank_name: str, value: str = "total_streams") -> DataFrame:
+    """Dense rank by plays, highest first; equal play counts share a rank, with no gaps."""
+    return dense_rank_desc(metrics, value, rank_name)
+
+
+def share_of_total(counts: DataFrame, count: str, name: str, within: list[str] | None = None,
+                   places: int | None = None) -> DataFrame:
+    """Each row's count over the total of its group (all rows when ``within`` is empty).
+
+    Used on aggregated rows only (a handful per group), so the window's
+    partition stays small.
+    """
+    total = F.sum(count).over(Window.partitionBy(*(within or [])))
+    share = F.col(count).cast("double") / total
+    return counts.withColumn(name, round_half_up(share, places) if places is not None else share)
+
+
+def fact_with_tracks(fact: DataFrame, dim_tracks: DataFrame, attributes: list[str]) -> DataFrame:
+    """Left lookup of track attributes for fact rows (unknown tracks keep nulls)."""
+    return fact.join(dim_tracks.select("track_id", *attributes), on="track_id", how="left")
+
+
+def attach_tracks(metrics: DataFrame, dim_tracks: DataFrame,
+                  attributes: tuple = ("track_name", "artists", "album_name", "track_genre")) -> DataFrame:
+    """Track attributes looked up after aggregating per track (one row per track joins)."""
+    return metrics.join(dim_tracks.select("track_id", *attributes), on="track_id", how="left")
+
+
+def attach_user_attribute(metrics: DataFrame, attribute: DataFrame) -> DataFrame:
+    """Joins a per-user attribute onto per-user (or per user and tier) rows."""
+    return metrics.join(attribute, on="user_id", how="left")
+
+
 def _pair_partials(fact: DataFrame) -> DataFrame:
     """Per (track, user) partial sums of the play metrics.
 
@@ -69,9 +102,9 @@ def _attribute_mart(fact: DataFrame, dim_tracks: DataFrame, attribute: str, name
                     avg_name: str, rank_name: str) -> DataFrame:
     partials = _pair_partials(fact)
     tracks = dim_tracks.select("track_id", F.col(attribute).alias(name))
-    grouped = (partials.join(tracks, on="track_id", how="left")
+    grouped = (fact_with_tracks(partials, tracks, [name])
                .groupBy(name).agg(*_metrics_from_partials(avg_name)))
-    ranked = dense_rank_desc(grouped, "total_streams", rank_name)
+    ranked = rank_by_plays(grouped, rank_name)
     return ranked.select(name, "total_streams", "unique_listeners", "unique_tracks", avg_name,
                          "completion_rate", "skip_rate", rank_name)
 
@@ -106,9 +139,7 @@ def subscription_performance(fact: DataFrame) -> DataFrame:
         round_half_up(F.avg("stream_duration_seconds"), 2).alias("avg_stream_duration_seconds"),
         round_half_up(true_share("completed_flag"), 4).alias("completion_rate"),
         round_half_up(true_share("skip_flag"), 4).alias("skip_rate"))
-    total = F.sum("total_streams").over(Window.partitionBy())
-    return grouped.withColumn(
-        "stream_share", round_half_up(F.col("total_streams").cast("double") / total, 4))
+    return share_of_total(grouped, "total_streams", "stream_share", places=4)
 
 
 def track_popularity(fact: DataFrame, dim_tracks: DataFrame) -> DataFrame:
@@ -124,9 +155,7 @@ def track_popularity(fact: DataFrame, dim_tracks: DataFrame) -> DataFrame:
         round_half_up(F.avg("stream_duration_seconds"), 2).alias("avg_stream_duration_seconds"),
         round_half_up(true_share("completed_flag"), 4).alias("completion_rate"),
         round_half_up(true_share("skip_flag"), 4).alias("skip_rate"))
-    tracks = dim_tracks.select("track_id", "track_name", "artists", "album_name", "track_genre")
-    joined = metrics.join(tracks, on="track_id", how="left")
-    ranked = dense_rank_desc(joined, "total_streams", "popularity_rank")
+    ranked = rank_by_plays(attach_tracks(metrics, dim_tracks), "popularity_rank")
     return ranked.select("track_id", "track_name", "artists", "album_name", "track_genre",
                          "total_streams", "unique_listeners", "avg_stream_duration_seconds",
                          "completion_rate", "skip_rate", "popularity_rank")
@@ -162,7 +191,7 @@ def user_engagement(fact: DataFrame) -> DataFrame:
         F.min("stream_date").alias("first_stream_date"),
         F.max("stream_date").alias("last_stream_date"))
     devices = favorite_device(fact).select("user_id", "favorite_device")
-    return (grouped.join(devices, on="user_id", how="left")
+    return (attach_user_attribute(grouped, devices)
             .select("user_id", "subscription_type", "total_streams", "unique_tracks",
                     "avg_stream_duration_seconds", "completion_rate", "skip_rate",
                     "first_stream_date", "last_stream_date", "favorite_device",

@@ -35,16 +35,20 @@ def latest_play_key() -> object:
         F.coalesce(F.col("subscription_type"), F.lit("")).alias("tier"))
 
 
-def dim_users(plays: DataFrame) -> DataFrame:
-    """Each user's tier at their latest play, as stored (odd spellings and nulls too).
+def latest_per_user(plays: DataFrame, columns: list[str]) -> DataFrame:
+    """Values of ``columns`` at each user's latest play.
 
     A grouped ``max_by`` rather than a window: it aggregates map-side first,
     so a shared account holding a large share of all plays costs one row per
     task before the shuffle instead of one oversized sort partition.
     """
-    return (plays
-            .groupBy("user_id")
-            .agg(F.max_by("subscription_type", latest_play_key()).alias("subscription_type")))
+    key = latest_play_key()
+    return plays.groupBy("user_id").agg(*[F.max_by(c, key).alias(c) for c in columns])
+
+
+def dim_users(plays: DataFrame) -> DataFrame:
+    """Each user's tier at their latest play, as stored (odd spellings and nulls too)."""
+    return latest_per_user(plays, ["subscription_type"])
 
 
 def dim_tracks(plays: DataFrame) -> DataFrame:
@@ -56,7 +60,12 @@ def dim_tracks(plays: DataFrame) -> DataFrame:
     """
     attrs = schemas.TRACK_ATTRIBUTES
     versions = plays.groupBy("track_id", *attrs).agg(F.count(F.lit(1)).alias("_plays"))
-    w = Window.partitionBy("track_id").orderBy(F.col("_plays").desc(), *asc_last(attrs))
+    return modal_track_version(versions, attrs)
+
+
+def modal_track_version(versions: DataFrame, attrs: list[str], count: str = "_plays") -> DataFrame:
+    """The version with the most plays per track; ties to the first version ascending, nulls last."""
+    w = Window.partitionBy("track_id").orderBy(F.col(count).desc(), *asc_last(attrs))
     return (versions
             .withColumn("_rn", F.row_number().over(w))
             .where(F.col("_rn") == 1)
