@@ -118,36 +118,51 @@ def _event_genre_order() -> list[Column]:
         ["event_id", "track_genre", "stream_timestamp"])
 
 
+def distinct_versions(plays: DataFrame) -> DataFrame:
+    """Exact copies collapsed to one row.
+
+    ``distinct`` is an aggregation over every column that combines
+    map-side, so even a row resent millions of times reaches the shuffle as
+    one row per task; every "first row per key" rule below treats exact
+    copies as the same row, so collapsing them first changes no result.
+    """
+    return plays.distinct()
+
+
 def dedupe_events(plays: DataFrame, within: list[str] | None = None) -> DataFrame:
     """One row per event id (per ``within`` group): the earliest row.
 
     Ties on time go to the row first by the remaining columns ascending,
-    nulls last. Event ids repeat a few times at most, so each window
-    partition is tiny.
+    nulls last. Exact copies are collapsed first, so each window partition
+    holds one row per distinct version of an event.
     """
     keys = (within or []) + ["event_id"]
     w = Window.partitionBy(*keys).orderBy(*_event_order())
-    return plays.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+    return (distinct_versions(plays).withColumn("_rn", F.row_number().over(w))
+            .where(F.col("_rn") == 1).drop("_rn"))
 
 
 def dedupe_event_genres(plays: DataFrame, within: list[str] | None = None) -> DataFrame:
     """One row per (event id, genre): the latest row, ties by the remaining columns ascending."""
     keys = (within or []) + ["event_id", "track_genre"]
     w = Window.partitionBy(*keys).orderBy(*_event_genre_order())
-    return plays.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+    return (distinct_versions(plays).withColumn("_rn", F.row_number().over(w))
+            .where(F.col("_rn") == 1).drop("_rn"))
 
 
 def rank_copies(plays: DataFrame) -> DataFrame:
-    """Mark each play with its event's copy count and its place among the copies.
+    """Each distinct version of a play, with its event's version count and its place.
 
     Adds ``_copies``/``_rank`` (by event id, earliest first) and
-    ``_gcopies``/``_grank`` (by event id and genre, latest first). Computed
-    once over the plays, these let every selection keep its first admitted
-    copy without re-sorting the much larger set of (selection, play) rows.
+    ``_gcopies``/``_grank`` (by event id and genre, latest first). Exact
+    copies are collapsed first (they are interchangeable for every
+    deduplicated metric). Computed once over the plays, these let every
+    selection keep its first admitted version without re-sorting the much
+    larger set of (selection, play) rows.
     """
     by_event = Window.partitionBy("event_id")
     by_genre = Window.partitionBy("event_id", "track_genre")
-    return (plays
+    return (distinct_versions(plays)
             .withColumn("_copies", F.count(F.lit(1)).over(by_event))
             .withColumn("_rank", F.row_number().over(by_event.orderBy(*_event_order())))
             .withColumn("_gcopies", F.count(F.lit(1)).over(by_genre))

@@ -50,13 +50,15 @@ def dedupe_catalog(staged: DataFrame) -> DataFrame:
 
     Ascending with nulls last and strings in code-point order, so a track
     listed under several genres keeps only the alphabetically first one and a
-    null genre loses to any genre. The rank-1 filter is planned as a
-    per-partition group limit before the final window.
+    null genre loses to any genre.
     """
     order = asc_last(["track_name", "artists", "album_name", "track_genre", "explicit"])
     w = Window.partitionBy("track_id").orderBy(*order)
+    cols = ["track_id", *schemas.TRACK_ATTRIBUTES]
+    # Exact copies collapse first (map-side combined), so a row repeated
+    # many times never crowds one window partition.
     return (staged
-            .select("track_id", *schemas.TRACK_ATTRIBUTES)
+            .select(*cols).distinct()
             .withColumn("_rn", F.row_number().over(w))
             .where(F.col("_rn") == 1)
             .select("track_id", *schemas.TRACK_ATTRIBUTES))
