@@ -34,7 +34,10 @@ def dense_rank_desc(metrics: DataFrame, value: str, rank_name: str) -> DataFrame
     """
     ranks = (metrics.select(value).distinct()
              .withColumn(rank_name, F.dense_rank().over(Window.orderBy(F.col(value).desc()))))
-    return metrics.join(ranks, on=value, how="left")
+    # At most sqrt(2N) rows (distinct play counts of groups whose counts sum
+    # to N), so broadcasting them is bounded; a shuffle join would put every
+    # group with the same count (a long tail of single plays) in one task.
+    return metrics.join(F.broadcast(ranks), on=value, how="left")
 
 
 def rank_by_plays(metrics: DataFrame, rank_name: str, value: str = "total_streams") -> DataFrame:

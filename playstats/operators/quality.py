@@ -156,13 +156,21 @@ def orphan_rows(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
 
 
 def relationships_check(child: DataFrame, parents: list[tuple[str, str, DataFrame]]) -> DataFrame:
-    """Per (key, parent): child rows whose non-null key is missing from the parent."""
-    frames = [
-        orphan_rows(child.select(key), parent, key)
-        .agg(F.count(F.lit(1)).alias("failures"))
-        .select(F.lit(key).alias("column_name"), F.lit(name).alias("parent"), "failures",
-                (F.col("failures") == 0).alias("passed"))
-        for key, name, parent in parents]
+    """Per (key, parent): child rows whose non-null key is missing from the parent.
+
+    Child rows are first counted per key (map-side combined), so the anti
+    join sees one row per distinct key: a key holding a large share of the
+    child's rows never crowds a join partition.
+    """
+    frames = []
+    for key, name, parent in parents:
+        counts = (child.where(F.col(key).isNotNull()).groupBy(key)
+                  .agg(F.count(F.lit(1)).alias("_rows")))
+        keys = parent.select(key).where(F.col(key).isNotNull()).distinct()
+        orphans = counts.join(keys, on=key, how="left_anti")
+        frames.append(orphans.agg(F.coalesce(F.sum("_rows"), F.lit(0)).cast("long").alias("failures"))
+                      .select(F.lit(key).alias("column_name"), F.lit(name).alias("parent"), "failures",
+                              (F.col("failures") == 0).alias("passed")))
     return _union_all(frames)
 
 
