@@ -69,3 +69,14 @@ def test_numeric_profile_matches_numpy(spark):
     secs = np.array([(r[3] - dt.datetime(1970, 1, 1)).total_seconds() for r in rows])
     t = got["stream_timestamp"]
     assert t["std"] is None and t["min"] == secs.min() and t["q50"] == pytest.approx(np.quantile(secs, 0.5))
+
+
+def test_global_positions_equal_a_plain_sort(spark):
+    from playstats.operators.ordering import global_positions
+    rng = np.random.default_rng(3)
+    rows = [(int(i), int(rng.integers(0, 50)) if i % 13 else None) for i in range(2000)]
+    df = spark.createDataFrame(rows, "id long, v long")
+    order = [F.col("v").desc_nulls_first(), F.col("id").asc()]
+    got = [(r["position"], r["id"]) for r in global_positions(df, order, partitions=7).collect()]
+    want = sorted(rows, key=lambda r: (r[1] is not None, -(r[1] or 0), r[0]))
+    assert sorted(got) == [(i + 1, r[0]) for i, r in enumerate(want)]
