@@ -31,6 +31,23 @@ from playstats.sources.tables import path_exists
 
 log = logging.getLogger(__name__)
 
+
+def append_record(spark: SparkSession, path: str, entry: int, rows: list, schema: str) -> None:
+    """Add one entry's rows below ``path`` as its own folder; earlier entries are never rewritten.
+
+    Progress records only ever grow, so a job stopped at any moment leaves
+    every finished entry readable.
+    """
+    spark.createDataFrame(rows, schema).coalesce(1).write.mode("overwrite") \
+        .parquet(f"{path}/entry={entry:06d}")
+
+
+def read_records(spark: SparkSession, path: str, schema: str) -> list:
+    """Every row of every entry below ``path`` (empty when nothing was recorded)."""
+    if not path_exists(spark, path):
+        return []
+    return spark.read.schema(schema).parquet(path).collect()
+
 FACT_SCHEMA = T.StructType([
     T.StructField("event_id", T.LongType()), T.StructField("user_id", T.LongType()),
     T.StructField("track_id", T.StringType()), T.StructField("stream_timestamp", T.TimestampNTZType()),
@@ -61,26 +78,26 @@ class FactStore:
 
     # state ----------------------------------------------------------------
     def exists(self) -> bool:
-        return path_exists(self.spark, self.ledger_path)
+        """Whether the full build was recorded (a stopped first write does not count)."""
+        return bool(self.ledger())
 
     def ledger(self) -> list:
         """Rows of the ledger, one per applied delivery (batch 0 is the full build).
 
         Read from storage once per store object, then kept in step with
-        every write this object makes.
+        every entry this object appends.
         """
         if self._ledger_rows is None:
-            if not self.exists():
+            rows = read_records(self.spark, self.ledger_path, LEDGER_SCHEMA)
+            if not rows:
                 return []
-            rows = self.spark.read.schema(LEDGER_SCHEMA).parquet(self.ledger_path).collect()
-            self._ledger_rows = sorted((tuple(r) for r in rows), key=lambda r: r[0])
+            self._ledger_rows = sorted((tuple(r[c] for c in LEDGER_COLUMNS) for r in rows), key=lambda r: r[0])
         return [dict(zip(LEDGER_COLUMNS, r)) for r in self._ledger_rows]
 
-    def _write_ledger(self, rows: list) -> None:
-        tuples = [tuple(r[c] for c in LEDGER_COLUMNS) if isinstance(r, dict) else tuple(r) for r in rows]
-        df = self.spark.createDataFrame(tuples, LEDGER_SCHEMA)
-        df.coalesce(1).write.mode("overwrite").parquet(self.ledger_path)
-        self._ledger_rows = sorted(tuples, key=lambda r: r[0])
+    def _append_ledger(self, row: dict) -> None:
+        values = tuple(row[c] for c in LEDGER_COLUMNS)
+        append_record(self.spark, self.ledger_path, values[0], [values], LEDGER_SCHEMA)
+        self._ledger_rows = sorted((self._ledger_rows or []) + [values], key=lambda r: r[0])
 
     def version_path(self, version: int) -> str:
         return f"{self.root}/fct_streams/v={version}"
@@ -104,7 +121,8 @@ class FactStore:
          .write.mode("overwrite").partitionBy("stream_date").parquet(path))
         stats = self.read_fact(path).agg(F.max("stream_timestamp").alias("hw"),
                                          F.count(F.lit(1)).alias("n")).first()
-        self._write_ledger([(0, run_at, stats["hw"], stats["n"], stats["n"], 0, 0, stats["n"], 0)])
+        self._append_ledger(dict(zip(LEDGER_COLUMNS,
+                                     (0, run_at, stats["hw"], stats["n"], stats["n"], 0, 0, stats["n"], 0))))
 
     def apply(self, batch_id: int, delivery: DataFrame, run_at: dt.datetime | None = None) -> dict:
         """Select, reduce and upsert one delivery (staged rows in fact layout).
@@ -145,7 +163,7 @@ class FactStore:
         new_hw = max([x for x in (high_water, batch_hw) if x is not None], default=None)
         row = dict(zip(LEDGER_COLUMNS, (batch_id, run_at, new_hw, counts["delivered"], counts["selected"],
                                         merged, replaced, last["fact_rows"] - replaced + merged, version)))
-        self._write_ledger(ledger + [row])
+        self._append_ledger(row)
         return row
 
     @staticmethod
@@ -244,10 +262,10 @@ class HistoryStore:
     def runs(self) -> list:
         """Finished runs (run, run_at, path), read once per store object."""
         if self._runs is None:
-            if not path_exists(self.spark, self._runs_path()):
+            rows = read_records(self.spark, self._runs_path(), RUNS_SCHEMA)
+            if not rows:
                 return []
-            rows = self.spark.read.schema(RUNS_SCHEMA).parquet(self._runs_path()).collect()
-            self._runs = sorted((tuple(r) for r in rows), key=lambda r: r[0])
+            self._runs = sorted((tuple(r[c] for c in ("run", "run_at", "path")) for r in rows), key=lambda r: r[0])
         return [dict(zip(["run", "run_at", "path"], r)) for r in self._runs]
 
     def current(self) -> DataFrame | None:
@@ -266,10 +284,8 @@ class HistoryStore:
         history = inc.snapshot_users(self.current(), dim_users, run_at)
         path = f"{self.root}/v{run:05d}"
         history.write.mode("overwrite").parquet(path)
-        entries = [(r["run"], r["run_at"], r["path"]) for r in runs] + [(run, run_at, path)]
-        self.spark.createDataFrame(entries, RUNS_SCHEMA).coalesce(1).write.mode("overwrite") \
-            .parquet(self._runs_path())
-        self._runs = entries
+        append_record(self.spark, self._runs_path(), run, [(run, run_at, path)], RUNS_SCHEMA)
+        self._runs = [(r["run"], r["run_at"], r["path"]) for r in runs] + [(run, run_at, path)]
         return self.current()
 
 
@@ -341,7 +357,7 @@ def run_daily_refresh(data: PlayData, root: str, strict_gate: bool = False) -> D
         else:
             _publish_marts(spark, f"{root}/_published", batch_id, built)
         done.add(batch_id)
-        _record_days(spark, f"{root}/_days", done)
+        append_record(spark, f"{root}/_days", batch_id, [(batch_id,)], "batch_id bigint")
     ledger = store.ledger()
     rows = [(r["batch_id"], r["delivered_rows"], r["selected_rows"], r["merged_events"],
              r["replaced_rows"], r["fact_rows"]) for r in ledger if r["batch_id"] > 0]
@@ -351,14 +367,7 @@ def run_daily_refresh(data: PlayData, root: str, strict_gate: bool = False) -> D
 
 def _finished_days(spark: SparkSession, path: str) -> set:
     """Deliveries whose whole daily step (merge, rebuild, snapshot, tests) finished."""
-    if not path_exists(spark, path):
-        return set()
-    return {r["batch_id"] for r in spark.read.schema("batch_id bigint").parquet(path).collect()}
-
-
-def _record_days(spark: SparkSession, path: str, done: set) -> None:
-    spark.createDataFrame([(b,) for b in sorted(done)], "batch_id bigint").coalesce(1) \
-        .write.mode("overwrite").parquet(path)
+    return {r["batch_id"] for r in read_records(spark, path, "batch_id bigint")}
 
 
 def _publish_marts(spark: SparkSession, pointer: str, batch_id: int, built: dict) -> None:
