@@ -155,10 +155,12 @@ def rank_copies(plays: DataFrame) -> DataFrame:
 
     Adds ``_copies``/``_rank`` (by event id, earliest first) and
     ``_gcopies``/``_grank`` (by event id and genre, latest first). Exact
-    copies are collapsed first (they are interchangeable for every
-    deduplicated metric). Computed once over the plays, these let every
-    selection keep its first admitted version without re-sorting the much
-    larger set of (selection, play) rows.
+    copies are collapsed first (map-side combined; they are interchangeable
+    for every deduplicated metric), so an event resent millions of times
+    still gives its window one row per version; the genre-level window
+    reuses the event-id partitioning. Computed once over the plays, these
+    let every selection keep its first admitted version without re-sorting
+    the much larger set of (selection, play) rows.
     """
     by_event = Window.partitionBy("event_id")
     by_genre = Window.partitionBy("event_id", "track_genre")

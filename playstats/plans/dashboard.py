@@ -27,7 +27,7 @@ class SelectionData:
 
     @cached_property
     def ranked_filtered(self) -> DataFrame:
-        """Admitted plays carrying each play's place among its event's copies."""
+        """Admitted play versions carrying each version's place among its event's versions."""
         return dash.filter_plays(dash.rank_copies(self.valid), self.data.selections, carry=dash.COPY_COLUMNS)
 
     @cached_property
