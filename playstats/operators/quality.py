@@ -16,7 +16,6 @@ from playstats import schemas
 from playstats.functions import asc_last
 
 CHECK_SCHEMA = "check string, column string, failures bigint, passed boolean"
-TEST_SCHEMA = "model string, test string, column string, failures bigint, passed boolean"
 
 
 class QualityGateError(RuntimeError):
