@@ -151,50 +151,47 @@ def dedupe_event_genres(plays: DataFrame, within: list[str] | None = None) -> Da
 
 
 def rank_copies(plays: DataFrame) -> DataFrame:
-    """Each distinct version of a play, with its event's version count and its place.
-
-    Adds ``_copies``/``_rank`` (by event id, earliest first) and
-    ``_gcopies``/``_grank`` (by event id and genre, latest first). Exact
-    copies are collapsed first (map-side combined; they are interchangeable
-    for every deduplicated metric), so an event resent millions of times
-    still gives its window one row per version; the genre-level window
-    reuses the event-id partitioning. Computed once over the plays, these
-    let every selection keep its first admitted version without re-sorting
-    the much larger set of (selection, play) rows.
+    """Each distinct version of a play with its place among its event's versions.
+
+    Adds ``_rank`` (by event id, earliest first) and ``_grank`` (by event id
+    and genre, latest first). Exact copies are collapsed first (map-side
+    combined; they are interchangeable for every deduplicated metric), so an
+    event resent millions of times still gives its window one row per
+    version; the genre-level window reuses the event-id partitioning.
+    Computed once over the plays, these let every selection keep its first
+    admitted version without re-sorting the much larger set of (selection,
+    play) rows.
     """
     by_event = Window.partitionBy("event_id")
     by_genre = Window.partitionBy("event_id", "track_genre")
     return (distinct_versions(plays)
-            .withColumn("_copies", F.count(F.lit(1)).over(by_event))
             .withColumn("_rank", F.row_number().over(by_event.orderBy(*_event_order())))
-            .withColumn("_gcopies", F.count(F.lit(1)).over(by_genre))
             .withColumn("_grank", F.row_number().over(by_genre.orderBy(*_event_genre_order()))))
 
 
-COPY_COLUMNS = ["_copies", "_rank", "_gcopies", "_grank"]
+COPY_COLUMNS = ["_rank", "_grank"]
 
 
-def _first_admitted(filtered: DataFrame, copies: str, rank: str, keys: list[str]) -> DataFrame:
-    single = filtered.where(F.col(copies) == 1)
-    repeated = filtered.where(F.col(copies) > 1)
+def _first_admitted(filtered: DataFrame, rank: str, keys: list[str]) -> DataFrame:
     w = Window.partitionBy("selection_id", *keys).orderBy(F.col(rank))
-    first = repeated.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
-    return single.unionByName(first).select("selection_id", *schemas.ENRICHED_COLUMNS)
+    return (filtered.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
+            .select("selection_id", *schemas.ENRICHED_COLUMNS))
 
 
 def selection_events(ranked_filtered: DataFrame) -> DataFrame:
     """Each selection's plays reduced to the earliest admitted row per event id.
 
-    Equal to ``dedupe_events(filtered, ["selection_id"])``: an event with a
-    single copy is kept as is, and only repeated events (a small share) are
-    ranked per selection, by their precomputed place among the copies.
+    Equal to ``dedupe_events(filtered, ["selection_id"])``. The admitted
+    rows keep the event-id partitioning of the ranking (the selection filter
+    is a broadcast join), so this window needs no shuffle: it only orders
+    each event's few versions by their precomputed place.
     """
-    return _first_admitted(ranked_filtered, "_copies", "_rank", ["event_id"])
+    return _first_admitted(ranked_filtered, "_rank", ["event_id"])
 
 
 def selection_genre_events(ranked_filtered: DataFrame) -> DataFrame:
     """Each selection's plays reduced to one row per (event id, genre), the latest."""
-    return _first_admitted(ranked_filtered, "_gcopies", "_grank", ["event_id", "track_genre"])
+    return _first_admitted(ranked_filtered, "_grank", ["event_id", "track_genre"])
 
 
 FILTER_COLUMNS = ["subscription_type", "device_type", "track_genre"]
