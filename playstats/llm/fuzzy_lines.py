@@ -136,7 +136,7 @@ def remove_similar_lines(docs: DataFrame, percent: int = 80, min_bytes: int = 32
                .groupBy("doc").agg(F.array_sort(F.collect_set(
                    F.struct("start", (F.col("end") + 1).alias("end")))).alias("removed")))
     own = docs.drop("removed").withColumn("_doc", key)
-    return own.join(removed, own["_doc"] == removed["doc"], "left").drop("_doc", "doc").withColumns({
+    return own.join(removed.withColumnRenamed("doc", "_of"), F.col("_doc") == F.col("_of"), "left").drop("_doc", "_of").withColumns({
         "removed": F.coalesce("removed", F.array().cast("array<struct<start:int,end:int>>")),
         "text": F.when(F.col("removed").isNull(), F.col("text")).otherwise(
             without_spans(F.col("text").cast("binary"), F.col("removed")))})

@@ -70,7 +70,7 @@ def remove_repeated_units(docs: DataFrame, unit: str = "line", min_words: int =
     removed = (units.join(first, "digest").filter(F.struct("doc", "start") > F.col("first"))
                .groupBy("doc").agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("removed")))
     own = docs.withColumn("_doc", key).drop("removed")
-    joined = own.join(removed, own["_doc"] == removed["doc"], "left").drop("_doc", "doc")
+    joined = own.join(removed.withColumnRenamed("doc", "_of"), F.col("_doc") == F.col("_of"), "left").drop("_doc", "_of")
     return joined.withColumns({
         "removed": F.coalesce("removed", F.array().cast("array<struct<start:int,end:int>>")),
         "text": F.when(F.col("removed").isNull(), F.col("text")).otherwise(without_spans(F.col("text"), F.col("removed")))})

@@ -109,7 +109,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     distinct = similarity.stored(distinct)
 
     def sets(nodes: DataFrame) -> DataFrame:
-        wanted = distinct.join(nodes, "node").select("node", "example.*")
+        wanted = distinct.join(nodes, "node").select("node", "example.doc_id", "example.text_hash")
         found = docs.select(F.col("doc_id").alias("id"), "text", F.xxhash64("text").alias("hash")).join(
             wanted, F.col("hash").eqNullSafe(F.col("text_hash")) & F.col("id").eqNullSafe(F.col("doc_id")))
         return (found.withColumn("items", F.arrow_udf(_sets(words), "array<bigint>")("text"))

@@ -18,13 +18,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playstats.session import checkpoint_dir
+from playstats.session import fresh_dir
 
 
 def stored(df: DataFrame) -> DataFrame:
-    """The rows written to the shared checkpoint folder, so that later steps start from there."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint()
+    """The rows as a Parquet table in the session's shared folder, so that later steps start from there."""
+    path = fresh_dir(df.sparkSession, "steps")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def connected_components(links: DataFrame) -> DataFrame:
