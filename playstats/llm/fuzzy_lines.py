@@ -87,14 +87,9 @@ def _describe(min_bytes: int):
     return describe
 
 
-def line_shingles(texts: pa.Array, wanted: pa.Array) -> pa.Array:
-    """The distinct shingles of the wanted lines (node, start, end) of each text."""
-    rows = []
-    for data, lines in zip(byte_text.byte_arrays(texts), wanted.to_pylist()):
-        data = byte_text.lower(data)
-        rows.append([{"node": line["node"], "items": byte_text.distinct(shingles(data[line["start"]:line["end"]])).view(np.int64)}
-                     for line in lines])
-    return pa.array(rows, pa.list_(pa.struct([("node", pa.int64()), ("items", pa.list_(pa.int64()))])))
+def line_items(data: np.ndarray) -> np.ndarray:
+    """The distinct shingles of a line, sorted."""
+    return byte_text.distinct(shingles(byte_text.lower(data)))
 
 
 def remove_similar_lines(docs: DataFrame, percent: int = 80, min_bytes: int = 32) -> DataFrame:
@@ -116,16 +111,15 @@ def remove_similar_lines(docs: DataFrame, percent: int = 80, min_bytes: int = 32
     distinct = lines.groupBy("node").agg(F.min(place).alias("first"), F.max(place).alias("last"),
                                          F.first("keys").alias("keys"))
 
-    def sets(nodes: DataFrame) -> DataFrame:
+    def texts(nodes: DataFrame) -> DataFrame:
         wanted = (lines.groupBy("node").agg(F.min(place).alias("first")).join(nodes, "node")
                   .groupBy("first.doc").agg(F.collect_list(F.struct("node", "first.start", "first.end")).alias("wanted")))
-        found = docs.select(key.alias("doc"), "text").join(wanted, "doc")
-        items = F.arrow_udf(line_shingles, "array<struct<node:bigint,items:array<bigint>>>")
-        return (found.select(F.explode(items("text", "wanted")).alias("line")).select("line.*")
-                .groupBy("node").agg(F.first("items").alias("items")))
+        found = docs.select(key.alias("doc"), F.col("text").cast("binary").alias("content")).join(wanted, "doc")
+        return (found.select("content", F.explode("wanted").alias("line"))
+                .select("line.node", F.expr("substring(content, line.start + 1, line.end - line.start)").alias("content")))
 
     members = distinct.select("node", F.lit(1).alias("size"), F.explode("keys").alias("key"))
-    groups = similarity.group_similar(members, sets, percent)
+    groups = similarity.group_similar(members, texts, line_items, percent)
 
     seen = (lines.groupBy("node").agg(F.min(place).alias("first"), F.max(place).alias("last"))
             .join(groups, "node", "left").filter("component is not null or first < last")

@@ -82,14 +82,6 @@ def _describe(words: int):
     return describe
 
 
-def _sets(words: int):
-    def items(texts: pa.Array) -> pa.Array:
-        return pa.array([shingle_set(data, words).view(np.int64) for data in byte_text.byte_arrays(texts)],
-                        pa.list_(pa.int64()))
-
-    return items
-
-
 def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> tuple[DataFrame, DataFrame]:
     """Describe every document and group those with similar shingle sets.
 
@@ -108,15 +100,17 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
         F.first("size").alias("size"), F.first("keys").alias("keys"))
     distinct = similarity.stored(distinct)
 
-    def sets(nodes: DataFrame) -> DataFrame:
+    def texts(nodes: DataFrame) -> DataFrame:
         wanted = distinct.join(nodes, "node").select("node", "example.doc_id", "example.text_hash")
         found = docs.select(F.col("doc_id").alias("id"), "text", F.xxhash64("text").alias("hash")).join(
             wanted, F.col("hash").eqNullSafe(F.col("text_hash")) & F.col("id").eqNullSafe(F.col("doc_id")))
-        return (found.withColumn("items", F.arrow_udf(_sets(words), "array<bigint>")("text"))
-                .groupBy("node").agg(F.first("items").alias("items")))
+        return found.select("node", F.col("text").cast("binary").alias("content"))
+
+    def items(data: np.ndarray) -> np.ndarray:
+        return shingle_set(data, words)
 
     members = distinct.select("node", "size", F.explode("keys").alias("key"))
-    return described.drop("keys"), similarity.group_similar(members, sets, percent)
+    return described.drop("keys"), similarity.group_similar(members, texts, items, percent)
 
 
 def mark_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:

@@ -12,6 +12,7 @@ between groups is missed.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -53,14 +54,15 @@ def connected_components(links: DataFrame) -> DataFrame:
         edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
 
 
-def similar(percent: int) -> Callable[[pa.Array, pa.Array], pa.Array]:
-    """Whether 100 times the intersection reaches ``percent`` times the union, for pairs of distinct sorted values."""
+def similar(items: Callable[[np.ndarray], np.ndarray], percent: int) -> Callable[[pa.Array, pa.Array], pa.Array]:
+    """Whether 100 times the intersection reaches ``percent`` times the union of the items of two texts."""
 
     def compare(left: pa.Array, right: pa.Array) -> pa.Array:
+        # A hub's text comes many times in a row.
+        recent = lru_cache(maxsize=16)(lambda text: items(np.frombuffer(text, np.uint8)))
         found = []
-        for a, b in zip(left, right):
-            a, b = a.values.to_numpy(), b.values.to_numpy()
-            both = np.sort(np.concatenate((a, b)))
+        for a, b in zip(left.to_pylist(), right.to_pylist()):
+            both = np.sort(np.concatenate((recent(a), recent(b))))
             shared = int(np.count_nonzero(both[1:] == both[:-1]))
             found.append(100 * shared >= percent * (len(both) - shared))
         return pa.array(found, pa.bool_())
@@ -68,23 +70,25 @@ def similar(percent: int) -> Callable[[pa.Array, pa.Array], pa.Array]:
     return compare
 
 
-def _confirmed(pairs: DataFrame, sets: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
+def _confirmed(pairs: DataFrame, texts: Callable[[DataFrame], DataFrame],
+               items: Callable[[np.ndarray], np.ndarray], percent: int) -> DataFrame:
     """Those of the pairs ``a``, ``b`` whose whole sets are similar enough."""
     pairs = stored(pairs.distinct())
     nodes = pairs.select(F.col("a").alias("node")).union(pairs.select(F.col("b").alias("node"))).distinct()
-    known = stored(sets(nodes))
-    left = known.select(F.col("node").alias("a"), F.col("items").alias("left"))
-    right = known.select(F.col("node").alias("b"), F.col("items").alias("right"))
-    check = F.arrow_udf(similar(percent), "boolean")
+    known = stored(texts(nodes))
+    left = known.select(F.col("node").alias("a"), F.col("content").alias("left"))
+    right = known.select(F.col("node").alias("b"), F.col("content").alias("right"))
+    check = F.arrow_udf(similar(items, percent), "boolean")
     return stored(pairs.join(left, "a").join(right, "b").filter(check("left", "right")).select("a", "b"))
 
 
-def group_similar(members: DataFrame, sets: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
+def group_similar(members: DataFrame, texts: Callable[[DataFrame], DataFrame],
+                  items: Callable[[np.ndarray], np.ndarray], percent: int) -> DataFrame:
     """``node`` and ``component`` of all sets that have a similar one.
 
     ``members`` has one row per ``key`` and ``node``, with the set's ``size``.
-    ``sets`` gives the whole sets (``node``, ``items``, distinct and sorted)
-    of the nodes it is asked for.
+    ``texts`` gives the bytes (``node``, ``content``) behind the nodes it is
+    asked for, and ``items`` makes them the set, distinct and sorted.
     """
     together = F.count("*").over(Window.partitionBy("key"))
     shared = stored(members.withColumn("n", together).filter("n > 1"))
@@ -96,7 +100,7 @@ def group_similar(members: DataFrame, sets: Callable[[DataFrame], DataFrame], pe
             .select("key", F.col("hub.node").alias("hub"), F.col("hub.size").alias("hub_size")))
     pairs = (shared.join(hubs, "key").filter((F.col("node") != F.col("hub")) & near_size)
              .select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")))
-    links = _confirmed(pairs, sets, percent)
+    links = _confirmed(pairs, texts, items, percent)
     groups = connected_components(links)
 
     placed = (shared.filter("n > 2").join(groups, "node", "left")
@@ -107,5 +111,5 @@ def group_similar(members: DataFrame, sets: Callable[[DataFrame], DataFrame], pe
                           F.col("component").alias("other"))
     across = (apart.join(others, "key").filter((F.col("component") < F.col("other")) & near_size)
               .select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")))
-    more = _confirmed(across.distinct().join(pairs.distinct(), ["a", "b"], "left_anti"), sets, percent)
+    more = _confirmed(across.distinct().join(pairs.distinct(), ["a", "b"], "left_anti"), texts, items, percent)
     return connected_components(links.union(more)) if more.take(1) else groups
