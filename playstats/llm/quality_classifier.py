@@ -22,6 +22,7 @@ from playstats.llm import byte_text, training
 from playstats.session import table_path
 
 KEEP_SCORE = 0.3
+_FEATURES = 136
 _WORD = ~byte_text.SPACE
 
 
@@ -35,7 +36,7 @@ def text_features(data: np.ndarray) -> np.ndarray:
     """
     n = len(data)
     if not n:
-        return np.zeros(136, np.float32)
+        return np.zeros(_FEATURES, np.float32)
     bytes_seen = np.bincount(data, minlength=256) / n
     words = byte_text.word_hashes(data, _WORD)
     count = max(len(words), 1)
@@ -155,7 +156,7 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, positives: int = 400
 
     def rows(ids: DataFrame, most: int) -> np.ndarray:
         found = training.fetch_texts(docs, ids, most).select(F.arrow_udf(features, "array<float>")("text").alias("f")).toArrow()["f"]
-        return np.array(found.to_pylist(), np.float64).reshape(len(found), -1)
+        return np.array(found.to_pylist(), np.float64).reshape(-1, _FEATURES)
 
     p, u = rows(good, positives), rows(others, unlabelled)
     return fit(p, u) if len(p) and len(u) else None
