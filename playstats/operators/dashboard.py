@@ -420,7 +420,7 @@ def recent_plays(plays: DataFrame, n: int = 100_000) -> DataFrame:
             dt.datetime.combine(cutoff, dt.time())))
     numbered = global_positions(timed, _newest_first())
     return (numbered.where(F.col("position") <= n)
-            .select("position", *schemas.ENRICHED_COLUMNS))
+            .select(F.col("position").cast("int").alias("position"), *schemas.ENRICHED_COLUMNS))
 
 
 def preview_plays(filtered: DataFrame, n: int = 100) -> DataFrame:

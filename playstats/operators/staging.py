@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from playstats import schemas
-from playstats.functions import asc_last, epoch_micros_to_timestamp
+from playstats.functions import epoch_micros_to_timestamp
 
 
 def clean_catalog(raw: DataFrame) -> DataFrame:
@@ -52,16 +52,14 @@ def dedupe_catalog(staged: DataFrame) -> DataFrame:
     listed under several genres keeps only the alphabetically first one and a
     null genre loses to any genre.
     """
-    order = asc_last(["track_name", "artists", "album_name", "track_genre", "explicit"])
-    w = Window.partitionBy("track_id").orderBy(*order)
-    cols = ["track_id", *schemas.TRACK_ATTRIBUTES]
-    # Exact copies collapse first (map-side combined), so a row repeated
-    # many times never crowds one window partition.
-    return (staged
-            .select(*cols).distinct()
-            .withColumn("_rn", F.row_number().over(w))
-            .where(F.col("_rn") == 1)
-            .select("track_id", *schemas.TRACK_ATTRIBUTES))
+    order = ["track_name", "artists", "album_name", "track_genre", "explicit"]
+    rest = [c for c in schemas.TRACK_ATTRIBUTES if c not in order]
+    # A grouped minimum tells the planner that track ids are unique, so a query
+    # without track columns drops its join to the catalog. Each flag sorts nulls last.
+    version = F.struct(*(part for c in [*order, *rest]
+                         for part in (F.col(c).isNull().alias(f"no_{c}"), F.col(c).alias(c))))
+    return (staged.groupBy("track_id").agg(F.min(version).alias("_first"))
+            .select("track_id", *(F.col(f"_first.{c}").alias(c) for c in schemas.TRACK_ATTRIBUTES)))
 
 
 def enrich_plays(events: DataFrame, tracks: DataFrame) -> DataFrame:

@@ -10,7 +10,8 @@ from playstats.sources import publish_table
 
 
 def published(spark: SparkSession, df: DataFrame, name: str,
-              partition_by: list[str] | None = None, path: str | None = None) -> DataFrame:
+              partition_by: list[str] | None = None, path: str | None = None,
+              spread_by: str | None = None) -> DataFrame:
     """Write ``df`` as table ``name`` (replacing it) and return the stored rows.
 
     The result reads the written files, so later steps start from the table
@@ -21,8 +22,9 @@ def published(spark: SparkSession, df: DataFrame, name: str,
     if partition_by:
         # Range-partition on the partition columns first, so each task writes
         # files for a few partition values instead of one small file for
-        # every value it happens to hold.
-        df = df.repartitionByRange(*partition_by)
+        # every value it happens to hold. ``spread_by`` then divides a value
+        # that holds many rows over several tasks.
+        df = df.repartitionByRange(*partition_by, *([spread_by] if spread_by else []))
     publish_table(df, name, target, partition_by=partition_by)
     stored = spark.read.schema(_stored_schema(df.schema, partition_by)).parquet(target)
     return stored.select(*df.columns)

@@ -117,8 +117,7 @@ class FactStore:
         if self.exists():
             return
         path = self.version_path(0)
-        (fact.select(*schemas.FACT_COLUMNS).repartitionByRange("stream_date")
-         .write.mode("overwrite").partitionBy("stream_date").parquet(path))
+        self._write_version(fact.select(*schemas.FACT_COLUMNS), path)
         stats = self.read_fact(path).agg(F.max("stream_timestamp").alias("hw"),
                                          F.count(F.lit(1)).alias("n")).first()
         self._append_ledger(dict(zip(LEDGER_COLUMNS,
@@ -141,25 +140,17 @@ class FactStore:
         counts = delivery.agg(F.count(F.lit(1)).alias("delivered"),
                               F.count_if(inc.newer_than(high_water)).alias("selected")).first()
         reduced = inc.reduce_batch(inc.new_events(delivery, high_water)).checkpoint(eager=True)
-        per_date = (reduced.groupBy("stream_date")
-                    .agg(F.count(F.lit(1)).alias("n"), F.max("stream_timestamp").alias("hw")).collect())
-        merged = sum(r["n"] for r in per_date)
-        batch_hw = max((r["hw"] for r in per_date), default=None)
-        version = last["fact_version"]
-        fact = self.read_fact(self.version_path(version))
-        replaced_by_date = []
+        added = reduced.agg(F.count(F.lit(1)).alias("n"), F.max("stream_timestamp").alias("hw")).first()
+        merged, batch_hw = added["n"], added["hw"]
+        version, replaced = last["fact_version"], 0
         if merged:
-            keys = reduced.select("event_id")
-            replaced_by_date = (fact.select("event_id", "stream_date").join(keys, "event_id", "left_semi")
-                                .groupBy("stream_date").agg(F.count(F.lit(1)).alias("n")).collect())
-            new_dates = {r["stream_date"] for r in per_date}
-            dates = {r["stream_date"] for r in replaced_by_date} | new_dates
-            if self._empties_a_partition(fact, replaced_by_date, new_dates):
-                version += 1
-                self._rewrite_all(fact, reduced, self.version_path(version))
-            else:
-                self._rewrite_partitions(fact, reduced, dates, self.version_path(version))
-        replaced = sum(r["n"] for r in replaced_by_date)
+            # The merge reads the version the ledger names and writes the next one.
+            # Only the ledger row below makes that one current, so a run that stops
+            # before it is repeated from the same rows, with the same counts.
+            fact = self.read_fact(self.version_path(version))
+            replaced = fact.join(reduced.select("event_id"), "event_id", "left_semi").count()
+            version += 1
+            self._write_version(inc.merge_events(fact, reduced), self.version_path(version))
         new_hw = max([x for x in (high_water, batch_hw) if x is not None], default=None)
         row = dict(zip(LEDGER_COLUMNS, (batch_id, run_at, new_hw, counts["delivered"], counts["selected"],
                                         merged, replaced, last["fact_rows"] - replaced + merged, version)))
@@ -167,35 +158,10 @@ class FactStore:
         return row
 
     @staticmethod
-    def _date_filter(dates) -> object:
-        known = [d for d in dates if d is not None]
-        cond = F.col("stream_date").isin(known) if known else F.lit(False)
-        if None in dates:
-            cond = cond | F.col("stream_date").isNull()
-        return cond
-
-    def _empties_a_partition(self, fact: DataFrame, replaced_by_date: list, new_dates: set) -> bool:
-        """Whether the merge removes every row of some date that gets no new row.
-
-        Dynamic partition overwrite only replaces partitions that receive
-        rows, so such a date must be handled by writing a new version.
-        """
-        candidates = {r["stream_date"]: r["n"] for r in replaced_by_date if r["stream_date"] not in new_dates}
-        if not candidates:
-            return False
-        sizes = (fact.where(self._date_filter(set(candidates))).groupBy("stream_date")
-                 .agg(F.count(F.lit(1)).alias("n")).collect())
-        return any(r["n"] == candidates[r["stream_date"]] for r in sizes)
-
-    def _rewrite_all(self, fact: DataFrame, reduced: DataFrame, path: str) -> None:
-        merged = inc.merge_events(fact, reduced)
-        merged.repartitionByRange("stream_date").write.mode("overwrite").partitionBy("stream_date").parquet(path)
-
-    def _rewrite_partitions(self, fact: DataFrame, reduced: DataFrame, dates: set, path: str) -> None:
-        touched = fact.where(self._date_filter(dates)).join(reduced.select("event_id"), "event_id", "left_anti")
-        merged = (touched.unionByName(reduced.select(*schemas.FACT_COLUMNS))
-                  .repartitionByRange("stream_date").checkpoint(eager=True))
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    def _write_version(fact: DataFrame, path: str) -> None:
+        """Store a whole fact by date; the event id spreads each date over many tasks."""
+        (fact.repartitionByRange("stream_date", "event_id")
+         .write.mode("overwrite").option("partitionOverwriteMode", "static")
          .partitionBy("stream_date").parquet(path))
 
 
@@ -241,7 +207,7 @@ def merge_events_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     selected = new_events_batch(spark, data_dir)
     merged = inc.merge_events(data.fact, inc.reduce_batch(selected))
     target = fresh_dir(spark, "merged_fact")
-    merged.repartitionByRange("stream_date").write.mode("overwrite").partitionBy("stream_date").parquet(target)
+    merged.repartitionByRange("stream_date", "event_id").write.mode("overwrite").partitionBy("stream_date").parquet(target)
     return spark.read.schema(FACT_SCHEMA).parquet(target).select(*schemas.FACT_COLUMNS)
 
 

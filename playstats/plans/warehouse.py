@@ -47,7 +47,7 @@ def enriched_plays(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_streams_full(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full build of the play fact, written partitioned by play date."""
     data = PlayData(spark, data_dir)
-    return published(spark, data.fact, "fct_streams", partition_by=["stream_date"])
+    return published(spark, data.fact, "fct_streams", partition_by=["stream_date"], spread_by="event_id")
 
 
 def dim_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,7 +146,7 @@ def run_model_build(data: PlayData, root: str, strict: bool = False) -> ModelBui
                                       .select(F.lit(name).alias("model"), "row_count"))
     counts.update({r["model"]: r["row_count"] for r in counted.collect()})
     tables = {}
-    tables["fact_streams_full"] = published(spark, data.fact, "fct_streams", ["stream_date"],
+    tables["fact_streams_full"] = published(spark, data.fact, "fct_streams", ["stream_date"], spread_by="event_id",
                                             path=f"{root}/fct_streams")
     fact = tables["fact_streams_full"]
     tables["dim_users"] = published(spark, star.dim_users(fact), "dim_users", path=f"{root}/dim_users")

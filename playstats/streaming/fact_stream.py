@@ -1,19 +1,19 @@
 """The incremental fact load as a Structured Streaming job.
 
-Deliveries arrive as Parquet files in a landing folder. A file-source stream
-reads them (one file per trigger by default) and ``foreachBatch`` applies
-the rows of each trigger, delivery by delivery in batch_id order, through
-the same selection and upsert as the batch job. Progress is durable twice
-over: the stream's checkpoint records which files each trigger consumed,
-and the fact store's ledger records which deliveries were merged, so a
-trigger replayed after a crash finds its deliveries already applied and
-changes nothing.
+A delivery is any number of Parquet files in a folder of its own. Once all of
+them are written it is announced by one row in a manifest. The stream reads
+the manifest, and ``foreachBatch`` merges the whole of each announced delivery
+in batch_id order, through the same selection and upsert as the batch job.
+Progress is durable twice over: the stream's checkpoint records which
+announcements were read, and the fact store's ledger which deliveries were
+merged, so a trigger replayed after a crash changes nothing.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from playstats import schemas
@@ -21,36 +21,39 @@ from playstats.operators import incremental as inc
 from playstats.plans.refresh import FactStore
 
 
-def apply_trigger(store: FactStore, rows: DataFrame, epoch_id: int) -> None:
-    """Merge every delivery present in one trigger, in batch_id order."""
-    batches = (rows.groupBy("batch_id").agg(F.max("loaded_at").alias("loaded_at"))
-               .orderBy("batch_id").collect())
-    for b in batches:
-        delivery = inc.stage_batch(rows.where(F.col("batch_id") == b["batch_id"]))
-        store.apply(int(b["batch_id"]), delivery, run_at=b["loaded_at"])
+MANIFEST = "batch_id bigint, loaded_at timestamp_ntz, path string"
+
+
+def announce_delivery(spark: SparkSession, manifest: str, batch_id: int, loaded_at: dt.datetime, path: str) -> None:
+    """Tell the stream that all files of a delivery lie in ``path``. Call it after the last one is written."""
+    row = spark.createDataFrame([(batch_id, loaded_at, path)], MANIFEST)
+    row.coalesce(1).write.mode("append").parquet(manifest)
+
+
+def apply_trigger(store: FactStore, announced: DataFrame, epoch_id: int) -> None:
+    """Merge every newly announced delivery, with all of its files, in batch_id order."""
+    for row in announced.orderBy("batch_id").collect():
+        files = store.spark.read.schema(schemas.INCREMENTS).parquet(row["path"])
+        store.apply(row["batch_id"], inc.stage_batch(files), run_at=row["loaded_at"])
 
 
-def start_fact_stream(spark: SparkSession, landing: str, store: FactStore, checkpoint: str,
-                      files_per_trigger: int = 1, available_now: bool = True) -> StreamingQuery:
-    """Start the stream from ``landing`` into ``store``; ``checkpoint`` holds its progress.
+def start_fact_stream(spark: SparkSession, manifest: str, store: FactStore, checkpoint: str,
+                      available_now: bool = True) -> StreamingQuery:
+    """Start the stream of deliveries announced in ``manifest`` into ``store``; ``checkpoint`` holds its progress.
 
-    With ``available_now`` the query processes everything landed so far and
+    With ``available_now`` the query processes everything announced so far and
     stops; otherwise it keeps polling for new deliveries.
     """
-    stream = (spark.readStream.schema(schemas.INCREMENTS)
-              .option("maxFilesPerTrigger", files_per_trigger)
-              .parquet(landing))
-    writer = (stream.writeStream
+    writer = (spark.readStream.schema(MANIFEST).parquet(manifest).writeStream
               .foreachBatch(lambda df, epoch_id: apply_trigger(store, df, epoch_id))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def run_fact_stream(spark: SparkSession, landing: str, store: FactStore, checkpoint: str,
-                    files_per_trigger: int = 1) -> FactStore:
-    """Process every landed delivery and wait for the stream to finish."""
-    query = start_fact_stream(spark, landing, store, checkpoint, files_per_trigger, available_now=True)
+def run_fact_stream(spark: SparkSession, manifest: str, store: FactStore, checkpoint: str) -> FactStore:
+    """Process every announced delivery and wait for the stream to finish."""
+    query = start_fact_stream(spark, manifest, store, checkpoint)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
