@@ -29,7 +29,7 @@ MODEL_FILE = "piece_bpe_32k.model"
 # Longer stretches without a blank are cut here, so that the sums below stay within a double's range.
 _LONGEST = 48
 _BYTE_WEIGHT = -12.0
-_BLOCK = 1 << 22
+_BLOCK = 3 << 20
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _BLANK = 0x20
 
