@@ -4,9 +4,15 @@
 candidates. Comparing all members of a key with each other would cost the
 square of its size, so each key first compares its members with one hub: the
 member that shares the most keys with others, which in a family of edited
-copies is the text they all stem from. Only members of a key that are then
-still in different groups are compared with each other, so that no link
-between groups is missed.
+copies is the text they all stem from.
+
+Members of a hub that are then still in different groups may yet be linked
+with each other. Each is described by its differences from the hub. At least
+one of two such members is not similar to the hub, so they can only be similar
+to each other if they have differences in common, and enough of them that the
+first few in a fixed order must already agree (a prefix filter). Members are
+joined on those, and bitmaps of the sets tell most pairs apart within the
+join, so that few texts are compared. Neither filter loses a link.
 """
 
 from __future__ import annotations
@@ -19,8 +25,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from playstats.llm import byte_text
 from playstats.session import fresh_dir
 
+_BITMAP = 4  # numbers of 64 bits
+_DIFFERENCES = "struct<size:int,n_short:int,bitmap:array<bigint>,items:array<bigint>>"
+
 
 def stored(df: DataFrame) -> DataFrame:
     """The rows as a Parquet table in the session's shared folder, so that later steps start from there."""
@@ -70,16 +80,81 @@ def similar(items: Callable[[np.ndarray], np.ndarray], percent: int) -> Callable
     return compare
 
 
-def _confirmed(pairs: DataFrame, texts: Callable[[DataFrame], DataFrame],
-               items: Callable[[np.ndarray], np.ndarray], percent: int) -> DataFrame:
-    """Those of the pairs ``a``, ``b`` whose whole sets are similar enough."""
-    pairs = stored(pairs.distinct())
+def differences(items: Callable[[np.ndarray], np.ndarray], percent: int) -> Callable[[pa.Array, pa.Array], pa.Array]:
+    """The items to join on, from where each text's set has more or less than its hub's, and a bitmap of the set.
+
+    Items that only the text has come first, as they are the rarer ones. With
+    ``missing`` and ``new`` differences, a text shares more than
+    (100 missing + percent new) / (100 + percent) of them with every similar
+    text that is itself not similar to the hub, so one of the first
+    ``n_short`` items is common to both. A text that is not similar to the hub
+    may also be linked with one that is; it shares fewer items then, and
+    ``items`` goes on as far as that needs.
+    """
+    total = 100 + percent
+
+    def describe(hubs: pa.Array, texts: pa.Array) -> pa.Array:
+        recent = lru_cache(maxsize=16)(lambda text: items(np.frombuffer(text, np.uint8)))
+        found = []
+        for base, text in zip(hubs.to_pylist(), texts.to_pylist()):
+            hub, own = recent(base), items(np.frombuffer(text, np.uint8))
+            new, missing = own[~byte_text.is_in(own, hub)], hub[~byte_text.is_in(hub, own)]
+            both = np.concatenate((new, missing))
+            lack = percent * (len(own) + len(hub)) - total * (len(own) - len(new))
+            short = len(both) - (100 * len(missing) + percent * len(new)) // total
+            far = len(both) + 1 - max(-(-lack // 100), 1) if lack > 0 else 0
+            found.append({"size": len(own), "n_short": short, "bitmap": parity_bitmap(own),
+                          "items": both[:max(short, far)].view(np.int64)})
+        kind = pa.struct([("size", pa.int32()), ("n_short", pa.int32()),
+                          ("bitmap", pa.list_(pa.int64())), ("items", pa.list_(pa.int64()))])
+        return pa.array(found, kind)
+
+    return describe
+
+
+def parity_bitmap(values: np.ndarray) -> np.ndarray:
+    """Whether each bit is hit by an odd number of the values. Two sets differ in at least as many items as bits."""
+    hits = np.bincount((byte_text.mix(values) % np.uint64(64 * _BITMAP)).astype(np.int64), minlength=64 * _BITMAP)
+    return np.packbits(hits % 2 == 1).view(np.int64)
+
+
+def _with_texts(pairs: DataFrame, texts: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The pairs ``a``, ``b`` with their texts ``left`` and ``right``."""
     nodes = pairs.select(F.col("a").alias("node")).union(pairs.select(F.col("b").alias("node"))).distinct()
     known = stored(texts(nodes))
     left = known.select(F.col("node").alias("a"), F.col("content").alias("left"))
     right = known.select(F.col("node").alias("b"), F.col("content").alias("right"))
+    return pairs.join(left, "a").join(right, "b")
+
+
+def _confirmed(pairs: DataFrame, texts: Callable[[DataFrame], DataFrame],
+               items: Callable[[np.ndarray], np.ndarray], percent: int) -> DataFrame:
+    """Those of the pairs ``a``, ``b`` whose whole sets are similar enough."""
     check = F.arrow_udf(similar(items, percent), "boolean")
-    return stored(pairs.join(left, "a").join(right, "b").filter(check("left", "right")).select("a", "b"))
+    return stored(_with_texts(stored(pairs.distinct()), texts).filter(check("left", "right")).select("a", "b"))
+
+
+def _candidates_across(apart: DataFrame, texts: Callable[[DataFrame], DataFrame],
+                       items: Callable[[np.ndarray], np.ndarray], percent: int) -> DataFrame:
+    """Pairs ``a``, ``b`` of a hub's members in different groups that share enough differences from it.
+
+    ``apart`` has ``hub``, ``node``, its ``component`` and whether it is ``near`` the hub, that is, in its group.
+    """
+    describe = F.arrow_udf(differences(items, percent), _DIFFERENCES)
+    known = _with_texts(apart.select(F.col("hub").alias("a"), F.col("node").alias("b"), "component", "near"), texts)
+    described = known.select(F.col("a").alias("hub"), F.col("b").alias("node"), "component", "near",
+                             describe("left", "right").alias("d"))
+    bits = [F.col("d.bitmap")[k].alias(f"bits_{k}") for k in range(_BITMAP)]
+    entries = stored(described.select("hub", "node", "component", "near", "d.size", "d.n_short", *bits,
+                                      F.posexplode("d.items").alias("place", "item"))
+                     .withColumn("short", F.expr("place < n_short")).drop("place", "n_short"))
+    x, y = entries.filter("short").alias("x"), entries.filter("not near").alias("y")
+    met = F.expr("x.hub = y.hub and x.item = y.item and x.component <> y.component "
+                 "and (x.near or (y.short and x.node < y.node))")
+    differing = " + ".join(f"bit_count(x.bits_{k} ^ y.bits_{k})" for k in range(_BITMAP))
+    enough = F.expr(f"{100 + percent} * ({differing}) <= {100 - percent} * (x.size + y.size)")
+    return x.join(y, met & enough).select(F.expr("least(x.node, y.node)").alias("a"),
+                                          F.expr("greatest(x.node, y.node)").alias("b"))
 
 
 def group_similar(members: DataFrame, texts: Callable[[DataFrame], DataFrame],
@@ -103,13 +178,11 @@ def group_similar(members: DataFrame, texts: Callable[[DataFrame], DataFrame],
     links = _confirmed(pairs, texts, items, percent)
     groups = connected_components(links)
 
-    placed = (shared.filter("n > 2").join(groups, "node", "left")
+    placed = (shared.filter("n > 2").join(hubs, "key").select("hub", "node").distinct().join(groups, "node", "left")
               .withColumn("component", F.coalesce("component", "node")))
-    split = placed.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x < y")
-    apart = stored(placed.join(split.select("key"), "key").select("key", "node", "size", "component"))
-    others = apart.select("key", F.col("node").alias("hub"), F.col("size").alias("hub_size"),
-                          F.col("component").alias("other"))
-    across = (apart.join(others, "key").filter((F.col("component") < F.col("other")) & near_size)
-              .select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")))
-    more = _confirmed(across.distinct().join(pairs.distinct(), ["a", "b"], "left_anti"), texts, items, percent)
+    own = F.max(F.when(F.col("hub") == F.col("node"), F.col("component"))).alias("own")
+    split = placed.groupBy("hub").agg(own, F.min("component").alias("x"), F.max("component").alias("y")).filter("x < y")
+    apart = stored(placed.join(split, "hub").filter("node <> hub")
+                   .select("hub", "node", "component", (F.col("component") == F.col("own")).alias("near")))
+    more = _confirmed(_candidates_across(apart, texts, items, percent), texts, items, percent)
     return connected_components(links.union(more)) if more.take(1) else groups
