@@ -105,6 +105,24 @@ def filter_plays(plays: DataFrame, selections: DataFrame, salts: int = 64,
     return joined.select("selection_id", *cols)
 
 
+def plays_matching(plays: DataFrame, tiers: list[str], devices: list[str], genres: list[str] | None = None,
+                   start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
+    """The plays that one choice of filters admits, by the rules of ``filter_plays``.
+
+    Values and dates are plain conditions, which the Parquet scan can use to
+    skip data. Without genres any genre fits; dates count only if both are
+    set, the end date included.
+    """
+    chosen = plays.where(F.col("subscription_type").isin(tiers) & F.col("device_type").isin(devices))
+    if genres:
+        chosen = chosen.where(F.col("track_genre").isin(genres))
+    if start and end:
+        after = dt.datetime.combine(end, dt.time()) + dt.timedelta(days=1)
+        chosen = chosen.where((F.col("stream_timestamp") >= ntz_literal(dt.datetime.combine(start, dt.time())))
+                              & (F.col("stream_timestamp") < ntz_literal(after)))
+    return chosen
+
+
 def _remaining_order(exclude: list[str]) -> list[Column]:
     return asc_last([c for c in schemas.ENRICHED_COLUMNS if c not in exclude])
 

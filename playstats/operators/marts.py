@@ -145,6 +145,13 @@ def subscription_performance(fact: DataFrame) -> DataFrame:
     return share_of_total(grouped, "total_streams", "stream_share", places=4)
 
 
+def weekly_active_users(fact: DataFrame) -> DataFrame:
+    """Distinct users with a dated play in each week, Monday to Sunday; weeks without plays are absent."""
+    week = F.date_trunc("week", "stream_date").cast("date").alias("week_start")
+    return (fact.where(F.col("stream_date").isNotNull()).groupBy(week)
+            .agg(F.count_distinct("user_id").alias("active_users")))
+
+
 def track_popularity(fact: DataFrame, dim_tracks: DataFrame) -> DataFrame:
     """Play metrics and listeners per played track, with attributes and a dense rank.
 

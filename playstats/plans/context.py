@@ -93,7 +93,10 @@ class PlayData:
 
     @cached_property
     def dim_tracks(self) -> DataFrame:
-        return star.dim_tracks(self.plays)
+        """Played tracks with their attributes. The catalog has one row per track, so plays are not joined."""
+        played = self.events_staged.select("track_id").distinct()
+        return (played.join(self.tracks, "track_id", "left")
+                .select("track_id", *schemas.TRACK_ATTRIBUTES))
 
     @cached_property
     def dim_dates(self) -> DataFrame:

@@ -196,9 +196,18 @@ def model_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def star_schema_tests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 24 model tests on the user, track and fact tables."""
+    """The 24 model tests on the user, track and fact tables; failures are also logged."""
     data = PlayData(spark, data_dir)
-    return quality.star_schema_tests(data.dim_users, data.dim_tracks, data.fact)
+    tests = quality.star_schema_tests(data.dim_users, data.dim_tracks, data.fact).checkpoint()
+    failed = quality.failed_checks({"models": tests})
+    if failed:
+        log.warning("model tests failed: %s", ", ".join(failed))
+    return tests
+
+
+def weekly_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct listeners of every week."""
+    return marts.weekly_active_users(PlayData(spark, data_dir).fact)
 
 
 def not_null_check(spark: SparkSession, data_dir: str) -> DataFrame:
