@@ -9,10 +9,11 @@ copies is the text they all stem from.
 Members of a hub that are then still in different groups may yet be linked
 with each other. Each is described by its differences from the hub. At least
 one of two such members is not similar to the hub, so they can only be similar
-to each other if they have differences in common, and enough of them that the
-first few in a fixed order must already agree (a prefix filter). Members are
-joined on those, and bitmaps of the sets tell most pairs apart within the
-join, so that few texts are compared. Neither filter loses a link.
+to each other if they have differences in common, and enough of them that one
+must be among the first few of each in a fixed order (a prefix filter). The
+order puts differences that few members have first, so that few members meet.
+Members are joined on those, and bitmaps of the sets tell most pairs apart
+within the join. Neither filter loses a link.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ from playstats.llm import byte_text
 from playstats.session import fresh_dir
 
 _BITMAP = 4  # numbers of 64 bits
-_DIFFERENCES = "struct<size:int,n_short:int,bitmap:array<bigint>,items:array<bigint>>"
+_DIFFERENCES = "struct<size:int,n_short:int,n_long:int,bitmap:array<bigint>,items:array<bigint>>"
 
 
 def stored(df: DataFrame) -> DataFrame:
@@ -81,15 +82,14 @@ def similar(items: Callable[[np.ndarray], np.ndarray], percent: int) -> Callable
 
 
 def differences(items: Callable[[np.ndarray], np.ndarray], percent: int) -> Callable[[pa.Array, pa.Array], pa.Array]:
-    """The items to join on, from where each text's set has more or less than its hub's, and a bitmap of the set.
+    """Where each text's set has more or less than its hub's, how many of these items to join on, and a bitmap of the set.
 
-    Items that only the text has come first, as they are the rarer ones. With
-    ``missing`` and ``new`` differences, a text shares more than
+    With ``missing`` and ``new`` differences, a text shares more than
     (100 missing + percent new) / (100 + percent) of them with every similar
-    text that is itself not similar to the hub, so one of the first
-    ``n_short`` items is common to both. A text that is not similar to the hub
-    may also be linked with one that is; it shares fewer items then, and
-    ``items`` goes on as far as that needs.
+    text that is itself not similar to the hub. So, in any order that is the
+    same for all texts of the hub, one of the first ``n_short`` items is common
+    to both. A text that is not similar to the hub may also be linked with one
+    that is; it shares fewer items then, and needs its first ``n_long``.
     """
     total = 100 + percent
 
@@ -103,9 +103,9 @@ def differences(items: Callable[[np.ndarray], np.ndarray], percent: int) -> Call
             lack = percent * (len(own) + len(hub)) - total * (len(own) - len(new))
             short = len(both) - (100 * len(missing) + percent * len(new)) // total
             far = len(both) + 1 - max(-(-lack // 100), 1) if lack > 0 else 0
-            found.append({"size": len(own), "n_short": short, "bitmap": parity_bitmap(own),
-                          "items": both[:max(short, far)].view(np.int64)})
-        kind = pa.struct([("size", pa.int32()), ("n_short", pa.int32()),
+            found.append({"size": len(own), "n_short": short, "n_long": max(short, far), "bitmap": parity_bitmap(own),
+                          "items": both.view(np.int64)})
+        kind = pa.struct([("size", pa.int32()), ("n_short", pa.int32()), ("n_long", pa.int32()),
                           ("bitmap", pa.list_(pa.int64())), ("items", pa.list_(pa.int64()))])
         return pa.array(found, kind)
 
@@ -142,12 +142,18 @@ def _candidates_across(apart: DataFrame, texts: Callable[[DataFrame], DataFrame]
     """
     describe = F.arrow_udf(differences(items, percent), _DIFFERENCES)
     known = _with_texts(apart.select(F.col("hub").alias("a"), F.col("node").alias("b"), "component", "near"), texts)
-    described = known.select(F.col("a").alias("hub"), F.col("b").alias("node"), "component", "near",
-                             describe("left", "right").alias("d"))
-    bits = [F.col("d.bitmap")[k].alias(f"bits_{k}") for k in range(_BITMAP)]
-    entries = stored(described.select("hub", "node", "component", "near", "d.size", "d.n_short", *bits,
-                                      F.posexplode("d.items").alias("place", "item"))
-                     .withColumn("short", F.expr("place < n_short")).drop("place", "n_short"))
+    described = stored(known.select(F.col("a").alias("hub"), F.col("b").alias("node"), "component", "near",
+                                    describe("left", "right").alias("d")).select("hub", "node", "component", "near", "d.*"))
+    # Items that no other member has cannot meet any, but they come first in the order and take up places.
+    items_of = described.select("hub", "node", F.size("items").alias("n_items"), F.explode("items").alias("item"))
+    common = items_of.groupBy("hub", "item").agg(F.count("*").alias("members")).filter("members > 1")
+    member = Window.partitionBy("hub", "node")
+    placed = items_of.join(common, ["hub", "item"]).select(
+        "hub", "node", "item", (F.col("n_items") - F.count("*").over(member)
+                                + F.row_number().over(member.orderBy("members", "item"))).alias("place"))
+    bits = [F.col("bitmap")[k].alias(f"bits_{k}") for k in range(_BITMAP)]
+    entries = stored(placed.join(described.drop("items"), ["hub", "node"]).filter("place <= n_long")
+                     .select("hub", "node", "component", "near", "size", "item", F.expr("place <= n_short").alias("short"), *bits))
     x, y = entries.filter("short").alias("x"), entries.filter("not near").alias("y")
     met = F.expr("x.hub = y.hub and x.item = y.item and x.component <> y.component "
                  "and (x.near or (y.short and x.node < y.node))")
