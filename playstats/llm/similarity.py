@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from playstats.llm import byte_text
 from playstats.session import fresh_dir
 
-_BITMAP = 4  # numbers of 64 bits
+_BITMAP = 16  # numbers of 64 bits
 _DIFFERENCES = "struct<size:int,n_short:int,n_long:int,bitmap:array<bigint>,items:array<bigint>>"
 
 
