@@ -25,21 +25,37 @@ SYMBOLS = "#*$%&|<>"
 
 @dataclass(frozen=True)
 class Band:
-    """Accepted compression ratios of texts of at least ``min_bytes`` bytes."""
+    """Accepted compression ratios of texts of at least ``min_bytes`` bytes.
+
+    ``highest_wide``, if given, is the upper limit of texts in which over a
+    quarter of the bytes belong to characters outside ASCII.
+    """
 
     min_bytes: int
     lowest: float
     highest: float
+    highest_wide: float | None = None
 
 
-# Prose of 1 kB compresses to about half its size and of 16 kB to about 40 %;
-# the limits leave wide margins around that. Texts below the first length
-# say too little about their content and are not judged.
+# The upper limits lie between prose and noise of the same length. Latin prose
+# has a ratio of about 0.7 at 256 bytes, 0.55 at 1 kB and 0.4 at 16 kB; base64
+# goes from 0.94 to 0.76 and random letters from 0.9 to 0.72, or to 0.6 in one
+# case. Chinese prose is as dense as random characters below 1 kB and clearly
+# less so from 2 kB on. Texts below the first length say too little about their
+# content and are not judged.
 BANDS = (
-    Band(256, 0.20, 0.98),
-    Band(1024, 0.16, 0.92),
-    Band(4096, 0.12, 0.88),
-    Band(16384, 0.08, 0.85),
+    Band(256, 0.20, 0.87, 0.98),
+    Band(320, 0.20, 0.83, 0.98),
+    Band(384, 0.20, 0.81, 0.98),
+    Band(448, 0.20, 0.80, 0.98),
+    Band(512, 0.20, 0.78, 0.92),
+    Band(640, 0.20, 0.77, 0.92),
+    Band(768, 0.20, 0.75, 0.85),
+    Band(1024, 0.16, 0.70, 0.75),
+    Band(1536, 0.16, 0.65, 0.74),
+    Band(2048, 0.16, 0.60, 0.71),
+    Band(4096, 0.12, 0.58, 0.70),
+    Band(16384, 0.08, 0.55, 0.69),
 )
 
 _STATS = "struct<n_words:bigint,word_chars:bigint,n_symbols:bigint,n_dup_lines:bigint,n_repeat_words:bigint>"
@@ -70,18 +86,24 @@ def text_stats(texts: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays([pa.array(columns[:, i]) for i in range(5)], names)
 
 
-def _band(size: int, bands: tuple[Band, ...]) -> Band | None:
-    return next((band for band in reversed(bands) if size >= band.min_bytes), None)
+def _limits(data: np.ndarray, bands: tuple[Band, ...]) -> tuple[float, float] | None:
+    """Lowest and highest accepted ratio of a text, or None if it is too short to be judged."""
+    band = next((band for band in reversed(bands) if len(data) >= band.min_bytes), None)
+    if band is None:
+        return None
+    wide = band.highest_wide is not None and 4 * np.count_nonzero(data & 0x80) > len(data)
+    return band.lowest, band.highest_wide if wide else band.highest
 
 
 def compression(text: F.Column, bands: tuple[Band, ...] = BANDS, chunk_bytes: int = 4096,
-                max_bad_chunks: float = 0.5, level: int = 3) -> F.Column:
+                max_bad_chunks: float = 0.2, level: int = 3) -> F.Column:
     """Judge a text by its compression.
 
     Gives the ratio of the whole text, the lowest and highest ratio of its
     chunks, the share of chunks outside their band, and ``in_band``: whether
     the whole text lies in its band and at most ``max_bad_chunks`` of the
-    chunks lie outside theirs. Null, empty and very short texts have no band
+    chunks lie outside theirs. Chunks count by their bytes, so that a short
+    rest at the end weighs little. Null, empty and very short texts have no band
     and pass, with null ratios where there is nothing to compress.
     """
 
@@ -90,19 +112,19 @@ def compression(text: F.Column, bands: tuple[Band, ...] = BANDS, chunk_bytes: in
             return None, None, None, 0.0, True
         raw = data.tobytes()
         ratio = len(compressor.compress(raw)) / len(raw)
-        band = _band(len(raw), bands)
-        in_band = band is None or band.lowest <= ratio <= band.highest
+        limits = _limits(data, bands)
+        in_band = limits is None or limits[0] <= ratio <= limits[1]
         if len(raw) <= chunk_bytes:
             return ratio, ratio, ratio, float(not in_band), in_band
         ratios, bad, judged = [], 0, 0
         for start in range(0, len(raw), chunk_bytes):
             chunk = raw[start:start + chunk_bytes]
-            limits = _band(len(chunk), bands)
+            limits = _limits(data[start:start + chunk_bytes], bands)
             if limits is None:
                 continue
-            judged += 1
+            judged += len(chunk)
             ratios.append(len(compressor.compress(chunk)) / len(chunk))
-            bad += not limits.lowest <= ratios[-1] <= limits.highest
+            bad += 0 if limits[0] <= ratios[-1] <= limits[1] else len(chunk)
         share = bad / judged if judged else 0.0
         return ratio, min(ratios, default=ratio), max(ratios, default=ratio), share, in_band and share <= max_bad_chunks
 

@@ -1,5 +1,6 @@
 """Each corpus operator against a plain restatement of what it does, on small rows with odd cases."""
 
+import base64
 import collections
 import re
 
@@ -190,6 +191,28 @@ def test_compression_rejects_repetition_and_noise(spark):
     assert [judged[i].z.in_band for i in (1, 2, 3)] == [False, False, True]
 
 
+def test_standard_bands_reject_repetition_and_noise_of_every_length(spark):
+    """The texts are made up: random characters, encoded random bytes, and repetition."""
+    rng = np.random.default_rng(1)
+    draw = lambda letters, n: "".join(rng.choice(list(letters), n))
+    letters = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ "
+    bad, good = [], []
+    for n in (300, 500, 700, 1000, 1400, 2000, 4000, 4500, 16_000, 60_000):
+        encoded = base64.b64encode(rng.bytes(n)).decode()[:n]
+        bad += [(n, "repetition", ("same words again " * n)[:n]),
+                (n, "base64", "\n".join(encoded[i:i + 76] for i in range(0, n, 76))),
+                (n, "printable", draw(map(chr, range(32, 127)), n)), (n, "letters", draw(letters, n))]
+        if n >= 1400:
+            bad.append((n, "ideographs", draw(map(chr, range(0x4E00, 0x9FA5)), n // 3)))
+        if n >= 4000:
+            bad.append((n, "lower case", draw(letters[:26] + " ", n)))
+    good.append((0, "prose", " ".join(PROSE)))
+    bad.append((0, "a quarter noise", LONG[:12_288] + draw(letters, 4096)))
+    judged = spark.createDataFrame(bad + good, "n int, kind string, text string").select(
+        "n", "kind", quality_rules.compression(F.col("text")).alias("z")).collect()
+    assert [(r.n, r.kind) for r in judged if r.z.in_band] == [(0, "prose")]
+
+
 # Decontamination
 
 def test_benchmark_windows_equal_a_plain_search(spark, odd_docs, no_docs):
