@@ -21,7 +21,7 @@ SEPARATORS = {"line": r"\n", "paragraph": r"\n(?:[ \t\r]*\n)+"}
 _UNITS = "array<struct<digest:binary,start:int,end:int>>"
 
 
-def _split_units(separator: str, min_words: int):
+def _split_units(separator: str, min_bytes: int):
     ends = re.compile(separator)
 
     def split(texts: pa.Array) -> pa.Array:
@@ -29,10 +29,9 @@ def _split_units(separator: str, min_words: int):
         for text in texts.to_pylist():
             units, start = [], 0
             for end, following in [*((m.start(), m.end()) for m in ends.finditer(text or "")), (len(text or ""),) * 2]:
-                words = text[start:end].lower().split() if text else []
-                if len(words) >= min_words:
-                    units.append({"digest": xxhash.xxh3_128_digest(" ".join(words).encode()),
-                                  "start": start, "end": following})
+                content = " ".join(text[start:end].lower().split()).encode() if text else b""
+                if len(content) >= min_bytes:
+                    units.append({"digest": xxhash.xxh3_128_digest(content), "start": start, "end": following})
                 start = following
             rows.append(units)
         kind = pa.struct([("digest", pa.binary()), ("start", pa.int32()), ("end", pa.int32())])
@@ -48,18 +47,20 @@ def without_spans(text: Column, spans: Column) -> Column:
     return F.array_join(F.zip_with(starts, ends, lambda a, b: F.substring(text, a + 1, b - a).cast("string")), "")
 
 
-def remove_repeated_units(docs: DataFrame, unit: str = "line", min_words: int = 10) -> DataFrame:
+def remove_repeated_units(docs: DataFrame, unit: str = "line", min_bytes: int = 8) -> DataFrame:
     """Cut every repeated line or paragraph but its earliest occurrence out of ``text``.
 
     Units are equal if their words are, in any case and spacing. The earliest
     is that of the smallest ``doc_id``, then the first in the text; a null id
-    comes last. Units of fewer than ``min_words`` words stay. Rows that agree
-    in both id and text count as one document and keep the same units.
+    comes last. Units under ``min_bytes`` bytes, which are blank or hold a
+    bracket or a word, stay; bytes are counted after normalisation, since many
+    scripts put no blanks between words. Rows that agree in both id and text
+    count as one document and keep the same units.
     Adds ``removed``, the cut spans as
     original character offsets (start, end), each with the separator behind
     it. A null text stays null. The column replaces one of the same name.
     """
-    split = F.arrow_udf(_split_units(SEPARATORS[unit], min_words), _UNITS)
+    split = F.arrow_udf(_split_units(SEPARATORS[unit], min_bytes), _UNITS)
     key = F.struct(F.col("doc_id").isNull().alias("no_id"), F.col("doc_id").alias("id"),
                    F.xxhash64("text").alias("text"))
     units = (docs.select(key.alias("doc"), F.explode(split("text")).alias("u"))

@@ -120,6 +120,13 @@ def test_repeated_lines_keep_the_earliest(odd_docs, no_docs):
     assert line_hashing.remove_repeated_units(no_docs).count() == 0
 
 
+def test_repeated_lines_of_few_words_go(spark):
+    short, unspaced = "Licensed under the MIT license.", "東京は日本の首都であり世界でも最大級の都市の一つである。" * 3
+    docs = spark.createDataFrame([(i, f"{short}\n}}\n\n{unspaced}\nown {i}") for i in (1, 2)], "doc_id int, text string")
+    rows = by_id(line_hashing.remove_repeated_units(docs))
+    assert rows[1].text == f"{short}\n}}\n\n{unspaced}\nown 1" and rows[2].text == "}\n\nown 2"
+
+
 def test_similar_lines_keep_the_earliest(odd_docs, no_docs):
     cut = fuzzy_lines.remove_similar_lines(odd_docs)
     rows = by_id(cut)
