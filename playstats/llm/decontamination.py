@@ -43,12 +43,11 @@ def _item_windows(size: int):
 def benchmark_windows(items: DataFrame, size: int = WINDOW) -> DataFrame:
     """Distinct windows of ``size`` words, as word hashes, with the ids of the items that hold them.
 
-    An item with fewer words is one window; one without words or without an
-    id has none.
+    An item with fewer words is one window; one without words has none. The
+    windows of an item without an id count too, with no id to name.
     """
     cut = F.arrow_udf(_item_windows(size), "array<array<bigint>>")
-    return (items.filter("item_id is not null")
-            .select(F.col("item_id").cast("string").alias("item_id"), F.explode(cut("text")).alias("words"))
+    return (items.select(F.col("item_id").cast("string").alias("item_id"), F.explode(cut("text")).alias("words"))
             .groupBy("words").agg(F.collect_set("item_id").alias("items")))
 
 
@@ -144,7 +143,7 @@ def find_benchmark_text(docs: DataFrame, items: DataFrame, size: int = WINDOW, t
 
     ``hit_words`` are the positions of the words that lie inside a window of
     an item (columns item_id and text), ``items`` the ids of those items, as
-    strings. A null text has no words. At most ``max_windows`` windows travel
+    strings, as far as they have one. A null text has no words. At most ``max_windows`` windows travel
     to the tasks at once (about 100 bytes each); a larger benchmark is
     searched for in several passes over the documents. Added columns replace
     columns of the same name.

@@ -232,12 +232,12 @@ def test_benchmark_windows_equal_a_plain_search(spark, odd_docs, no_docs):
             words, hit, ids = split(r.text), set(), set()
             for item, text in items:
                 w = split(text)
-                for k in range(len(w) - min(10, len(w)) + 1 if w and item else 0):
+                for k in range(len(w) - min(10, len(w)) + 1 if w else 0):
                     window = w[k:k + 10]
                     for p in range(len(words) - len(window) + 1):
                         if words[p] == window[0] and words[p:p + len(window)] == window:
                             hit |= set(range(p, p + len(window)))
-                            ids.add(str(item))
+                            ids |= {str(item)} if item else set()
             assert (r.n_words, set(r.hit_words), set(r["items"])) == (len(words), hit, ids)
         assert mine(found)
     assert decontamination.drop_contaminated(no_docs, bench).count() == 0
