@@ -18,10 +18,11 @@ from playstats.llm.line_hashing import without_spans
 from playstats.session import table_path
 
 SHINGLE_BYTES = 8
-BANDS = 8
-BAND_ROWS = 4
+# Of the pairs of lines that share just 80 % of their shingles, about one in 10,000 has no band in common.
+BANDS = 12
+BAND_ROWS = 3
 _BINS = BANDS * BAND_ROWS
-_SHIFT = np.uint64(64 - (_BINS - 1).bit_length())
+_HALF = np.uint64(32)
 _EMPTY = np.uint64(2**64 - 1)
 _BAND_FACTORS = np.random.default_rng(8).integers(0, 2**63, (BANDS, BAND_ROWS), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _LINES = "array<struct<node:bigint,start:int,end:int,keys:array<bigint>>>"
@@ -49,7 +50,8 @@ def signatures(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
     counts = ends - starts - SHINGLE_BYTES + 1
     first = np.cumsum(counts) - counts
     hashes = byte_text.mix(shingles(data)[np.repeat(starts - first, counts) + np.arange(counts.sum())])
-    cells = np.repeat(np.arange(len(starts)) * _BINS, counts) + (hashes >> _SHIFT).astype(np.int64)
+    bins = (hashes >> _HALF) * np.uint64(_BINS) >> _HALF
+    cells = np.repeat(np.arange(len(starts)) * _BINS, counts) + bins.astype(np.int64)
     lowest = np.full(len(starts) * _BINS, _EMPTY)
     np.minimum.at(lowest, cells, hashes)
     lowest = lowest.reshape(-1, _BINS)

@@ -136,6 +136,16 @@ def test_similar_lines_keep_the_earliest(odd_docs, no_docs):
     assert fuzzy_lines.remove_similar_lines(no_docs).count() == 0
 
 
+def test_lines_at_the_threshold_share_a_band():
+    """Made-up lines of random letters; each pair has 160 of 200 shingles in common."""
+    letters = np.random.default_rng(2).integers(97, 123, (3000, 207), dtype=np.uint8)
+    keys = []
+    for lines in (letters[:, :187], np.hstack((letters[:, :167], letters[:, 187:]))):
+        starts = np.arange(len(lines)) * lines.shape[1]
+        keys.append(fuzzy_lines.band_keys(fuzzy_lines.signatures(lines.ravel(), starts, starts + lines.shape[1])))
+    assert np.count_nonzero(~(keys[0] == keys[1]).any(axis=1)) <= 2
+
+
 # Near duplicates
 
 def test_near_duplicates_equal_all_pairs(spark):
