@@ -94,13 +94,13 @@ def line_items(data: np.ndarray) -> np.ndarray:
     return byte_text.distinct(shingles(byte_text.lower(data)))
 
 
-def remove_similar_lines(docs: DataFrame, percent: int = 80, min_bytes: int = 32) -> DataFrame:
+def remove_similar_lines(docs: DataFrame, percent: int = 80, min_bytes: int = SHINGLE_BYTES) -> DataFrame:
     """Cut every line that nearly repeats an earlier one out of ``text``, and record what was cut.
 
     Lines are linked if 100 times their common shingles reach ``percent``
     times all their shingles, in any case of A to Z. Of each component the
     line of the smallest ``doc_id`` stays, then the first in its text; a null
-    id comes last. Lines under ``min_bytes`` bytes stay. Rows that agree in
+    id comes last. Lines under ``min_bytes`` bytes, or too short for a shingle, stay. Rows that agree in
     both id and text count as one document and keep the same lines. Adds
     ``removed``, the cut spans as original byte offsets (start, end), each
     with its line feed. A null text stays null. The column replaces one of the

@@ -136,6 +136,12 @@ def test_similar_lines_keep_the_earliest(odd_docs, no_docs):
     assert fuzzy_lines.remove_similar_lines(no_docs).count() == 0
 
 
+def test_short_lines_that_repeat_go(spark):
+    docs = spark.createDataFrame([(i, f"Released under the MIT license.\n}}\nown {i}") for i in (1, 2)], "doc_id int, text string")
+    rows = by_id(fuzzy_lines.remove_similar_lines(docs))
+    assert rows[1].text == "Released under the MIT license.\n}\nown 1" and rows[2].text == "}\nown 2"
+
+
 def test_lines_at_the_threshold_share_a_band():
     """Made-up lines of random letters; each pair has 160 of 200 shingles in common."""
     letters = np.random.default_rng(2).integers(97, 123, (3000, 207), dtype=np.uint8)
