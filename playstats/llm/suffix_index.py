@@ -1,4 +1,4 @@
-"""Removal of long byte strings that occur more than once, found with a family of sorted suffix tables.
+"""Removal of long byte strings that occur more than once, found with a family of suffix tables.
 
 Indexing every suffix of every text would take many times the space of the
 texts. Here a string of ``length`` bytes is represented by one suffix inside
@@ -6,10 +6,10 @@ it: the one whose first 100 bytes have the smallest hash. Equal strings choose
 the same suffix, so strings that repeat always meet in the index. The strings that
 choose one suffix start next to each other, which makes them one run.
 
-New batches are sorted by the hash of the suffixes' first bytes, scanned
-against the existing levels for equal ones, and then merged with a level of
-their own size, so there are never more than about log2(batches) levels. The order of the hashes
-serves as well as the alphabet's: only equal neighbours matter.
+New batches are counted by the hash of the suffixes' first bytes, joined with
+the existing levels to find equal ones, and then merged with a level of their
+own size, so there are never more than about log2(batches) levels. The levels
+serve one call and are not kept for later ones.
 """
 
 from __future__ import annotations
