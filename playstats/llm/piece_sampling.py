@@ -7,8 +7,10 @@ proportion to the ways that lead through it. The draws depend only on the
 row's key, the seed and the place in the text, so the same row is always cut
 the same way, wherever and however often it is processed.
 
-Pieces never cross a blank, so the lattice falls apart into words. Each
-distinct word of a block of texts is filtered once.
+Pieces never cross a blank, so the lattice falls apart into words, and each
+distinct word of a block of texts is filtered once. Where no piece at all
+crosses a place, as between most characters of scripts without blanks, the
+lattice falls apart further without any effect on the draws.
 """
 
 from __future__ import annotations
@@ -26,8 +28,6 @@ from playstats.llm import byte_text
 from playstats.session import table_path
 
 MODEL_FILE = "piece_bpe_32k.model"
-# Longer stretches without a blank are cut here, so that the sums below stay within a double's range.
-_LONGEST = 48
 _BYTE_WEIGHT = -12.0
 _BLOCK = 3 << 20
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -77,7 +77,7 @@ class Vocabulary:
                 prefixes[int(code)] = (i, max(sharpness * weight, _BYTE_WEIGHT))
         self.codes = np.array(sorted(prefixes), np.uint64)
         self.ids = np.array([prefixes[int(c)][0] for c in self.codes], np.int32)
-        self.weights = np.exp([prefixes[int(c)][1] for c in self.codes])
+        self.weights = np.array([prefixes[int(c)][1] for c in self.codes])
         self.longest = max(map(len, self.bytes_of))
         self.marks = np.zeros(1 << 22, bool)
         self.marks[self.codes >> np.uint64(42)] = True
@@ -100,17 +100,22 @@ def vocabulary(model_file: str, sharpness: float = 1.0) -> Vocabulary:
 class _Lattice:
     """Forward-filtered lattices of distinct words, laid end to end in ``data``.
 
-    Edges are sorted by the place they end at. ``first`` gives the first edge
-    into each place and ``cdf`` the running probability of taking an edge
-    among those into the same place.
+    ``cuts`` are the places that no piece crosses; the stretches between them
+    are independent. Edges are sorted by the place they end at. ``first``
+    gives the first edge into each place and ``cdf`` the running probability
+    of taking an edge among those into the same place.
     """
 
     def __init__(self, vocab: Vocabulary, data: np.ndarray, begins: np.ndarray, lengths: np.ndarray):
         n = len(data)
-        self.begin = np.repeat(begins, lengths)
         left = np.repeat(begins + lengths, lengths)
         starts, ends, ids, weights = self._edges(vocab, data, left)
-        depth = (ends - self.begin[ends]).astype(np.uint8)
+        crossed = np.cumsum(np.bincount(starts + 1, minlength=n + 2) - np.bincount(ends + 1, minlength=n + 2))
+        self.cuts = np.flatnonzero(crossed[:n] == 0)
+        self.begin = np.repeat(self.cuts, np.diff(self.cuts, append=n))
+        depth = ends - self.begin[ends]
+        deepest = int(depth.max(initial=0))
+        depth = depth.astype(np.min_scalar_type(deepest))
         order = np.argsort(ends, kind="stable")
         order = order[np.argsort(depth[order], kind="stable")]
         self.starts, ends, self.ids, weights = starts[order], ends[order], ids[order], weights[order]
@@ -118,18 +123,20 @@ class _Lattice:
         new[1:] = ends[1:] != ends[:-1]
         self.first = np.zeros(n, np.int64)
         self.first[ends[new]] = np.flatnonzero(new)
-        total, self.cdf = np.ones(n + 1), np.zeros(len(ends))  # the last entry stands for a word's beginning
+        # Logarithms, since the sums of a long stretch leave a double's range. The last entry stands for a beginning.
+        total, self.cdf = np.zeros(n + 1), np.zeros(len(ends))
         before = np.where(self.starts == self.begin[self.starts], n, self.starts - 1)
-        bounds = np.searchsorted(depth[order], np.arange(_LONGEST + 2))
+        bounds = np.searchsorted(depth[order], np.arange(deepest + 2))
         for low, high in zip(bounds, bounds[1:]):
-            if low == high:
-                continue
-            flow = total[before[low:high]] * weights[low:high]
+            flow = total[before[low:high]] + weights[low:high]
             heads = np.flatnonzero(new[low:high])
+            sizes = np.diff(heads, append=high - low)
+            most = np.maximum.reduceat(flow, heads)
+            flow = np.exp(flow - np.repeat(most, sizes))
             sums = np.add.reduceat(flow, heads)
-            total[ends[low:high][heads]] = sums
-            share = np.cumsum(flow / np.repeat(sums, np.diff(heads, append=high - low)))
-            self.cdf[low:high] = share - np.repeat(share[heads] - flow[heads] / sums, np.diff(heads, append=high - low))
+            total[ends[low:high][heads]] = most + np.log(sums)
+            share = np.cumsum(flow / np.repeat(sums, sizes))
+            self.cdf[low:high] = share - np.repeat(share[heads] - flow[heads] / sums, sizes)
         self.cdf[np.flatnonzero(new)[1:] - 1] = 2.0
         self.cdf[-1:] = 2.0
 
@@ -157,31 +164,17 @@ class _Lattice:
                 break
         # A character without a piece of its own is spelled out in bytes.
         spelled = np.flatnonzero(~known[np.maximum.accumulate(np.where(lead, np.arange(len(data)), 0))])
-        found.append((spelled, spelled, vocab.byte_ids[data[spelled]], np.full(len(spelled), np.exp(_BYTE_WEIGHT))))
+        found.append((spelled, spelled, vocab.byte_ids[data[spelled]], np.full(len(spelled), _BYTE_WEIGHT)))
         return tuple(np.concatenate(parts) for parts in zip(*found))
 
 
-def _words(flat: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Starts and lengths of the stretches that begin with a blank, long ones cut between characters."""
-    starts = np.flatnonzero(flat == _BLANK)
-    lengths = np.diff(starts, append=len(flat))
-    if lengths.max(initial=0) > _LONGEST:
-        long = lengths > _LONGEST
-        step = _LONGEST - 3
-        cuts = np.concatenate([np.arange(s + step, s + n, step) for s, n in zip(starts[long], lengths[long])])
-        for _ in range(3):
-            cuts = cuts - ((flat[cuts] & 0xC0) == 0x80)
-        starts = np.sort(np.concatenate((starts, cuts)))
-        lengths = np.diff(starts, append=len(flat))
-    return starts, lengths
-
-
 def _sample_block(vocab: Vocabulary, texts: list[np.ndarray], seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Piece ids of some texts, none of them empty, and the number of pieces of each."""
     blank = np.full(1, _BLANK, np.uint8)
     flat = np.concatenate([part for text in texts for part in (blank, text)])
     bounds = np.cumsum([0] + [len(text) + 1 for text in texts])
-    starts, lengths = _words(flat)
+    starts = np.flatnonzero(flat == _BLANK)
+    lengths = np.diff(starts, append=len(flat))
     hashes = byte_text.span_hashes(byte_text.prefix_sums(flat), starts, starts + lengths)
     _, example, word = np.unique(hashes, return_index=True, return_inverse=True)
     sizes = lengths[example]
@@ -189,8 +182,13 @@ def _sample_block(vocab: Vocabulary, texts: list[np.ndarray], seeds: np.ndarray)
     data = flat[np.repeat(starts[example] - begins, sizes) + np.arange(sizes.sum())]
     lattice = _Lattice(vocab, data, begins, sizes)
 
-    doc = np.searchsorted(bounds, starts, "right") - 1
-    place, at = begins[word] + lengths - 1, starts + lengths - 1
+    # The last byte of every stretch between cuts, in each occurrence of its word.
+    stretch = np.searchsorted(lattice.cuts, np.append(begins, len(data)))
+    count = np.diff(stretch)[word]
+    entry = np.arange(count.sum()) + np.repeat(stretch[word] - np.cumsum(count) + count, count)
+    place = np.append(lattice.cuts[1:], len(data))[entry] - 1
+    at = place + np.repeat(starts - begins[word], count)
+    doc = np.repeat(np.searchsorted(bounds, starts, "right") - 1, count)
     salt = seeds[doc] - bounds[doc].astype(np.uint64) * _FACTOR
     chosen = np.full(len(flat), -1, np.int32)
     while len(place):
@@ -243,7 +241,8 @@ def encode(text: Column, key: Column, model_file: str, seed: int = 0, sharpness:
     def sample(texts: pa.Array, keys: pa.Array) -> pa.Array:
         return sample_pieces(vocab, texts, keys)
 
-    return F.arrow_udf(sample, "array<int>")(text, F.xxhash64(F.lit(seed), key))
+    # Called nondeterministic so that the plan never samples a text twice.
+    return F.arrow_udf(sample, "array<int>").asNondeterministic()(text, F.xxhash64(F.lit(seed), key))
 
 
 def decode(ids: Column, model_file: str) -> Column:

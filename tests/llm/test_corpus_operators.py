@@ -60,6 +60,26 @@ def test_pieces_decode_to_the_text_and_repeat(odd_docs, no_docs):
     assert piece_sampling.encode_documents(no_docs, model).count() == 0
 
 
+def test_long_stretches_without_blanks_are_drawn_whole(spark):
+    """Pieces may lie across any place of a long stretch, and each place is drawn as in a short one."""
+    model = piece_sampling.default_model()
+    lengths = np.array([len(piece) for piece in piece_sampling.vocabulary(model).bytes_of])
+    docs = spark.createDataFrame([(i, "ing" * 100 + "東京都" * 300) for i in range(400)], "doc_id bigint, text string")
+    ends = [np.cumsum(lengths[r.piece_ids]) for r in piece_sampling.encode_documents(docs, model).collect()]
+    assert all(end[-1] == 1 + 300 + 2700 for end in ends)
+    whole = np.array([[place in end for place in range(1, 300)] for end in map(set, ends)])
+    assert (whole.mean(axis=0) < 1).all()
+    assert abs(whole[:, 15:150].mean() - whole[:, 150:285].mean()) < 0.02
+
+
+def test_each_text_is_sampled_once(odd_docs, capfd):
+    model = piece_sampling.default_model()
+    coded = piece_sampling.encode_documents(odd_docs, model)
+    coded.withColumn("back", piece_sampling.decode(F.col("piece_ids"), model)).explain("extended")
+    optimised = capfd.readouterr().out.split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0]
+    assert optimised.count("sample(text") == 1
+
+
 def test_segmentations_are_drawn_by_weight(spark):
     model = piece_sampling.default_model()
     words = spark.range(20_000).select("id", F.lit("there").alias("text"))
