@@ -21,6 +21,8 @@ SHINGLE_BYTES = 8
 # Of the pairs of lines that share just 80 % of their shingles, about one in 10,000 has no band in common.
 BANDS = 12
 BAND_ROWS = 3
+# Most lines around a common hub that one task compares with each other.
+FAMILY = 1 << 13
 _BINS = BANDS * BAND_ROWS
 _HALF = np.uint64(32)
 _EMPTY = np.uint64(2**64 - 1)
@@ -121,7 +123,7 @@ def remove_similar_lines(docs: DataFrame, percent: int = 80, min_bytes: int = SH
                 .select("line.node", F.expr("substring(content, line.start + 1, line.end - line.start)").alias("content")))
 
     members = distinct.select("node", F.lit(1).alias("size"), F.explode("keys").alias("key"))
-    groups = similarity.group_similar(members, texts, line_items, percent)
+    groups = similarity.group_similar(members, texts, line_items, percent, FAMILY)
 
     seen = (lines.groupBy("node").agg(F.min(place).alias("first"), F.max(place).alias("last"))
             .join(groups, "node", "left").filter("component is not null or first < last")

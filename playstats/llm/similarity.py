@@ -14,12 +14,15 @@ must be among the first few of each in a fixed order (a prefix filter). The
 order puts differences that few members have first, so that few members meet.
 Members are joined on those, and bitmaps of the sets tell most pairs apart
 within the join. Neither filter loses a link.
+
+Hubs with a limited number of members need no join: one task compares the bitmaps of
+each such family directly and returns only the links that connect its groups.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import lru_cache
+from functools import lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +33,8 @@ from playstats.llm import byte_text
 from playstats.session import fresh_dir
 
 _BITMAP = 16  # numbers of 64 bits
+# Most bytes of text that a family may have to be compared in one task.
+_FAMILY_BYTES = 1 << 26
 _DIFFERENCES = "struct<size:int,n_short:int,n_long:int,bitmap:array<bigint>,items:array<bigint>>"
 
 
@@ -163,13 +168,55 @@ def _candidates_across(apart: DataFrame, texts: Callable[[DataFrame], DataFrame]
                                           F.expr("greatest(x.node, y.node)").alias("b"))
 
 
+def compare_family(items: Callable[[np.ndarray], np.ndarray], percent: int) -> Callable[[pa.Table], pa.Table]:
+    """Links ``a``, ``b`` that join the components of a family (node, component, content) wherever two sets are similar."""
+
+    def compare(family: pa.Table) -> pa.Table:
+        sets = [items(np.frombuffer(text, np.uint8)) for text in family["content"].to_pylist()]
+        order = np.argsort([len(s) for s in sets], kind="stable")
+        sets = [sets[i] for i in order]
+        nodes = family["node"].to_numpy()[order]
+        group = np.unique(family["component"].to_numpy(), return_inverse=True)[1][order]
+        sizes = np.array([len(s) for s in sets])
+        bitmaps = np.array([parity_bitmap(s) for s in sets]).view(np.uint64)
+        largest = np.searchsorted(sizes, 100 * sizes // percent, "right")
+        links = []
+        for i, stop in enumerate(largest):
+            others = i + 1 + np.flatnonzero(group[i + 1:stop] != group[i])
+            differing = np.bitwise_count(bitmaps[others] ^ bitmaps[i]).sum(axis=1, dtype=np.int64)
+            for j in others[(100 + percent) * differing <= (100 - percent) * (sizes[i] + sizes[others])]:
+                if group[i] == group[j]:
+                    continue
+                shared = int(np.count_nonzero(byte_text.is_in(sets[i], sets[j])))
+                if 100 * shared >= percent * (sizes[i] + sizes[j] - shared):
+                    links.append((nodes[i], nodes[j]))
+                    group[group == group[j]] = group[i]
+        found = np.array(links, np.int64).reshape(-1, 2)
+        return pa.table({"a": found.min(axis=1, initial=2**63 - 1), "b": found.max(axis=1, initial=-2**63)})
+
+    return compare
+
+
+def _split_families(apart: DataFrame, texts: Callable[[DataFrame], DataFrame], items: Callable[[np.ndarray], np.ndarray],
+                    percent: int, most: int) -> tuple[DataFrame, DataFrame]:
+    """The links within families of up to ``most`` members, and the members of larger ones."""
+    contents = texts(apart.select("node").distinct())
+    known = stored(apart.select("hub", "node", "component").join(contents, "node"))
+    sizes = known.groupBy("hub").agg(F.count("*").alias("n"), F.sum(F.octet_length("content")).alias("bytes"))
+    small = sizes.filter((F.col("n") <= most) & (F.col("bytes") <= _FAMILY_BYTES)).select("hub")
+    links = (known.join(small, "hub").groupBy("hub")
+             .applyInArrow(compare_family(items, percent), "a bigint, b bigint"))
+    return stored(links), stored(apart.join(small, "hub", "left_anti"))
+
+
 def group_similar(members: DataFrame, texts: Callable[[DataFrame], DataFrame],
-                  items: Callable[[np.ndarray], np.ndarray], percent: int) -> DataFrame:
+                  items: Callable[[np.ndarray], np.ndarray], percent: int, family: int = 0) -> DataFrame:
     """``node`` and ``component`` of all sets that have a similar one.
 
     ``members`` has one row per ``key`` and ``node``, with the set's ``size``.
     ``texts`` gives the bytes (``node``, ``content``) behind the nodes it is
-    asked for, and ``items`` makes them the set, distinct and sorted.
+    asked for, and ``items`` makes them the set, distinct and sorted. Families of
+    up to ``family`` members are compared in one task each; nodes must be numbers then.
     """
     together = F.count("*").over(Window.partitionBy("key"))
     shared = stored(members.withColumn("n", together).filter("n > 1"))
@@ -190,5 +237,11 @@ def group_similar(members: DataFrame, texts: Callable[[DataFrame], DataFrame],
     split = placed.groupBy("hub").agg(own, F.min("component").alias("x"), F.max("component").alias("y")).filter("x < y")
     apart = stored(placed.join(split, "hub").filter("node <> hub")
                    .select("hub", "node", "component", (F.col("component") == F.col("own")).alias("near")))
-    more = _confirmed(_candidates_across(apart, texts, items, percent), texts, items, percent)
-    return connected_components(links.union(more)) if more.take(1) else groups
+    further = []
+    if family and apart.take(1):
+        within, apart = _split_families(apart, texts, items, percent, family)
+        further.append(within)
+    if not family or apart.take(1):
+        further.append(_confirmed(_candidates_across(apart, texts, items, percent), texts, items, percent))
+    more = [found for found in further if found.take(1)]
+    return connected_components(reduce(DataFrame.union, more, links)) if more else groups
