@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playstats.functions import asc_last, indicator, round_half_up, true_share
+from playstats.session import checkpoint_dir
 
 
 def streaming_kpis(plays: DataFrame) -> DataFrame:
@@ -41,8 +42,13 @@ def dense_rank_desc(metrics: DataFrame, value: str, rank_name: str) -> DataFrame
 
 
 def rank_by_plays(metrics: DataFrame, rank_name: str, value: str = "total_streams") -> DataFrame:
-    """Dense rank by plays, highest first; equal play counts share a rank, with no gaps."""
-    return dense_rank_desc(metrics, value, rank_name)
+    """Dense rank by plays, highest first; equal play counts share a rank, with no gaps.
+
+    The metrics are stored first, in the checkpoint folder: the ranks need them
+    a second time, which would otherwise aggregate the plays again.
+    """
+    checkpoint_dir(metrics.sparkSession)
+    return dense_rank_desc(metrics.checkpoint(), value, rank_name)
 
 
 def share_of_total(counts: DataFrame, count: str, name: str, within: list[str] | None = None,
@@ -73,14 +79,13 @@ def attach_user_attribute(metrics: DataFrame, attribute: DataFrame) -> DataFrame
     return metrics.join(attribute, on="user_id", how="left")
 
 
-def _pair_partials(fact: DataFrame) -> DataFrame:
-    """Per (track, user) partial sums of the play metrics.
+def play_partials(fact: DataFrame, keys: list[str]) -> DataFrame:
+    """Sums of the play metrics for each combination of ``keys``.
 
-    Aggregating before the track lookup shrinks the join input to one row
-    per listener of a track, so a hot track or a shared account no longer
-    sends its raw plays through the join.
+    With one row per listener of a track, a hot track or a shared account
+    no longer sends its raw plays through the track lookup.
     """
-    return fact.groupBy("track_id", "user_id").agg(
+    return fact.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("_plays"),
         F.sum("stream_duration_seconds").alias("_dur_sum"),
         F.count("stream_duration_seconds").alias("_dur_n"),
@@ -88,44 +93,66 @@ def _pair_partials(fact: DataFrame) -> DataFrame:
         F.sum(indicator(F.col("skip_flag"))).alias("_skips"))
 
 
-def _metrics_from_partials(avg_name: str) -> list:
+def metrics_from_partials(avg_name: str) -> dict:
+    """The mart metrics, by name, over rows of ``play_partials`` that tell users and tracks apart."""
     plays = F.sum("_plays")
-    return [
-        plays.alias("total_streams"),
-        F.count_distinct("user_id").alias("unique_listeners"),
-        F.count_distinct("track_id").alias("unique_tracks"),
-        round_half_up(F.try_divide(F.sum("_dur_sum").cast("double"), F.sum("_dur_n")), 2)
-        .alias(avg_name),
-        round_half_up(F.sum("_done").cast("double") / plays, 4).alias("completion_rate"),
-        round_half_up(F.sum("_skips").cast("double") / plays, 4).alias("skip_rate"),
-    ]
-
-
-def _attribute_mart(fact: DataFrame, dim_tracks: DataFrame, attribute: str, name: str,
+    metrics = {
+        "total_streams": plays,
+        "unique_listeners": F.count_distinct("user_id"),
+        "unique_tracks": F.count_distinct("track_id"),
+        avg_name: round_half_up(F.try_divide(F.sum("_dur_sum").cast("double"), F.sum("_dur_n")), 2),
+        "completion_rate": round_half_up(F.sum("_done").cast("double") / plays, 4),
+        "skip_rate": round_half_up(F.sum("_skips").cast("double") / plays, 4),
+    }
+    return {name: column.alias(name) for name, column in metrics.items()}
+
+
+def _attribute_mart(partials: DataFrame, dim_tracks: DataFrame, attribute: str, name: str,
                     avg_name: str, rank_name: str) -> DataFrame:
-    partials = _pair_partials(fact)
     tracks = dim_tracks.select("track_id", F.col(attribute).alias(name))
     grouped = (fact_with_tracks(partials, tracks, [name])
-               .groupBy(name).agg(*_metrics_from_partials(avg_name)))
+               .groupBy(name).agg(*metrics_from_partials(avg_name).values()))
     ranked = rank_by_plays(grouped, rank_name)
     return ranked.select(name, "total_streams", "unique_listeners", "unique_tracks", avg_name,
                          "completion_rate", "skip_rate", rank_name)
 
 
+def artists_from_partials(partials: DataFrame, dim_tracks: DataFrame) -> DataFrame:
+    """The artist mart from sums per user and track."""
+    return _attribute_mart(partials, dim_tracks, "artists", "artist_name", "avg_stream_duration", "artist_rank")
+
+
+def genres_from_partials(partials: DataFrame, dim_tracks: DataFrame) -> DataFrame:
+    """The genre mart from sums per user and track."""
+    return _attribute_mart(partials, dim_tracks, "track_genre", "genre", "avg_stream_duration_seconds", "genre_rank")
+
+
+def tiers_from_partials(partials: DataFrame) -> DataFrame:
+    """The tier mart from sums per user, tier and track."""
+    metrics = metrics_from_partials("avg_stream_duration_seconds")
+    metrics["unique_listeners"] = metrics["unique_listeners"].alias("unique_users")
+    return share_of_total(partials.groupBy("subscription_type").agg(*metrics.values()), "total_streams", "stream_share", places=4)
+
+
+def tracks_from_partials(partials: DataFrame, dim_tracks: DataFrame) -> DataFrame:
+    """The track mart from sums per user and track."""
+    metrics = partials.groupBy("track_id").agg(*[
+        column for name, column in metrics_from_partials("avg_stream_duration_seconds").items() if name != "unique_tracks"])
+    return _ranked_tracks(metrics, dim_tracks)
+
+
 def artist_performance(fact: DataFrame, dim_tracks: DataFrame) -> DataFrame:
     """Play metrics, listeners and tracks per artist string, with a dense rank by plays.
 
     A multi-artist credit is one group; plays without artists (unknown
     tracks) form one group with a null name.
     """
-    return _attribute_mart(fact, dim_tracks, "artists", "artist_name", "avg_stream_duration",
-                           "artist_rank")
+    return artists_from_partials(play_partials(fact, ["track_id", "user_id"]), dim_tracks)
 
 
 def genre_performance(fact: DataFrame, dim_tracks: DataFrame) -> DataFrame:
     """Play metrics, listeners and tracks per genre, with a dense rank by plays."""
-    return _attribute_mart(fact, dim_tracks, "track_genre", "genre",
-                           "avg_stream_duration_seconds", "genre_rank")
+    return genres_from_partials(play_partials(fact, ["track_id", "user_id"]), dim_tracks)
 
 
 def subscription_performance(fact: DataFrame) -> DataFrame:
@@ -165,7 +192,11 @@ def track_popularity(fact: DataFrame, dim_tracks: DataFrame) -> DataFrame:
         round_half_up(F.avg("stream_duration_seconds"), 2).alias("avg_stream_duration_seconds"),
         round_half_up(true_share("completed_flag"), 4).alias("completion_rate"),
         round_half_up(true_share("skip_flag"), 4).alias("skip_rate"))
-    ranked = rank_by_plays(attach_tracks(metrics, dim_tracks), "popularity_rank")
+    return _ranked_tracks(metrics, dim_tracks)
+
+
+def _ranked_tracks(metrics: DataFrame, dim_tracks: DataFrame) -> DataFrame:
+    ranked = attach_tracks(rank_by_plays(metrics, "popularity_rank"), dim_tracks)
     return ranked.select("track_id", "track_name", "artists", "album_name", "track_genre",
                          "total_streams", "unique_listeners", "avg_stream_duration_seconds",
                          "completion_rate", "skip_rate", "popularity_rank")
@@ -178,7 +209,11 @@ def favorite_device(fact: DataFrame) -> DataFrame:
     per user however many plays a shared account has. Ties go to the first
     device in code-point order, null last.
     """
-    counts = fact.groupBy("user_id", "device_type").agg(F.count(F.lit(1)).alias("plays"))
+    return most_played_device(fact.groupBy("user_id", "device_type").agg(F.count(F.lit(1)).alias("plays")))
+
+
+def most_played_device(counts: DataFrame) -> DataFrame:
+    """Each user's device with the most ``plays``."""
     w = Window.partitionBy("user_id").orderBy(F.col("plays").desc(), *asc_last(["device_type"]))
     return (counts.withColumn("_rn", F.row_number().over(w))
             .where(F.col("_rn") == 1)
@@ -200,8 +235,12 @@ def user_engagement(fact: DataFrame) -> DataFrame:
         round_half_up(true_share("skip_flag"), 4).alias("skip_rate"),
         F.min("stream_date").alias("first_stream_date"),
         F.max("stream_date").alias("last_stream_date"))
-    devices = favorite_device(fact).select("user_id", "favorite_device")
-    return (attach_user_attribute(grouped, devices)
+    return with_favorite_device(grouped, favorite_device(fact))
+
+
+def with_favorite_device(grouped: DataFrame, devices: DataFrame) -> DataFrame:
+    """The user mart's columns from its metrics and each user's favourite device."""
+    return (attach_user_attribute(grouped, devices.select("user_id", "favorite_device"))
             .select("user_id", "subscription_type", "total_streams", "unique_tracks",
                     "avg_stream_duration_seconds", "completion_rate", "skip_rate",
                     "first_stream_date", "last_stream_date", "favorite_device",

@@ -1,16 +1,9 @@
-"""Daily deliveries: incremental fact maintenance, tier history and the daily refresh job.
-
-The fact table is a Parquet dataset partitioned by play date. A delivery is
-merged by rewriting only the date partitions it touches (dates of replaced
-rows and of inserted rows) with dynamic partition overwrite; the rewritten
-partitions are first checkpointed to the shared checkpoint folder, so the
-write never reads the files it replaces. A merge that would empty a date partition
-(which dynamic overwrite cannot express) writes a complete new version of
-the table instead; the ledger names the current version. The ledger,
-written after each merge, also records the high-water mark and the
-bookkeeping of every delivery,
-which makes a stopped run resume at the first unfinished delivery and a
-rerun of a finished one a no-op.
+"""Daily deliveries: incremental fact maintenance, current marts, tier history and the daily refresh job.
+
+Deliveries are merged into a ``FactStore`` in batch order. Its change feed
+keeps the partial sums of the marts current, so no mart is rebuilt from the
+whole fact. Every step records what it finished, so a stopped run resumes at
+the first unfinished delivery and a rerun of a finished one changes nothing.
 """
 
 from __future__ import annotations
@@ -20,151 +13,19 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from playstats import schemas
 from playstats.operators import incremental as inc
-from playstats.operators import marts, quality, star
+from playstats.operators import play_sums, quality, star
 from playstats.plans.context import PlayData
-from playstats.session import checkpoint_dir, fresh_dir
-from playstats.sources.tables import path_exists
+from playstats.plans.fact_store import FACT_SCHEMA, FactStore, append_record, read_records
+from playstats.session import fresh_dir
 
 log = logging.getLogger(__name__)
 
-
-def append_record(spark: SparkSession, path: str, entry: int, rows: list, schema: str) -> None:
-    """Add one entry's rows below ``path`` as its own folder; earlier entries are never rewritten.
-
-    Progress records only ever grow, so a job stopped at any moment leaves
-    every finished entry readable.
-    """
-    spark.createDataFrame(rows, schema).coalesce(1).write.mode("overwrite") \
-        .parquet(f"{path}/entry={entry:06d}")
-
-
-def read_records(spark: SparkSession, path: str, schema: str) -> list:
-    """Every row of every entry below ``path`` (empty when nothing was recorded)."""
-    if not path_exists(spark, path):
-        return []
-    return spark.read.schema(schema).parquet(path).collect()
-
-FACT_SCHEMA = T.StructType([
-    T.StructField("event_id", T.LongType()), T.StructField("user_id", T.LongType()),
-    T.StructField("track_id", T.StringType()), T.StructField("stream_timestamp", T.TimestampNTZType()),
-    T.StructField("device_type", T.StringType()), T.StructField("subscription_type", T.StringType()),
-    T.StructField("stream_duration_seconds", T.LongType()), T.StructField("skip_flag", T.BooleanType()),
-    T.StructField("completed_flag", T.BooleanType()), T.StructField("stream_date", T.DateType()),
-])
-
-LEDGER_SCHEMA = ("batch_id bigint, run_at timestamp_ntz, high_water timestamp_ntz, delivered_rows bigint, "
-                 "selected_rows bigint, merged_events bigint, replaced_rows bigint, fact_rows bigint, "
-                 "fact_version int")
-
-LEDGER_COLUMNS = ["batch_id", "run_at", "high_water", "delivered_rows", "selected_rows", "merged_events",
-                  "replaced_rows", "fact_rows", "fact_version"]
-
 FULL_BUILD_RUN = dt.datetime(2026, 1, 1, 0, 0, 0)
 
 
-class FactStore:
-    """A date-partitioned fact table with a ledger of applied deliveries."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.ledger_path = f"{self.root}/_ledger"
-        self._ledger_rows: list | None = None
-        checkpoint_dir(spark)
-
-    # state ----------------------------------------------------------------
-    def exists(self) -> bool:
-        """Whether the full build was recorded (a stopped first write does not count)."""
-        return bool(self.ledger())
-
-    def ledger(self) -> list:
-        """Rows of the ledger, one per applied delivery (batch 0 is the full build).
-
-        Read from storage once per store object, then kept in step with
-        every entry this object appends.
-        """
-        if self._ledger_rows is None:
-            rows = read_records(self.spark, self.ledger_path, LEDGER_SCHEMA)
-            if not rows:
-                return []
-            self._ledger_rows = sorted((tuple(r[c] for c in LEDGER_COLUMNS) for r in rows), key=lambda r: r[0])
-        return [dict(zip(LEDGER_COLUMNS, r)) for r in self._ledger_rows]
-
-    def _append_ledger(self, row: dict) -> None:
-        values = tuple(row[c] for c in LEDGER_COLUMNS)
-        append_record(self.spark, self.ledger_path, values[0], [values], LEDGER_SCHEMA)
-        self._ledger_rows = sorted((self._ledger_rows or []) + [values], key=lambda r: r[0])
-
-    def version_path(self, version: int) -> str:
-        return f"{self.root}/fct_streams/v={version}"
-
-    @property
-    def fact_path(self) -> str:
-        ledger = self.ledger()
-        return self.version_path(ledger[-1]["fact_version"] if ledger else 0)
-
-    def read_fact(self, path: str | None = None) -> DataFrame:
-        return (self.spark.read.schema(FACT_SCHEMA).parquet(path or self.fact_path)
-                .select(*schemas.FACT_COLUMNS))
-
-    # building -------------------------------------------------------------
-    def initialize(self, fact: DataFrame, run_at: dt.datetime = FULL_BUILD_RUN) -> None:
-        """Write the full fact and open the ledger (a no-op when already initialised)."""
-        if self.exists():
-            return
-        path = self.version_path(0)
-        self._write_version(fact.select(*schemas.FACT_COLUMNS), path)
-        stats = self.read_fact(path).agg(F.max("stream_timestamp").alias("hw"),
-                                         F.count(F.lit(1)).alias("n")).first()
-        self._append_ledger(dict(zip(LEDGER_COLUMNS,
-                                     (0, run_at, stats["hw"], stats["n"], stats["n"], 0, 0, stats["n"], 0))))
-
-    def apply(self, batch_id: int, delivery: DataFrame, run_at: dt.datetime | None = None) -> dict:
-        """Select, reduce and upsert one delivery (staged rows in fact layout).
-
-        Returns the bookkeeping row. A delivery already in the ledger is not
-        applied again.
-        """
-        ledger = self.ledger()
-        done = {r["batch_id"]: r for r in ledger}
-        if batch_id in done:
-            return done[batch_id]
-        last = ledger[-1]
-        if batch_id < last["batch_id"]:
-            raise ValueError(f"delivery {batch_id} arrives after delivery {last['batch_id']}")
-        high_water = last["high_water"]
-        counts = delivery.agg(F.count(F.lit(1)).alias("delivered"),
-                              F.count_if(inc.newer_than(high_water)).alias("selected")).first()
-        reduced = inc.reduce_batch(inc.new_events(delivery, high_water)).checkpoint(eager=True)
-        added = reduced.agg(F.count(F.lit(1)).alias("n"), F.max("stream_timestamp").alias("hw")).first()
-        merged, batch_hw = added["n"], added["hw"]
-        version, replaced = last["fact_version"], 0
-        if merged:
-            # The merge reads the version the ledger names and writes the next one.
-            # Only the ledger row below makes that one current, so a run that stops
-            # before it is repeated from the same rows, with the same counts.
-            fact = self.read_fact(self.version_path(version))
-            replaced = fact.join(reduced.select("event_id"), "event_id", "left_semi").count()
-            version += 1
-            self._write_version(inc.merge_events(fact, reduced), self.version_path(version))
-        new_hw = max([x for x in (high_water, batch_hw) if x is not None], default=None)
-        row = dict(zip(LEDGER_COLUMNS, (batch_id, run_at, new_hw, counts["delivered"], counts["selected"],
-                                        merged, replaced, last["fact_rows"] - replaced + merged, version)))
-        self._append_ledger(row)
-        return row
-
-    @staticmethod
-    def _write_version(fact: DataFrame, path: str) -> None:
-        """Store a whole fact by date; the event id spreads each date over many tasks."""
-        (fact.repartitionByRange("stream_date", "event_id")
-         .write.mode("overwrite").option("partitionOverwriteMode", "static")
-         .partitionBy("stream_date").parquet(path))
-
-
 def staged_deliveries(data: PlayData) -> list[tuple[int, dt.datetime, DataFrame]]:
     """(batch_id, loaded_at, staged rows) of every delivery, in batch order."""
     incs = data.increments_raw
@@ -177,7 +38,7 @@ def staged_deliveries(data: PlayData) -> list[tuple[int, dt.datetime, DataFrame]
 def run_incremental_load(data: PlayData, root: str) -> FactStore:
     """Full build, then every delivery in batch order (resuming where a stopped run left off)."""
     store = FactStore(data.spark, root)
-    store.initialize(data.fact)
+    store.initialize(data.fact, FULL_BUILD_RUN)
     for batch_id, loaded_at, rows in staged_deliveries(data):
         store.apply(batch_id, rows, run_at=loaded_at)
     return store
@@ -201,12 +62,15 @@ def new_events_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return inc.new_events(batch, _full_fact_high_water(data))
 
 
-def merge_events_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The full fact with delivery 1's new rows upserted, written to a fresh location."""
+def merge_events_batch(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """The full fact with delivery 1's new rows upserted, written to ``target`` (a fresh folder by default).
+
+    Only a finished write can be read, since its files appear when the job commits.
+    """
     data = PlayData(spark, data_dir)
     selected = new_events_batch(spark, data_dir)
     merged = inc.merge_events(data.fact, inc.reduce_batch(selected))
-    target = fresh_dir(spark, "merged_fact")
+    target = target or fresh_dir(spark, "merged_fact")
     merged.repartitionByRange("stream_date", "event_id").write.mode("overwrite").partitionBy("stream_date").parquet(target)
     return spark.read.schema(FACT_SCHEMA).parquet(target).select(*schemas.FACT_COLUMNS)
 
@@ -258,7 +122,7 @@ class HistoryStore:
 def run_history(data: PlayData, root: str) -> HistoryStore:
     """Run 0 on the full fact, then one run per merged delivery at its load time."""
     store = FactStore(data.spark, f"{root}/fact")
-    store.initialize(data.fact)
+    store.initialize(data.fact, FULL_BUILD_RUN)
     history = HistoryStore(data.spark, f"{root}/history")
     history.snapshot(0, FULL_BUILD_RUN, star.dim_users(store.read_fact()))
     for batch_id, loaded_at, rows in staged_deliveries(data):
@@ -272,82 +136,166 @@ def user_history_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_history(PlayData(spark, data_dir), fresh_dir(spark, "user_history")).current()
 
 
-def run_daily_refresh(data: PlayData, root: str, strict_gate: bool = False) -> DataFrame:
-    """Per delivery: merge, rebuild dimensions and marts, snapshot tiers, test, gate.
+SUMS_SCHEMA = "batch_id bigint, folders array<string>"
+
 
-    Marts are published only when the gate passes; with ``strict_gate`` a
-    failed gate stops the run after its tests were evaluated. A delivery
-    whose whole step finished is skipped when the job is run again, so a
-    stopped run resumes at the first unfinished delivery. Returns the
-    bookkeeping, one row per delivery.
+class PlaySums:
+    """Partial sums of the fact that the marts are made of, kept current by its changes.
+
+    Each delivery adds one folder of signed sums: what it brought minus what
+    it replaced. After ``MERGE_AFTER`` folders the next delivery writes the totals instead.
+    """
+
+    MERGE_AFTER = 16
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def _state(self) -> dict | None:
+        entries = read_records(self.spark, f"{self.root}/_applied", SUMS_SCHEMA)
+        return max(entries, key=lambda r: r["batch_id"]).asDict() if entries else None
+
+    def update(self, store: FactStore) -> None:
+        """Apply the deliveries that the store has merged since the last update; at first, sum up the whole fact."""
+        state = self._state()
+        if state is None:
+            fact = store.read_fact()
+            self._append(store.ledger()[-1]["batch_id"], [], {kind: play_sums.sums(fact, kind) for kind in play_sums.KEYS})
+            return
+        for row in store.ledger():
+            if row["batch_id"] <= state["batch_id"] or not row["merged_events"]:
+                continue
+            added, removed = store.changes(row["fact_version"])
+            changes = {kind: play_sums.sums(added, kind).unionByName(play_sums.negated(play_sums.sums(removed, kind)))
+                       for kind in play_sums.KEYS}
+            if len(state["folders"]) >= self.MERGE_AFTER:
+                changes = {kind: play_sums.total(self._read(state["folders"], kind).unionByName(df), kind)
+                           for kind, df in changes.items()}
+                state["folders"] = []
+            state = self._append(row["batch_id"], state["folders"], changes)
+
+    def _append(self, batch_id: int, folders: list[str], sums: dict[str, DataFrame]) -> dict:
+        folder = f"{self.root}/batch={batch_id:06d}"
+        for kind, df in sums.items():
+            df.write.mode("overwrite").parquet(f"{folder}/{kind}")
+        folders = [*folders, folder]
+        append_record(self.spark, f"{self.root}/_applied", batch_id, [(batch_id, folders)], SUMS_SCHEMA)
+        return {"batch_id": batch_id, "folders": folders}
+
+    def _read(self, folders: list[str], kind: str) -> DataFrame:
+        return self.spark.read.parquet(*[f"{folder}/{kind}" for folder in folders])
+
+    def current(self, kind: str) -> DataFrame:
+        """The sums over all plays now in the fact."""
+        return play_sums.total(self._read(self._state()["folders"], kind), kind)
+
+
+PUBLISHED_SCHEMA = "batch_id bigint, name string, path string"
+
+
+def _store_marts(sums: PlaySums, tracks: DataFrame, root: str) -> dict[str, str]:
+    """Write the five marts below ``root`` from the partial sums; returns the path of each."""
+    plays = sums.current("plays").persist()
+    paths = {}
+    for name, mart in play_sums.marts(plays, sums.current("days"), sums.current("devices"), tracks).items():
+        paths[name] = f"{root}/{name}"
+        mart.write.mode("overwrite").parquet(paths[name])
+    plays.unpersist()
+    return paths
+
+
+def _publish(spark: SparkSession, root: str, batch_id: int, paths: dict[str, str]) -> None:
+    """Make these the current tables, all at once: readers follow the latest whole entry."""
+    append_record(spark, f"{root}/_published", batch_id, [(batch_id, *item) for item in paths.items()], PUBLISHED_SCHEMA)
+
+
+def published_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The tables that a refresh below ``root`` published last (none before the first)."""
+    entries = read_records(spark, f"{root}/_published", PUBLISHED_SCHEMA)
+    last = max((r["batch_id"] for r in entries), default=None)
+    return {r["name"]: spark.read.parquet(r["path"]) for r in entries if r["batch_id"] == last}
+
+
+def run_incremental_marts(data: PlayData, root: str) -> dict[str, DataFrame]:
+    """Merge every delivery and bring the five marts up to date after each; returns the marts now published.
+
+    The marts of a delivery are written to a folder of their own and published
+    together. A delivery that changes nothing leaves the published ones.
     """
     spark = data.spark
-    store = FactStore(spark, f"{root}/fact")
-    store.initialize(data.fact)
+    store, sums = FactStore(spark, f"{root}/fact"), PlaySums(spark, f"{root}/sums")
+    store.initialize(data.fact, FULL_BUILD_RUN)
+    done = {r["batch_id"] for r in read_records(spark, f"{root}/_published", PUBLISHED_SCHEMA)}
+    tracks = data.tracks.checkpoint()
+
+    def bring_up_to_date(batch_id: int) -> None:
+        sums.update(store)
+        if batch_id not in done:
+            _publish(spark, root, batch_id, _store_marts(sums, tracks, f"{root}/marts/batch={batch_id:06d}"))
+
+    if len(store.ledger()) == 1:
+        bring_up_to_date(0)
+    for batch_id, loaded_at, rows in staged_deliveries(data):
+        if store.apply(batch_id, rows, run_at=loaded_at)["merged_events"] and batch_id > max(done, default=0):
+            bring_up_to_date(batch_id)
+    return published_tables(spark, root)
+
+
+def incremental_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The user engagement mart, kept current over all deliveries with the four other marts."""
+    return run_incremental_marts(PlayData(spark, data_dir), fresh_dir(spark, "incremental_marts"))["user_engagement"]
+
+
+def run_daily_refresh(data: PlayData, root: str, strict_gate: bool = False) -> DataFrame:
+    """Per delivery: merge, update dimensions and marts, snapshot tiers, test, gate.
+
+    Dimensions and marts are written to a folder of the delivery and published
+    together, only when the catalog checks and the model tests pass; with
+    ``strict_gate`` a failed gate stops the run after its tests were
+    evaluated. A delivery whose whole step finished is skipped when the job is
+    run again, so a stopped run resumes at the first unfinished delivery.
+    Returns the bookkeeping, one row per delivery.
+    """
+    spark = data.spark
+    store, sums = FactStore(spark, f"{root}/fact"), PlaySums(spark, f"{root}/sums")
+    store.initialize(data.fact, FULL_BUILD_RUN)
+    sums.update(store)
     history = HistoryStore(spark, f"{root}/history")
     history.snapshot(0, FULL_BUILD_RUN, star.dim_users(store.read_fact()))
-    tracks = data.tracks
-    done = _finished_days(spark, f"{root}/_days")
+    catalog_failures = quality.failed_checks({"catalog": quality.validate_clean_catalog(data.catalog_clean)})
+    done = {r["batch_id"] for r in read_records(spark, f"{root}/_days", "batch_id bigint")}
+    catalog_tracks = data.tracks.checkpoint()
     for batch_id, loaded_at, rows in staged_deliveries(data):
         if batch_id in done:
             continue
         store.apply(batch_id, rows, run_at=loaded_at)
+        sums.update(store)
         fact = store.read_fact()
-        dims = {"dim_users": star.dim_users(fact),
-                "dim_tracks": star.dim_tracks(_enriched_fact(fact, tracks)),
-                "dim_dates": star.dim_dates(fact)}
-        stored = {}
-        for name, df in dims.items():
-            path = f"{root}/warehouse/{name}"
-            df.write.mode("overwrite").parquet(path)
-            stored[name] = spark.read.parquet(path)
-        history.snapshot(batch_id, loaded_at, stored["dim_users"])
-        candidates = {
-            "mart_artist_performance": marts.artist_performance(fact, stored["dim_tracks"]),
-            "mart_genre_performance": marts.genre_performance(fact, stored["dim_tracks"]),
-            "mart_subscription_performance": marts.subscription_performance(fact),
-            "mart_track_popularity": marts.track_popularity(fact, stored["dim_tracks"]),
-            "mart_user_engagement": marts.user_engagement(fact)}
-        built = {}
-        for name, df in candidates.items():
-            path = f"{root}/marts/batch={batch_id}/{name}"
-            df.write.mode("overwrite").parquet(path)
-            built[name] = path
-        tests = quality.star_schema_tests(stored["dim_users"], stored["dim_tracks"], fact)
-        failed = quality.failed_checks({"models": tests})
+        folder = f"{root}/warehouse/batch={batch_id:06d}"
+        played = sums.current("plays").select("track_id").distinct()
+        dimensions = {"dim_users": star.dim_users(fact), "dim_dates": star.dim_dates(fact),
+                      "dim_tracks": played.join(catalog_tracks, "track_id", "left").select("track_id", *schemas.TRACK_ATTRIBUTES)}
+        built = {name: f"{folder}/{name}" for name in dimensions}
+        for name, df in dimensions.items():
+            df.write.mode("overwrite").parquet(built[name])
+        users, tracks = (spark.read.parquet(built[name]) for name in ("dim_users", "dim_tracks"))
+        history.snapshot(batch_id, loaded_at, users)
+        built |= _store_marts(sums, tracks, folder)
+        failed = catalog_failures + quality.failed_checks({"models": quality.star_schema_tests(users, tracks, fact)})
         if failed:
-            log.warning("delivery %s: model tests failed, marts not published: %s", batch_id,
-                        ", ".join(failed))
+            log.warning("delivery %s: checks failed, nothing published: %s", batch_id, ", ".join(failed))
             if strict_gate:
                 raise quality.QualityGateError(f"delivery {batch_id}: " + ", ".join(failed))
         else:
-            _publish_marts(spark, f"{root}/_published", batch_id, built)
-        done.add(batch_id)
+            _publish(spark, root, batch_id, built)
         append_record(spark, f"{root}/_days", batch_id, [(batch_id,)], "batch_id bigint")
-    ledger = store.ledger()
     rows = [(r["batch_id"], r["delivered_rows"], r["selected_rows"], r["merged_events"],
-             r["replaced_rows"], r["fact_rows"]) for r in ledger if r["batch_id"] > 0]
+             r["replaced_rows"], r["fact_rows"]) for r in store.ledger() if r["batch_id"] > 0]
     return spark.createDataFrame(rows, "batch_id bigint, delivered_rows bigint, selected_rows bigint, "
                                        "merged_events bigint, replaced_rows bigint, fact_rows bigint")
 
 
-def _finished_days(spark: SparkSession, path: str) -> set:
-    """Deliveries whose whole daily step (merge, rebuild, snapshot, tests) finished."""
-    return {r["batch_id"] for r in read_records(spark, path, "batch_id bigint")}
-
-
-def _publish_marts(spark: SparkSession, pointer: str, batch_id: int, built: dict) -> None:
-    """Point the published marts at this delivery's build (a small pointer table)."""
-    rows = [(batch_id, name, path) for name, path in built.items()]
-    spark.createDataFrame(rows, "batch_id bigint, mart string, path string").coalesce(1) \
-        .write.mode("overwrite").parquet(pointer)
-
-
-def _enriched_fact(fact: DataFrame, tracks: DataFrame) -> DataFrame:
-    return fact.join(tracks, "track_id", "left")
-
-
 def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bookkeeping of the daily refresh, one row per delivery."""
     return run_daily_refresh(PlayData(spark, data_dir), fresh_dir(spark, "daily_refresh"))
-

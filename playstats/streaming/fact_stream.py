@@ -2,8 +2,8 @@
 
 A delivery is any number of Parquet files in a folder of its own. Once all of
 them are written it is announced by one row in a manifest. The stream reads
-the manifest, and ``foreachBatch`` merges the whole of each announced delivery
-in batch_id order, through the same selection and upsert as the batch job.
+the manifest one announcement at a time, and ``foreachBatch`` merges the whole
+of that delivery, through the same selection and upsert as the batch job.
 Progress is durable twice over: the stream's checkpoint records which
 announcements were read, and the fact store's ledger which deliveries were
 merged, so a trigger replayed after a crash changes nothing.
@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from playstats import schemas
 from playstats.operators import incremental as inc
-from playstats.plans.refresh import FactStore
+from playstats.plans.fact_store import FactStore
 
 
 MANIFEST = "batch_id bigint, loaded_at timestamp_ntz, path string"
@@ -44,7 +44,7 @@ def start_fact_stream(spark: SparkSession, manifest: str, store: FactStore, chec
     With ``available_now`` the query processes everything announced so far and
     stops; otherwise it keeps polling for new deliveries.
     """
-    writer = (spark.readStream.schema(MANIFEST).parquet(manifest).writeStream
+    writer = (spark.readStream.schema(MANIFEST).option("maxFilesPerTrigger", 1).parquet(manifest).writeStream
               .foreachBatch(lambda df, epoch_id: apply_trigger(store, df, epoch_id))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

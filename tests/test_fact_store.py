@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from playstats.operators import incremental as inc
 from playstats.plans.common import published
 from playstats.plans.context import PlayData
-from playstats.plans.refresh import FactStore
+from playstats.plans.fact_store import FactStore
 from playstats.streaming.fact_stream import announce_delivery, run_fact_stream
 
 

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from playstats import schemas
 from playstats.operators import incremental as inc
 from playstats.operators import star
-from playstats.plans.refresh import FactStore, HistoryStore
+from playstats.plans.fact_store import FactStore
+from playstats.plans.refresh import HistoryStore
 
 
 def ts(s):
