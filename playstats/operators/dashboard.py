@@ -9,14 +9,15 @@ instead of one job per selection.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from playstats import schemas
-from playstats.functions import asc_last, flag_mean, month_start, ntz_literal, safe_ratio
-from playstats.operators.marts import share_of_total
+from playstats.functions import asc_last, flag_mean, month_start, ntz_literal
+from playstats.operators import selection_metrics as metrics
 from playstats.operators.ordering import global_positions
 
 # Up to this many exploded selection rows are broadcast to every task; past
@@ -76,33 +77,39 @@ def _distribute(matches: DataFrame, keys: list[str], salts: int,
     return salted, keys + ["_salt"]
 
 
+def match_selections(rows: DataFrame, selections: DataFrame, day: Column, salts: int = 64,
+                     max_broadcast_rows: int = MAX_BROADCAST_SELECTION_ROWS) -> DataFrame:
+    """One row per (selection, row) whose tier, device, genre and ``day`` the selection's filters admit.
+
+    One equi-join on (tier, device, genre key) does it, the rows being
+    scanned once. The match rows are small and size-checked: they are broadcast
+    (no shuffle of the rows at all, which matters because tier and device
+    have a handful of values each and would make a skewed shuffle key); past
+    the bound, rows get a hash salt and the match rows are replicated per
+    salt.
+    """
+    salt = F.pmod(F.xxhash64(*rows.columns), F.lit(salts)).cast("int")
+    # Each row probes twice: with its own genre and with the any-genre key.
+    keyed = rows.select(
+        "*", F.col("subscription_type").alias("_tier"), F.col("device_type").alias("_device"),
+        F.explode(F.array(_genre_key(F.col("track_genre")), F.lit(ALL_GENRES))).alias("_gk"),
+        salt.alias("_salt"), day.alias("_day"))
+    side, join_keys = _distribute(_selection_matches(selections), ["_tier", "_device", "_gk"], salts, max_broadcast_rows)
+    joined = keyed.join(side, on=join_keys, how="inner").where(_in_range(F.col("_day")))
+    return joined.select("selection_id", *rows.columns)
+
+
 def filter_plays(plays: DataFrame, selections: DataFrame, salts: int = 64,
-                 carry: list[str] | None = None,
                  max_broadcast_rows: int = MAX_BROADCAST_SELECTION_ROWS) -> DataFrame:
     """One row per (selection, play) the selection's filters admit.
 
     Tier and device must be elements of the selection's lists (exact, so
     null never matches); a non-empty genre list must contain the play's
     genre; when both dates are set the play's date must lie between them,
-    inclusive. One equi-join on (tier, device, genre key) does it, the plays
-    being scanned once. The match rows are small and size-checked: they are broadcast
-    (no shuffle of the plays at all, which matters because tier and device
-    have a handful of values each and would make a skewed shuffle key); past
-    the bound, plays get a hash salt and the match rows are replicated per
-    salt.
+    inclusive.
     """
-    matches = _selection_matches(selections)
-    cols = schemas.ENRICHED_COLUMNS + list(carry or [])
-    salt = F.pmod(F.xxhash64("event_id", "stream_timestamp", "user_id"), F.lit(salts)).cast("int")
-    # Each play probes twice: with its own genre and with the any-genre key.
-    keyed = plays.select(
-        *[F.col(c) for c in cols],
-        F.col("subscription_type").alias("_tier"), F.col("device_type").alias("_device"),
-        F.explode(F.array(_genre_key(F.col("track_genre")), F.lit(ALL_GENRES))).alias("_gk"),
-        salt.alias("_salt"), F.to_date("stream_timestamp").alias("_day"))
-    side, join_keys = _distribute(matches, ["_tier", "_device", "_gk"], salts, max_broadcast_rows)
-    joined = keyed.join(side, on=join_keys, how="inner").where(_in_range(F.col("_day")))
-    return joined.select("selection_id", *cols)
+    return match_selections(plays.select(*schemas.ENRICHED_COLUMNS), selections, F.to_date("stream_timestamp"),
+                            salts, max_broadcast_rows)
 
 
 def plays_matching(plays: DataFrame, tiers: list[str], devices: list[str], genres: list[str] | None = None,
@@ -168,48 +175,79 @@ def dedupe_event_genres(plays: DataFrame, within: list[str] | None = None) -> Da
             .where(F.col("_rn") == 1).drop("_rn"))
 
 
-def rank_copies(plays: DataFrame) -> DataFrame:
-    """Each distinct version of a play with its place among its event's versions.
+# The columns of a play that the metrics need or that tell its versions apart. Track names follow from the track.
+VERSION_COLUMNS = ["event_id", "user_id", "track_id", "track_genre", "stream_timestamp", "device_type",
+                   "subscription_type", "stream_duration_seconds", "skip_flag", "completed_flag"]
+_CELL = ["subscription_type", "device_type", "track_genre", "_period"]
+# Most dates at which selections start or end for which plays are summed over periods instead of days.
+MAX_PERIOD_STARTS = 100
 
-    Adds ``_rank`` (by event id, earliest first) and ``_grank`` (by event id
-    and genre, latest first). Exact copies are collapsed first (map-side
-    combined; they are interchangeable for every deduplicated metric), so an
-    event resent millions of times still gives its window one row per
-    version; the genre-level window reuses the event-id partitioning.
-    Computed once over the plays, these let every selection keep its first
-    admitted version without re-sorting the much larger set of (selection,
-    play) rows.
-    """
-    by_event = Window.partitionBy("event_id")
-    by_genre = Window.partitionBy("event_id", "track_genre")
-    return (distinct_versions(plays)
-            .withColumn("_rank", F.row_number().over(by_event.orderBy(*_event_order())))
-            .withColumn("_grank", F.row_number().over(by_genre.orderBy(*_event_genre_order()))))
-
-
-COPY_COLUMNS = ["_rank", "_grank"]
 
+@dataclass
+class SelectionSums:
+    """What the selections admit, added up: see ``selection_metrics`` for the columns."""
+    sums: DataFrame
+    genre_sums: DataFrame
+    user_sets: DataFrame
 
-def _first_admitted(filtered: DataFrame, rank: str, keys: list[str]) -> DataFrame:
-    w = Window.partitionBy("selection_id", *keys).orderBy(F.col(rank))
-    return (filtered.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
-            .select("selection_id", *schemas.ENRICHED_COLUMNS))
 
+def _period(selections: DataFrame) -> Column:
+    """The first day of the period that a play lies in; every selection admits all days of a period or none.
 
-def selection_events(ranked_filtered: DataFrame) -> DataFrame:
-    """Each selection's plays reduced to the earliest admitted row per event id.
-
-    Equal to ``dedupe_events(filtered, ["selection_id"])``. The admitted
-    rows keep the event-id partitioning of the ranking (the selection filter
-    is a broadcast join), so this window needs no shuffle: it only orders
-    each event's few versions by their precomputed place.
+    Periods begin with each month and wherever a selection's dates start or end.
     """
-    return _first_admitted(ranked_filtered, "_rank", ["event_id"])
-
-
-def selection_genre_events(ranked_filtered: DataFrame) -> DataFrame:
-    """Each selection's plays reduced to one row per (event id, genre), the latest."""
-    return _first_admitted(ranked_filtered, "_grank", ["event_id", "track_genre"])
+    day = F.to_date("stream_timestamp")
+    dates = (selections.where("start_date is not null and end_date is not null")
+             .select(F.explode(F.array("start_date", F.date_add("end_date", 1))).alias("day")).distinct())
+    starts = [row["day"] for row in dates.limit(MAX_PERIOD_STARTS + 1).collect()]
+    if len(starts) > MAX_PERIOD_STARTS:
+        return day
+    return F.greatest(month_start("stream_timestamp"), F.lit(None).cast("date"),
+                      *[F.when(day >= F.lit(start), F.lit(start)) for start in starts])
+
+
+def selection_sums(plays: DataFrame, selections: DataFrame) -> SelectionSums:
+    """Add the plays up before the selections are joined, so that no selection is paired with plays.
+
+    Nearly every event has one version, which a selection admits or not:
+    these are summed by tier, device, genre and period, and the selections
+    are joined to the sums. Of an event with several versions, each selection
+    counts the first that it admits, so those few rows are joined one by one.
+    """
+    # Stored once, in these few columns, since the three steps below each need them.
+    versions = (plays.select(*VERSION_COLUMNS).distinct()
+                .withColumn("_versions", F.count(F.lit(1)).over(Window.partitionBy("event_id"))).checkpoint())
+    single = versions.where("_versions = 1").withColumn("_period", _period(selections))
+    cells = (match_selections(metrics.play_sums(single, _CELL), selections, F.col("_period"))
+             .withColumn("month", F.trunc("_period", "month")).checkpoint())
+
+    first = Window.partitionBy("selection_id", "event_id").orderBy(*_version_order(F.asc_nulls_last("stream_timestamp")))
+    latest = Window.partitionBy("selection_id", "event_id", "track_genre").orderBy(
+        *_version_order(F.desc_nulls_last("stream_timestamp")))
+    several = match_selections(versions.where("_versions > 1"), selections, F.to_date("stream_timestamp"))
+    several = (several.withColumn("_first", F.row_number().over(first)).withColumn("_latest", F.row_number().over(latest))
+               .where("_first = 1 or _latest = 1").checkpoint())
+    events = several.where("_first = 1")
+
+    # A cell's selections, looked up for each user's cells. A null genre needs a key of its own.
+    genre = F.coalesce(_genre_key(F.col("track_genre")), F.lit(ALL_GENRES)).alias("_gk")
+    keys = ["subscription_type", "device_type", "_gk", "_period"]
+    admitting = cells.select("selection_id", *_CELL, genre).groupBy(*keys).agg(F.collect_list("selection_id").alias("selections"))
+    users = single.select("user_id", *_CELL, genre, F.pmod(F.xxhash64("event_id"), F.lit(64)).cast("int").alias("_salt"))
+    side, join_keys = _distribute(admitting, keys, 64, MAX_BROADCAST_SELECTION_ROWS)
+    sets = users.join(side, join_keys).select("user_id", F.trunc("_period", "month").alias("month"), "selections")
+    return SelectionSums(_sums_of(cells, metrics.SUM_KEYS).unionByName(metrics.event_sums(events)),
+                         _sums_of(cells, metrics.GENRE_KEYS).unionByName(
+                             metrics.play_sums(several.where("_latest = 1"), metrics.GENRE_KEYS)),
+                         sets.unionByName(metrics.event_users(events)))
+
+
+def _sums_of(cells: DataFrame, keys: list[str]) -> DataFrame:
+    return cells.select(*keys, *metrics.MEASURES)
+
+
+def _version_order(time: Column) -> list[Column]:
+    return [time, *asc_last([c for c in VERSION_COLUMNS if c not in ("event_id", "stream_timestamp", "track_genre")])]
 
 
 FILTER_COLUMNS = ["subscription_type", "device_type", "track_genre"]
@@ -240,176 +278,6 @@ def engagement_overview(user_mart: DataFrame) -> DataFrame:
         F.avg("active_days").alias("avg_active_days"))
 
 
-# ---------------------------------------------------------------------------
-# Per-selection metrics over deduplicated events (column selection_id): each
-# event appears once per selection (once per genre for genre rows), so
-# distinct-event counts are plain row counts.
-
-
-def _kpi_aggregates() -> list[Column]:
-    return [F.count(F.lit(1)).alias("total_streams"),
-            F.count_distinct("user_id").alias("unique_users"),
-            F.avg("stream_duration_seconds").alias("avg_stream_duration"),
-            flag_mean("completed_flag").alias("completion_rate"),
-            flag_mean("skip_flag").alias("skip_rate")]
-
-
-def filtered_kpis(events: DataFrame) -> DataFrame:
-    """Distinct plays and users, mean duration, completion and skip rate per selection.
-
-    Rates are means of the flag over non-null values.
-    """
-    return events.groupBy("selection_id").agg(*_kpi_aggregates())
-
-
-def _first_by_count(counts: DataFrame, group: str, value: str, count: str) -> DataFrame:
-    w = Window.partitionBy(group).orderBy(F.col(count).desc(), F.col(value).asc_nulls_last())
-    return counts.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
-
-
-def top_device_share(events: DataFrame) -> DataFrame:
-    """The most used non-null device per selection and its share of distinct plays.
-
-    One aggregation per (selection, device), null device included; the
-    selection's total is a window sum over those few rows, so the events are
-    read once.
-    """
-    counts = events.groupBy("selection_id", "device_type").agg(F.count(F.lit(1)).alias("device_streams"))
-    counts = counts.withColumn("_events", F.sum("device_streams").over(Window.partitionBy("selection_id")))
-    top = _first_by_count(counts.where(F.col("device_type").isNotNull()), "selection_id", "device_type",
-                          "device_streams")
-    return top.select("selection_id", F.col("device_type").alias("top_device"), "device_streams",
-                      safe_ratio(F.col("device_streams"), F.col("_events")).alias("share"))
-
-
-def _tier_means() -> list[Column]:
-    dur = F.col("stream_duration_seconds")
-    tier = F.col("subscription_type")
-    return [F.avg(F.when(tier == "Premium", dur)).alias("premium_avg"),
-            F.avg(F.when(tier == "Free", dur)).alias("free_avg")]
-
-
-def _with_tier_gap(means: DataFrame) -> DataFrame:
-    difference = F.when(F.col("free_avg") != 0,
-                        (F.col("premium_avg") - F.col("free_avg")) / F.col("free_avg"))
-    direction = (F.when(F.col("difference") >= 0, F.lit("longer"))
-                 .when(F.col("difference") < 0, F.lit("shorter")))
-    return means.withColumn("difference", difference).withColumn("direction", direction)
-
-
-def premium_vs_free(events: DataFrame) -> DataFrame:
-    """How much longer Premium plays last than Free plays, relative to Free."""
-    return _with_tier_gap(events.groupBy("selection_id").agg(*_tier_means()))
-
-
-def genre_completion(genre_events: DataFrame) -> DataFrame:
-    """Completion rate and distinct plays per selection and non-null genre."""
-    return (genre_events.where(F.col("track_genre").isNotNull())
-            .groupBy("selection_id", "track_genre").agg(
-                flag_mean("completed_flag").alias("completion_rate"),
-                F.count(F.lit(1)).alias("streams")))
-
-
-def top_qualified_genre(genres: DataFrame, kpis: DataFrame, min_streams: int = 100,
-                        min_share: float = 0.001) -> DataFrame:
-    """Best completion rate among genres with enough plays, per selection.
-
-    Enough means at least max(min_streams, floor(min_share x distinct plays));
-    when no genre qualifies, all genres compete. Ties go to the first genre.
-    """
-    minimum = F.greatest(F.lit(min_streams).cast("long"),
-                         F.floor(F.col("total_streams") * F.lit(min_share)).cast("long"))
-    rated = (genres.join(kpis.select("selection_id", "total_streams"), on="selection_id", how="inner")
-             .withColumn("qualified", F.col("streams") >= minimum))
-    w_any = Window.partitionBy("selection_id")
-    candidates = (rated.withColumn("_any", F.max(F.col("qualified").cast("int")).over(w_any))
-                  .where(F.col("qualified") | (F.col("_any") == 0)))
-    w = Window.partitionBy("selection_id").orderBy(F.col("completion_rate").desc_nulls_last(),
-                                                   F.col("track_genre").asc())
-    return (candidates.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
-            .select("selection_id", "track_genre", "completion_rate", "streams", "qualified"))
-
-
-def dashboard_headlines(events: DataFrame, genre_events: DataFrame) -> DataFrame:
-    """All headline figures of a selection in one row (selections with rows only).
-
-    The KPIs and the tier means come from one aggregation of the events, the
-    top device from a second, the best genre from the genre rows: three
-    reads of the per-selection events instead of one per figure.
-    """
-    kpis = _with_tier_gap(events.groupBy("selection_id").agg(*_kpi_aggregates(), *_tier_means()))
-    devices = top_device_share(events)
-    best = top_qualified_genre(genre_completion(genre_events), kpis)
-    return (kpis
-            .join(devices.select("selection_id", "top_device", "share"), "selection_id", "left")
-            .join(best.select("selection_id", F.col("track_genre").alias("best_genre"),
-                              F.col("completion_rate").alias("best_genre_completion")),
-                  "selection_id", "left")
-            .select("selection_id", "total_streams", "unique_users", "avg_stream_duration",
-                    "completion_rate", "skip_rate", "top_device", "share", "difference",
-                    "direction", "best_genre", "best_genre_completion"))
-
-
-def monthly_trend(events: DataFrame) -> DataFrame:
-    """Distinct plays and listeners per selection and calendar month."""
-    return (events.groupBy("selection_id", month_start("stream_timestamp").alias("month"))
-            .agg(F.count(F.lit(1)).alias("streams"),
-                 F.count_distinct("user_id").alias("unique_users")))
-
-
-def _mix(events: DataFrame, column: str) -> DataFrame:
-    counts = (events.where(F.col(column).isNotNull())
-              .groupBy("selection_id", column).agg(F.count(F.lit(1)).alias("streams")))
-    return share_of_total(counts, "streams", "share", within=["selection_id"])
-
-
-def subscription_mix(events: DataFrame) -> DataFrame:
-    """Plays per non-null tier and each tier's share, per selection."""
-    return _mix(events, "subscription_type")
-
-
-def device_mix(events: DataFrame) -> DataFrame:
-    """Plays per non-null device and each device's share, per selection."""
-    return _mix(events, "device_type")
-
-
-def duration_by_device(events: DataFrame) -> DataFrame:
-    """Mean play duration and distinct plays per selection and non-null device."""
-    return (events.where(F.col("device_type").isNotNull())
-            .groupBy("selection_id", "device_type")
-            .agg(F.avg("stream_duration_seconds").alias("avg_duration"),
-                 F.count(F.lit(1)).alias("streams")))
-
-
-def rate_comparison(kpis: DataFrame) -> DataFrame:
-    """Completion and skip rate of each selection as two labelled rows."""
-    return kpis.select("selection_id", F.explode(F.array(
-        F.struct(F.lit("Completion Rate").alias("metric"), F.col("completion_rate").alias("rate")),
-        F.struct(F.lit("Skip Rate").alias("metric"), F.col("skip_rate").alias("rate")))).alias("m")
-    ).select("selection_id", "m.metric", "m.rate")
-
-
-def top_genres(genre_events: DataFrame, k: int = 15) -> DataFrame:
-    """The k most played non-null genres per selection, with their place."""
-    counts = (genre_events.where(F.col("track_genre").isNotNull())
-              .groupBy("selection_id", "track_genre").agg(F.count(F.lit(1)).alias("streams")))
-    w = Window.partitionBy("selection_id").orderBy(F.col("streams").desc(), F.col("track_genre").asc())
-    return (counts.withColumn("position", F.row_number().over(w))
-            .where(F.col("position") <= k)
-            .select("selection_id", "track_genre", "streams", "position"))
-
-
-def high_volume_genres(genres: DataFrame, k: int = 15) -> DataFrame:
-    """Completion rates of the k genres with most plays, placed from lowest to highest rate."""
-    w = Window.partitionBy("selection_id").orderBy(
-        F.col("streams").desc(), F.col("completion_rate").desc_nulls_last(), F.col("track_genre").asc())
-    kept = genres.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= k)
-    w2 = Window.partitionBy("selection_id").orderBy(
-        F.col("completion_rate").asc_nulls_first(), F.col("track_genre").asc())
-    return (kept.withColumn("position", F.row_number().over(w2))
-            .select("selection_id", "track_genre", "completion_rate", "streams", "position"))
-
-
 def _newest_first() -> list[Column]:
     return ([F.col("stream_timestamp").desc_nulls_last(), F.col("event_id").desc_nulls_last()]
             + _remaining_order(["stream_timestamp", "event_id"]))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playstats.operators import dashboard as dash
 from playstats.operators import exploration, marts
+from playstats.operators import selection_metrics as metrics
 from playstats.plans.context import PlayData
 
 
@@ -26,27 +27,9 @@ class SelectionData:
         return dash.filter_plays(self.valid, self.data.selections)
 
     @cached_property
-    def ranked_filtered(self) -> DataFrame:
-        """Admitted play versions carrying each version's place among its event's versions."""
-        return dash.filter_plays(dash.rank_copies(self.valid), self.data.selections, carry=dash.COPY_COLUMNS)
-
-    @cached_property
-    def events(self) -> DataFrame:
-        """Each selection's plays, one row per event id (the earliest)."""
-        return dash.selection_events(self.ranked_filtered)
-
-    @cached_property
-    def genre_events(self) -> DataFrame:
-        """Each selection's plays, one row per event id and genre."""
-        return dash.selection_genre_events(self.ranked_filtered)
-
-    @cached_property
-    def kpis(self) -> DataFrame:
-        return dash.filtered_kpis(self.events)
-
-    @cached_property
-    def genres(self) -> DataFrame:
-        return dash.genre_completion(self.genre_events)
+    def totals(self) -> dash.SelectionSums:
+        """The admitted plays, added up per selection."""
+        return dash.selection_sums(self.valid, self.data.selections)
 
 
 def valid_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,59 +69,61 @@ def engagement_overview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filtered_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headline numbers per saved selection."""
-    return SelectionData(spark, data_dir).kpis
+    s = SelectionData(spark, data_dir).totals
+    return metrics.filtered_kpis(s.sums, s.user_sets)
 
 
 def top_device_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Most used device per selection and its share of distinct plays."""
-    return dash.top_device_share(SelectionData(spark, data_dir).events)
+    return metrics.top_device_share(SelectionData(spark, data_dir).totals.sums)
 
 
 def premium_vs_free(spark: SparkSession, data_dir: str) -> DataFrame:
     """Relative duration gap between Premium and Free plays per selection."""
-    return dash.premium_vs_free(SelectionData(spark, data_dir).events)
+    return metrics.premium_vs_free(SelectionData(spark, data_dir).totals.sums)
 
 
 def genre_completion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Completion rate and distinct plays per selection and genre."""
-    return SelectionData(spark, data_dir).genres
+    return metrics.genre_completion(SelectionData(spark, data_dir).totals.genre_sums)
 
 
 def top_qualified_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     """Best-completing genre with enough plays, per selection."""
-    s = SelectionData(spark, data_dir)
-    return dash.top_qualified_genre(s.genres, s.kpis)
+    s = SelectionData(spark, data_dir).totals
+    return metrics.top_qualified_genre(metrics.genre_completion(s.genre_sums), metrics.rates(s.sums))
 
 
 def dashboard_headlines(spark: SparkSession, data_dir: str) -> DataFrame:
     """All headline figures per selection in one row."""
-    s = SelectionData(spark, data_dir)
-    return dash.dashboard_headlines(s.events, s.genre_events)
+    s = SelectionData(spark, data_dir).totals
+    return metrics.dashboard_headlines(s.sums, s.genre_sums, s.user_sets)
 
 
 def monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct plays and listeners per selection and month."""
-    return dash.monthly_trend(SelectionData(spark, data_dir).events)
+    s = SelectionData(spark, data_dir).totals
+    return metrics.monthly_trend(s.sums, s.user_sets)
 
 
 def subscription_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plays and share per tier, per selection."""
-    return dash.subscription_mix(SelectionData(spark, data_dir).events)
+    return metrics.mix(SelectionData(spark, data_dir).totals.sums, "subscription_type")
 
 
 def device_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plays and share per device, per selection."""
-    return dash.device_mix(SelectionData(spark, data_dir).events)
+    return metrics.mix(SelectionData(spark, data_dir).totals.sums, "device_type")
 
 
 def duration_by_device(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean duration and distinct plays per selection and device."""
-    return dash.duration_by_device(SelectionData(spark, data_dir).events)
+    return metrics.duration_by_device(SelectionData(spark, data_dir).totals.sums)
 
 
 def rate_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Completion and skip rate per selection as two rows."""
-    return dash.rate_comparison(SelectionData(spark, data_dir).kpis)
+    return metrics.rate_comparison(SelectionData(spark, data_dir).totals.sums)
 
 
 def user_behavior(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,12 +143,12 @@ def recent_plays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 15 most played genres per selection."""
-    return dash.top_genres(SelectionData(spark, data_dir).genre_events, 15)
+    return metrics.top_genres(SelectionData(spark, data_dir).totals.genre_sums, 15)
 
 
 def high_volume_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     """Completion rates of the 15 most played genres per selection."""
-    return dash.high_volume_genres(SelectionData(spark, data_dir).genres, 15)
+    return metrics.high_volume_genres(SelectionData(spark, data_dir).totals.genre_sums, 15)
 
 
 def preview_plays(spark: SparkSession, data_dir: str) -> DataFrame:

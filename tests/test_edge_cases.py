@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from playstats import schemas
 from playstats.functions import round_half_up
-from playstats.operators import churn, dashboard, quality, staging, star
+from playstats.operators import churn, dashboard, quality, selection_metrics, staging, star
 
 ENRICHED = ("event_id long, user_id long, track_id string, track_name string, artists string, album_name string, "
             "track_genre string, stream_timestamp timestamp_ntz, device_type string, subscription_type string, "
@@ -21,14 +21,16 @@ def row(eid, user=1, genre="rock", tier="Premium", when="2025-04-01 10:00:00", d
 
 def test_no_free_plays_leaves_the_gap_undefined(spark):
     events = spark.createDataFrame([row(1), row(2)], ENRICHED).withColumn("selection_id", F.lit(7))
-    got = dashboard.premium_vs_free(events).first()
+    got = selection_metrics.premium_vs_free(selection_metrics.event_sums(events)).first()
     assert got["free_avg"] is None and got["difference"] is None and got["direction"] is None
 
 
 def test_best_genre_falls_back_to_all_genres_when_none_qualifies(spark):
     rows = [row(i, genre="jazz", done=i % 2 == 0) for i in range(10)] + [row(100 + i, genre="rock") for i in range(3)]
     events = spark.createDataFrame(rows, ENRICHED).withColumn("selection_id", F.lit(7))
-    best = dashboard.top_qualified_genre(dashboard.genre_completion(events), dashboard.filtered_kpis(events)).first()
+    genres = selection_metrics.genre_completion(selection_metrics.play_sums(events, selection_metrics.GENRE_KEYS))
+    kpis = selection_metrics.rates(selection_metrics.event_sums(events))
+    best = selection_metrics.top_qualified_genre(genres, kpis).first()
     assert (best["track_genre"], best["qualified"], best["completion_rate"]) == ("rock", False, 1.0)
 
 

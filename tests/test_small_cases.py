@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from playstats import schemas
-from playstats.operators import churn, dashboard, exploration, marts, staging, star
+from playstats.operators import churn, dashboard, exploration, marts, selection_metrics, staging, star
 
 CATALOG = [
     (0, "t1", "Ann", "A1", "Alpha", 50, 200000, False, 0.5, 0.5, -5.0, 120.0, "rock"),
@@ -114,7 +114,7 @@ def test_flags_null_counts_as_false_in_marts_but_is_skipped_in_dashboard(spark):
     fact = star.fact_streams(spark.createDataFrame(rows, schemas.EVENTS))
     assert marts.subscription_performance(fact).first()["completion_rate"] == 0.5
     events = fact.withColumn("selection_id", F.lit(1))
-    assert dashboard.filtered_kpis(events).first()["completion_rate"] == 1.0
+    assert selection_metrics.rates(selection_metrics.event_sums(events)).first()["completion_rate"] == 1.0
 
 
 def test_engagement_segments_bounds(spark):
