@@ -112,15 +112,18 @@ def filter_plays(plays: DataFrame, selections: DataFrame, salts: int = 64,
                             salts, max_broadcast_rows)
 
 
-def plays_matching(plays: DataFrame, tiers: list[str], devices: list[str], genres: list[str] | None = None,
+def plays_matching(plays: DataFrame, tiers: list[str] | None = None, devices: list[str] | None = None, genres: list[str] | None = None,
                    start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
     """The plays that one choice of filters admits, by the rules of ``filter_plays``.
 
     Values and dates are plain conditions, which the Parquet scan can use to
-    skip data. Without genres any genre fits; dates count only if both are
-    set, the end date included.
+    skip data. Tiers or devices that are left out admit every value but null,
+    an empty list admits nothing. Without genres any genre fits; dates count
+    only if both are set, the end date included.
     """
-    chosen = plays.where(F.col("subscription_type").isin(tiers) & F.col("device_type").isin(devices))
+    chosen = plays
+    for column, values in (("subscription_type", tiers), ("device_type", devices)):
+        chosen = chosen.where(F.col(column).isNotNull() if values is None else F.col(column).isin(values))
     if genres:
         chosen = chosen.where(F.col("track_genre").isin(genres))
     if start and end:
@@ -246,6 +249,16 @@ def _sums_of(cells: DataFrame, keys: list[str]) -> DataFrame:
     return cells.select(*keys, *metrics.MEASURES)
 
 
+def first_versions(plays: DataFrame) -> DataFrame:
+    """The rows of ``dedupe_events``, in the columns that tell versions apart.
+
+    Leaving out the track's names halves what is shuffled, and they follow from the track.
+    """
+    order = Window.partitionBy("event_id").orderBy(*_version_order(F.asc_nulls_last("stream_timestamp")))
+    return (plays.select(*VERSION_COLUMNS).distinct().withColumn("_rn", F.row_number().over(order))
+            .where("_rn = 1").drop("_rn"))
+
+
 def _version_order(time: Column) -> list[Column]:
     return [time, *asc_last([c for c in VERSION_COLUMNS if c not in ("event_id", "stream_timestamp", "track_genre")])]
 

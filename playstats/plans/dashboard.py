@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from playstats.operators import dashboard as dash
-from playstats.operators import exploration, marts
+from playstats.operators import exploration, listeners, marts
 from playstats.operators import selection_metrics as metrics
 from playstats.plans.context import PlayData
 
@@ -42,6 +44,19 @@ def filter_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     return SelectionData(spark, data_dir).filtered
 
 
+def adhoc_plays(spark: SparkSession, data_dir: str, tiers: Sequence[str] | None = ("Premium",),
+                devices: Sequence[str] | None = ("Mobile", "Tablet"), genres: Sequence[str] | None = ("jazz", "pop"),
+                start: dt.date | None = dt.date(2025, 3, 1), end: dt.date | None = dt.date(2025, 8, 31)) -> DataFrame:
+    """The plays that filter values picked on the spot admit, without saving them as a selection."""
+    chosen = [None if values is None else list(values) for values in (tiers, devices, genres)]
+    return dash.plays_matching(SelectionData(spark, data_dir).valid, *chosen, start, end)
+
+
+def listening_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listening sessions of every user, with their length and skips."""
+    return listeners.listening_sessions(dash.first_versions(SelectionData(spark, data_dir).valid))
+
+
 def dedupe_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per play event: the earliest row of each event id."""
     return dash.dedupe_events(SelectionData(spark, data_dir).valid)
@@ -128,7 +143,7 @@ def rate_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_behavior(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-user behaviour features over all deduplicated valid plays."""
-    return dash.user_behavior(dash.dedupe_events(SelectionData(spark, data_dir).valid))
+    return dash.user_behavior(dash.first_versions(SelectionData(spark, data_dir).valid))
 
 
 def behavior_correlations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playstats import schemas
-from playstats.operators import marts, quality, star
+from playstats.operators import listeners, marts, quality, star
 from playstats.plans.common import published
 from playstats.plans.context import PlayData
 from playstats.session import fresh_dir
@@ -210,6 +210,11 @@ def weekly_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.weekly_active_users(PlayData(spark, data_dir).fact)
 
 
+def retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retention mart: how many users of each monthly cohort still play in later months."""
+    return published(spark, listeners.retention_cohorts(PlayData(spark, data_dir).fact), "mart_retention_cohorts")
+
+
 def not_null_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls in each of the fact's ten required columns."""
     return quality.not_null_check(PlayData(spark, data_dir).fact, schemas.FACT_COLUMNS)
