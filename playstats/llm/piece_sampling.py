@@ -263,10 +263,26 @@ def encode_documents(docs: DataFrame, model_file: str, seed: int = 0) -> DataFra
     return docs.withColumn("piece_ids", encode(F.col("text"), F.col("doc_id"), model_file, seed))
 
 
+def encode_checked(text: Column, key: Column, model_file: str, seed: int = 0) -> Column:
+    """The pieces that ``encode`` draws (``piece_ids``), and whether they decode to exactly the text (``lossless``).
+
+    Both happen in one call, so the pieces need not be sent to a second one.
+    """
+    vocab = vocabulary(model_file)
+
+    def sample(texts: pa.Array, keys: pa.Array) -> pa.Array:
+        pieces = sample_pieces(vocab, texts, keys)
+        values, bounds = pieces.values.to_numpy(), pieces.offsets.to_numpy()
+        lossless = [vocab.decode(values[a:b]) == data.tobytes()
+                    for data, a, b in zip(byte_text.byte_arrays(texts), bounds, bounds[1:])]
+        return pa.StructArray.from_arrays([pieces, pa.array(lossless, pa.bool_())], ["piece_ids", "lossless"])
+
+    kind = "struct<piece_ids:array<int>,lossless:boolean>"
+    return F.arrow_udf(sample, kind).asNondeterministic()(text, F.xxhash64(F.lit(seed), key))
+
+
 def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pieces of every document, and whether they decode to exactly its text."""
     docs = spark.read.parquet(table_path(data_dir, "documents")).select("doc_id", "text")
-    model_file = default_model()
-    return (encode_documents(docs, model_file)
-            .withColumn("lossless", decode(F.col("piece_ids"), model_file).eqNullSafe(F.col("text")))
-            .select("doc_id", F.size("piece_ids").alias("n_pieces"), "lossless", "piece_ids"))
+    coded = docs.select("doc_id", encode_checked(F.col("text"), F.col("doc_id"), default_model()).alias("coded"))
+    return coded.select("doc_id", F.size("coded.piece_ids").alias("n_pieces"), "coded.lossless", "coded.piece_ids")

@@ -72,6 +72,16 @@ def test_long_stretches_without_blanks_are_drawn_whole(spark):
     assert abs(whole[:, 15:150].mean() - whole[:, 150:285].mean()) < 0.02
 
 
+def test_checked_pieces_are_those_of_encoding(odd_docs, no_docs):
+    model = piece_sampling.default_model()
+    coded = piece_sampling.encode_documents(odd_docs, model).select("doc_id", "piece_ids").collect()
+    checked = odd_docs.select("doc_id", piece_sampling.encode_checked(F.col("text"), F.col("doc_id"), model).alias("c"))
+    rows = checked.select("doc_id", "c.piece_ids", "c.lossless").collect()
+    assert sorted(map(repr, ((r.doc_id, r.piece_ids) for r in rows))) == sorted(map(repr, ((r.doc_id, r.piece_ids) for r in coded)))
+    assert all(r.lossless for r in rows)
+    assert no_docs.select(piece_sampling.encode_checked(F.col("text"), F.col("doc_id"), model)).count() == 0
+
+
 def test_each_text_is_sampled_once(odd_docs, capfd):
     model = piece_sampling.default_model()
     coded = piece_sampling.encode_documents(odd_docs, model)
