@@ -1,13 +1,15 @@
-"""Removal of repeated lines or paragraphs by hashes of their normalised text.
+"""Removal of repeated passages by hashes of their normalised lines and clauses.
 
-Every unit of every document is hashed after normalisation. Equal hashes are
-grouped over the whole corpus, the earliest unit of each group stays, and all
+Every text is cut into units, which are normalised and hashed. Consecutive
+units form passages just long enough to be worth removing. Equal passages are
+grouped over the whole corpus, the earliest of each group stays, and all
 others are cut out of their documents, with their original offsets on record.
 """
 
 from __future__ import annotations
 
 import re
+from itertools import accumulate
 
 import pyarrow as pa
 import xxhash
@@ -16,25 +18,47 @@ from pyspark.sql import functions as F
 
 from playstats.session import table_path
 
-# What ends a unit: a line feed, or one with further blank lines.
-SEPARATORS = {"line": r"\n", "paragraph": r"\n(?:[ \t\r]*\n)+"}
-_UNITS = "array<struct<digest:binary,start:int,end:int>>"
-
-
-def _split_units(separator: str, min_bytes: int):
+# What ends a unit: a line feed, one with further blank lines, or a line feed or punctuation within a line.
+SEPARATORS = {"line": r"\n", "paragraph": r"\n(?:[ \t\r]*\n)+", "clause": r"\n|(?<=[.!?,;:])\s+|(?<=[。！？，、；：])"}
+_PASSAGES = "array<struct<digest:bigint,start:int,end:int>>"
+
+
+def _shortest_passages(sizes: list[int], min_bytes: int) -> set[tuple[int, int]]:
+    """From each unit on, and up to each unit, the fewest units (first, behind last) that hold ``min_bytes``."""
+    total, found = [0, *accumulate(sizes)], set()
+    end = 0
+    for first in range(len(sizes)):
+        while end < len(sizes) and total[end] - total[first] < min_bytes:
+            end += 1
+        if total[end] - total[first] < min_bytes:
+            break
+        found.add((first, end))
+    first = 0
+    for end in range(1, len(total)):
+        while total[end] - total[first + 1] >= min_bytes:
+            first += 1
+        if total[end] - total[first] >= min_bytes:
+            found.add((first, end))
+    return found
+
+
+def _passages(separator: str, min_bytes: int):
     ends = re.compile(separator)
 
     def split(texts: pa.Array) -> pa.Array:
         rows = []
         for text in texts.to_pylist():
-            units, start = [], 0
-            for end, following in [*((m.start(), m.end()) for m in ends.finditer(text or "")), (len(text or ""),) * 2]:
-                content = " ".join(text[start:end].lower().split()).encode() if text else b""
-                if len(content) >= min_bytes:
-                    units.append({"digest": xxhash.xxh3_128_digest(content), "start": start, "end": following})
-                start = following
-            rows.append(units)
-        kind = pa.struct([("digest", pa.binary()), ("start", pa.int32()), ("end", pa.int32())])
+            text, units, start = text or "", [], 0
+            for end in [*(m.end() for m in ends.finditer(text)), len(text)]:
+                content = " ".join(text[start:end].lower().split()).encode()
+                if content:
+                    units.append((start, end, len(content), xxhash.xxh3_128_digest(content)))
+                start = end
+            digests = b"".join(unit[3] for unit in units)
+            rows.append([{"digest": xxhash.xxh3_64_intdigest(digests[16 * a:16 * b]) - 2**63,
+                          "start": units[a][0], "end": units[b - 1][1]}
+                         for a, b in _shortest_passages([unit[2] for unit in units], min_bytes)])
+        kind = pa.struct([("digest", pa.int64()), ("start", pa.int32()), ("end", pa.int32())])
         return pa.array(rows, pa.list_(kind))
 
     return split
@@ -47,38 +71,56 @@ def without_spans(text: Column, spans: Column) -> Column:
     return F.array_join(F.zip_with(starts, ends, lambda a, b: F.substring(text, a + 1, b - a).cast("string")), "")
 
 
-def remove_repeated_units(docs: DataFrame, unit: str = "line", min_bytes: int = 8) -> DataFrame:
-    """Cut every repeated line or paragraph but its earliest occurrence out of ``text``.
-
-    Units are equal if their words are, in any case and spacing. The earliest
-    is that of the smallest ``doc_id``, then the first in the text; a null id
-    comes last. Units under ``min_bytes`` bytes, which are blank or hold a
-    bracket or a word, stay; bytes are counted after normalisation, since many
-    scripts put no blanks between words. Rows that agree in both id and text
-    count as one document and keep the same units.
-    Adds ``removed``, the cut spans as
-    original character offsets (start, end), each with the separator behind
-    it. A null text stays null. The column replaces one of the same name.
+def _merged(spans: pa.Array) -> pa.Array:
+    """Sorted spans with those that touch or overlap made one."""
+    rows = []
+    for found in spans.to_pylist():
+        joined = []
+        for span in sorted(found or [], key=lambda s: s["start"]):
+            if joined and span["start"] <= joined[-1]["end"]:
+                joined[-1]["end"] = max(joined[-1]["end"], span["end"])
+            else:
+                joined.append(span)
+        rows.append(joined)
+    return pa.array(rows, pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])))
+
+
+def remove_repeated_units(docs: DataFrame, unit: str = "clause", min_bytes: int = 200) -> DataFrame:
+    """Cut every repeated passage but its earliest occurrence out of ``text``.
+
+    A passage is a stretch of consecutive units (``clause``, ``line`` or
+    ``paragraph``) with ``min_bytes`` bytes or more, counted after
+    normalisation, since many scripts put no blanks between words. Shorter
+    repeats, such as a licence line that stands alone, stay. Passages are
+    equal if their units have the same words, in any case and spacing. The
+    earliest is that of the smallest ``doc_id``, then the first in the text; a
+    null id comes last. Where a text repeats itself at once, one round of the
+    repeated units stays. Rows that agree in both id and text count as one
+    document and keep the same units.
+    Adds ``removed``, the cut spans as original character offsets (start,
+    end), each with the separator behind it. A null text stays null. The
+    column replaces one of the same name.
     """
-    split = F.arrow_udf(_split_units(SEPARATORS[unit], min_bytes), _UNITS)
+    split = F.arrow_udf(_passages(SEPARATORS[unit], min_bytes), _PASSAGES)
+    merge = F.arrow_udf(_merged, "array<struct<start:int,end:int>>")
     key = F.struct(F.col("doc_id").isNull().alias("no_id"), F.col("doc_id").alias("id"),
                    F.xxhash64("text").alias("text"))
-    units = (docs.select(key.alias("doc"), F.explode(split("text")).alias("u"))
-             .select("doc", "u.digest", "u.start", "u.end"))
-    first = (units.groupBy("digest").agg(F.min(F.struct("doc", "start")).alias("first"),
-                                         F.max(F.struct("doc", "start")).alias("last"))
-             .filter("first < last").select("digest", "first"))
-    removed = (units.join(first, "digest").filter(F.struct("doc", "start") > F.col("first"))
-               .groupBy("doc").agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("removed")))
+    passages = (docs.select(key.alias("doc"), F.explode(split("text")).alias("p"))
+                .select("doc", "p.digest", "p.start", "p.end"))
+    first = (passages.groupBy("digest").agg(F.min(F.struct("doc", "start")).alias("first"), F.count(F.lit(1)).alias("n"))
+             .filter("n > 1").select("digest", "first"))
+    removed = (passages.join(first, "digest").filter(F.struct("doc", "start") > F.col("first"))
+               .groupBy("doc").agg(F.collect_set(F.struct("start", "end")).alias("found"))
+               .select(F.col("doc").alias("_of"), merge("found").alias("removed")))
     own = docs.withColumn("_doc", key).drop("removed")
-    joined = own.join(removed.withColumnRenamed("doc", "_of"), F.col("_doc") == F.col("_of"), "left").drop("_doc", "_of")
+    joined = own.join(removed, F.col("_doc") == F.col("_of"), "left").drop("_doc", "_of")
     return joined.withColumns({
         "removed": F.coalesce("removed", F.array().cast("array<struct<start:int,end:int>>")),
         "text": F.when(F.col("removed").isNull(), F.col("text")).otherwise(without_spans(F.col("text"), F.col("removed")))})
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the lines that an earlier document or line already holds."""
+    """Every document without the passages that an earlier document or place already holds."""
     docs = spark.read.parquet(table_path(data_dir, "documents")).select("doc_id", "text")
     return remove_repeated_units(docs).select(
         "doc_id", F.size("removed").cast("bigint").alias("n_removed"), "removed", "text")

@@ -140,7 +140,7 @@ def test_repeated_strings_equal_a_plain_scan(odd_docs, no_docs):
 # Lines
 
 def test_repeated_lines_keep_the_earliest(odd_docs, no_docs):
-    cut = line_hashing.remove_repeated_units(odd_docs)
+    cut = line_hashing.remove_repeated_units(odd_docs, "line", 100)
     rows = by_id(cut)
     assert rows[1].text == " ".join(PROSE) and rows[2].text == "" and rows[4].text is None
     assert rows[10].text == odd_docs.filter("doc_id = 10").first().text.split("\n")[0] + "\n"
@@ -150,11 +150,38 @@ def test_repeated_lines_keep_the_earliest(odd_docs, no_docs):
     assert line_hashing.remove_repeated_units(no_docs).count() == 0
 
 
-def test_repeated_lines_of_few_words_go(spark):
+def test_only_long_repeats_go(spark):
     short, unspaced = "Licensed under the MIT license.", "東京は日本の首都であり世界でも最大級の都市の一つである。" * 3
-    docs = spark.createDataFrame([(i, f"{short}\n}}\n\n{unspaced}\nown {i}") for i in (1, 2)], "doc_id int, text string")
+    docs = spark.createDataFrame([(i, f"{short}\nown {i}\n{unspaced}\nown {i}") for i in (1, 2)], "doc_id int, text string")
     rows = by_id(line_hashing.remove_repeated_units(docs))
-    assert rows[1].text == f"{short}\n}}\n\n{unspaced}\nown 1" and rows[2].text == "}\n\nown 2"
+    assert rows[1].text == f"{short}\nown 1\n{unspaced}\nown 1" and rows[2].text == f"{short}\nown 2\nown 2"
+    rows = by_id(line_hashing.remove_repeated_units(docs, min_bytes=8))
+    assert rows[2].text == "own 2\nown 2"
+
+
+def test_repeated_passages_equal_a_plain_scan(spark):
+    """Every stretch of 30 bytes or more that an earlier place holds goes, whatever stands around it."""
+    draw = np.random.default_rng(3)
+    units = ["one two three. ", "Four,  five; ", "six! ", "\n", "seven eight nine ten eleven\n", "a. ", "twelve thirteen, "]
+    texts = ["".join(units[i] for i in draw.integers(0, len(units), draw.integers(0, 14))) for _ in range(40)]
+    rows = by_id(line_hashing.remove_repeated_units(
+        spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string"), min_bytes=30))
+    seen, cut = set(), 0
+    for number, text in enumerate(texts):
+        parts = [p for p in re.findall(r".*?(?:\n|[.!?,;:]\s+|$)", text, re.S) if p]
+        plain, gone = [" ".join(p.lower().split()) for p in parts], set()
+        for first in range(len(parts)):
+            for end in range(first + 1, len(parts) + 1):
+                passage = tuple(p for p in plain[first:end] if p)
+                if plain[first] and plain[end - 1] and len("".join(passage).encode()) >= 30:
+                    gone.update(range(first, end) if passage in seen else ())
+            # Only now, so that no passage counts as a repeat of itself.
+            seen.update(tuple(p for p in plain[first:end] if p) for end in range(first + 1, len(parts) + 1) if plain[first])
+        assert rows[number].text == "".join(p for i, p in enumerate(parts) if i not in gone)
+        assert rows[number].text == "".join(
+            c for i, c in enumerate(text) if not any(s.start <= i < s.end for s in rows[number].removed))
+        cut += len(gone)
+    assert cut > 50
 
 
 def test_similar_lines_keep_the_earliest(odd_docs, no_docs):
