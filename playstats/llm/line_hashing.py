@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playstats.session import table_path
+from playstats.session import checkpoint_dir, table_path
 
 # What ends a unit: a line feed, one with further blank lines, or a line feed or punctuation within a line.
 SEPARATORS = {"line": r"\n", "paragraph": r"\n(?:[ \t\r]*\n)+", "clause": r"\n|(?<=[.!?,;:])\s+|(?<=[。！？，、；：])"}
@@ -107,9 +107,12 @@ def remove_repeated_units(docs: DataFrame, unit: str = "clause", min_bytes: int
                    F.xxhash64("text").alias("text"))
     passages = (docs.select(key.alias("doc"), F.explode(split("text")).alias("p"))
                 .select("doc", "p.digest", "p.start", "p.end"))
-    first = (passages.groupBy("digest").agg(F.min(F.struct("doc", "start")).alias("first"), F.count(F.lit(1)).alias("n"))
-             .filter("n > 1").select("digest", "first"))
-    removed = (passages.join(first, "digest").filter(F.struct("doc", "start") > F.col("first"))
+    # Few passages repeat, so their places are compared only once bare counts have told which do.
+    checkpoint_dir(docs.sparkSession)
+    counts = passages.groupBy("digest").count().filter("count > 1")
+    repeats = passages.join(counts, "digest", "left_semi").checkpoint()
+    first = repeats.groupBy("digest").agg(F.min(F.struct("doc", "start")).alias("first"))
+    removed = (repeats.join(first, "digest").filter(F.struct("doc", "start") > F.col("first"))
                .groupBy("doc").agg(F.collect_set(F.struct("start", "end")).alias("found"))
                .select(F.col("doc").alias("_of"), merge("found").alias("removed")))
     own = docs.withColumn("_doc", key).drop("removed")
