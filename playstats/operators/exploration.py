@@ -3,8 +3,8 @@
 Exact quartiles of columns with few distinct values (play counts, day gaps,
 durations) use Spark's exact ``percentile``, whose buffer holds one entry per
 distinct value. Columns with about one distinct value per row (ids, times)
-use ``exact_quantiles``: a range-partitioned sort and a global rank per row,
-so no task ever holds more than its own partition.
+use ``exact_quantiles``: counted values, range-partitioned and ranked by their
+weight, so no task holds more than its own partition, however often one value occurs.
 """
 
 from __future__ import annotations
@@ -16,7 +16,6 @@ from playstats.functions import flag_mean, timestamp_to_epoch_seconds
 from playstats.session import checkpoint_dir
 
 QUARTILES = (0.25, 0.5, 0.75)
-ROW_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
 
 def table_shape(df: DataFrame) -> DataFrame:
@@ -41,82 +40,50 @@ def _as_number(df: DataFrame, column: str):
 def exact_quantiles(values: DataFrame, column: str, probs=QUARTILES, partitions: int | None = None) -> DataFrame:
     """Exact quantiles of one numeric column, interpolated linearly at p x (n - 1).
 
-    The non-null values are range-partitioned and sorted; each partition's
-    size gives its offset, so every value gets its global rank without a
-    single-partition window. Only the one or two values around each target
-    rank are kept, and the result is one row with a column per probability
-    (``q0``, ``q1``, ...).
+    One row with a column per probability (``q0``, ``q1``, ...); no row
+    without a value.
     """
-    spark = values.sparkSession
-    checkpoint_dir(spark)
-    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    v = values.select(F.col(column).cast("double").alias("v")).where(F.col("v").isNotNull())
-    ranked = (v.repartitionByRange(parts, "v").sortWithinPartitions("v")
-              .withColumn("_mid", F.monotonically_increasing_id()))
-    ranked = ranked.select("v", F.shiftright("_mid", ROW_BITS).alias("_part"),
-                           F.col("_mid").bitwiseAND(F.lit((1 << ROW_BITS) - 1)).alias("_idx"))
-    ranked = ranked.checkpoint(eager=True)
-    sizes = ranked.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
-    offsets = sizes.withColumn(
-        "_offset", F.sum("_size").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)))
-    offsets = offsets.select("_part", F.coalesce("_offset", F.lit(0)).alias("_offset"))
-    total = sizes.agg(F.sum("_size").alias("n"))
-    n_col = total.scalar()
-    targets = []
-    for i, p in enumerate(probs):
-        pos = F.lit(p) * (n_col - 1)
-        targets.append((i, F.floor(pos).cast("long"), F.ceil(pos).cast("long"), pos))
-    with_rank = ranked.join(F.broadcast(offsets), "_part").select(
-        "v", (F.col("_offset") + F.col("_idx")).alias("_rank"))
-    wanted = F.lit(False)
-    for _, lo, hi, _pos in targets:
-        wanted = wanted | (F.col("_rank") == lo) | (F.col("_rank") == hi)
-    picked = with_rank.where(wanted)
-    aggs = []
-    for i, lo, hi, pos in targets:
-        v_lo = F.max(F.when(F.col("_rank") == lo, F.col("v")))
-        v_hi = F.max(F.when(F.col("_rank") == hi, F.col("v")))
-        frac = pos - F.floor(pos)
-        aggs.append((v_lo + (v_hi - v_lo) * frac).alias(f"q{i}"))
-    return picked.agg(*aggs)
+    keyed = values.select(F.lit(0).alias("_all"), F.col(column).alias("_value"))
+    return grouped_exact_quantiles(keyed, "_all", "_value", probs, partitions).drop("_all")
 
 
 def grouped_exact_quantiles(values: DataFrame, key: str, value: str, probs=QUARTILES,
                             partitions: int | None = None) -> DataFrame:
-    """Exact interpolated quantiles of ``value`` for every ``key`` in one sort.
+    """Exact interpolated quantiles of ``value`` for every ``key``, from weighted ranks.
 
-    Rows are range-partitioned on (key, value) and sorted; the size and first
-    index of each (key, partition) block give every row its rank within its
-    key. The block table has at most keys x partitions rows, so it is
-    broadcast. One row per key with columns ``q0``, ``q1``, ...
+    Equal values are counted first, so one that most rows share is a single
+    row from then on. The counted values are range-partitioned; the total of
+    each (key, partition) block tells which blocks hold the wanted ranks, and
+    only those are ranked value by value. The block table has at most keys x
+    partitions rows. One row per key with columns ``q0``, ``q1``, ...
     """
     spark = values.sparkSession
     checkpoint_dir(spark)
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    v = values.select(F.col(key), F.col(value).cast("double").alias("v")).where(F.col("v").isNotNull())
-    ranked = (v.repartitionByRange(parts, key, "v").sortWithinPartitions(key, "v")
-              .withColumn("_mid", F.monotonically_increasing_id()))
-    ranked = ranked.select(key, "v", F.shiftright("_mid", ROW_BITS).alias("_part"),
-                           F.col("_mid").bitwiseAND(F.lit((1 << ROW_BITS) - 1)).alias("_idx"))
-    ranked = ranked.checkpoint(eager=True)
-    blocks = ranked.groupBy(key, "_part").agg(F.count(F.lit(1)).alias("_size"), F.min("_idx").alias("_start"))
+    counted = (values.select(key, F.col(value).cast("double").alias("v")).where(F.col("v").isNotNull())
+               .groupBy(key, "v").agg(F.count(F.lit(1)).alias("_rows"))
+               .repartitionByRange(parts, key, "v").withColumn("_part", F.spark_partition_id()).checkpoint(eager=True))
     before = Window.partitionBy(key).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = blocks.select(key, "_part", "_start",
-                           F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"),
-                           F.sum("_size").over(Window.partitionBy(key)).alias("_n"))
-    with_rank = ranked.join(F.broadcast(blocks), [key, "_part"]).select(
-        key, "v", "_n", (F.col("_offset") + F.col("_idx") - F.col("_start")).alias("_rank"))
-    positions = [(F.lit(p) * (F.col("_n") - 1)) for p in probs]
+    blocks = (counted.groupBy(key, "_part").agg(F.sum("_rows").alias("_size"))
+              .withColumn("_offset", F.coalesce(F.sum("_size").over(before), F.lit(0)))
+              .withColumn("_n", F.sum("_size").over(Window.partitionBy(key))))
+    positions = [F.lit(p) * (F.col("_n") - 1) for p in probs]
+
+    def holds(rank, start, size):
+        return (rank >= F.col(start)) & (rank < F.col(start) + F.col(size))
+
     wanted = F.lit(False)
     for pos in positions:
-        wanted = wanted | (F.col("_rank") == F.floor(pos)) | (F.col("_rank") == F.ceil(pos))
+        wanted = wanted | holds(F.floor(pos), "_offset", "_size") | holds(F.ceil(pos), "_offset", "_size")
+    upto = Window.partitionBy(key, "_part").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = (counted.join(F.broadcast(blocks.where(wanted)), [key, "_part"])
+              .withColumn("_first", F.col("_offset") + F.sum("_rows").over(upto) - F.col("_rows")))
     aggs = []
     for i, pos in enumerate(positions):
-        lo = F.max(F.when(F.col("_rank") == F.floor(pos), F.col("v")))
-        hi = F.max(F.when(F.col("_rank") == F.ceil(pos), F.col("v")))
-        frac = F.first(pos - F.floor(pos))
-        aggs.append((lo + (hi - lo) * frac).alias(f"q{i}"))
-    return with_rank.where(wanted).groupBy(key).agg(*aggs)
+        lo = F.max(F.when(holds(F.floor(pos), "_first", "_rows"), F.col("v")))
+        hi = F.max(F.when(holds(F.ceil(pos), "_first", "_rows"), F.col("v")))
+        aggs.append((lo + (hi - lo) * F.first(pos - F.floor(pos))).alias(f"q{i}"))
+    return ranked.groupBy(key).agg(*aggs)
 
 
 NUMERIC_COLUMNS = ("event_id", "user_id", "stream_duration_seconds", "stream_timestamp")

@@ -1,10 +1,11 @@
-"""How users listen over time: sessions and retention."""
+"""How users listen over time: sessions, retention and changes of tier."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from playstats import schemas
 from playstats.functions import month_start
 
 
@@ -60,3 +61,27 @@ def retention_cohorts(fact: DataFrame) -> DataFrame:
     return grid.join(counts, ["cohort_month", "month_number"], "left").select(
         "cohort_month", "month_number", "cohort_users", active_users.alias("active_users"),
         (active_users / F.col("cohort_users")).alias("retention_rate"))
+
+
+def premium_conversion(fact: DataFrame) -> DataFrame:
+    """Users who turn from Free to Premium and back, per month.
+
+    A user's tier in a month is that of their latest play in it, and is
+    compared with their tier in the last month before in which they played,
+    however long ago. Plays without a time or with another tier do not count,
+    nor do users in their first month.
+    """
+    latest = F.struct("stream_timestamp", "event_id", "subscription_type")
+    tiers = (fact.where(F.col("stream_timestamp").isNotNull() & F.col("subscription_type").isin(schemas.ACCEPTED_TIERS))
+             .groupBy("user_id", month_start("stream_timestamp").alias("month"))
+             .agg(F.max(latest)["subscription_type"].alias("tier")))
+    earlier = F.lag("tier").over(Window.partitionBy("user_id").orderBy("month"))
+    was_free, was_premium = F.col("earlier") == "Free", F.col("earlier") == "Premium"
+    counts = tiers.withColumn("earlier", earlier).groupBy("month").agg(
+        F.count_if(was_free).alias("free_users"),
+        F.count_if(was_free & (F.col("tier") == "Premium")).alias("upgraded_users"),
+        F.count_if(was_premium).alias("premium_users"),
+        F.count_if(was_premium & (F.col("tier") == "Free")).alias("downgraded_users"))
+    rate = F.when(F.col("free_users") > 0, F.col("upgraded_users") / F.col("free_users")).otherwise(0.0)
+    return counts.select("month", "free_users", "upgraded_users", rate.alias("conversion_rate"),
+                         "premium_users", "downgraded_users")

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from playstats import schemas
 from playstats.operators import incremental as inc
 from playstats.operators import play_sums, quality, star
+from playstats.plans.common import published
 from playstats.plans.context import PlayData
 from playstats.plans.fact_store import FACT_SCHEMA, FactStore, append_record, read_records
 from playstats.session import fresh_dir
@@ -44,6 +45,13 @@ def run_incremental_load(data: PlayData, root: str) -> FactStore:
     return store
 
 
+def fact_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair job: the fact rebuilt from everything delivered, with the late plays and corrections that merges skip."""
+    data = PlayData(spark, data_dir)
+    deliveries = data.fact.withColumn("batch_id", F.lit(0)).unionByName(inc.staged_increments(data.increments_raw))
+    return published(spark, inc.latest_versions(deliveries), "fct_streams", partition_by=["stream_date"], spread_by="event_id")
+
+
 def incremental_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact after merging every delivery."""
     store = run_incremental_load(PlayData(spark, data_dir), fresh_dir(spark, "incremental_fact_load"))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playstats import schemas
-from playstats.operators import listeners, marts, quality, star
+from playstats.operators import listeners, marts, quality, recommendations, star
 from playstats.plans.common import published
 from playstats.plans.context import PlayData
 from playstats.session import fresh_dir
@@ -215,6 +215,18 @@ def retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     return published(spark, listeners.retention_cohorts(PlayData(spark, data_dir).fact), "mart_retention_cohorts")
 
 
+def premium_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many listeners turn from Free to Premium each month, and how many go back."""
+    return listeners.premium_conversion(PlayData(spark, data_dir).fact)
+
+
+def track_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten unplayed tracks for every user, by taste learnt from all plays; both are stored as tables."""
+    data = PlayData(spark, data_dir)
+    taste = published(spark, recommendations.listening_taste(data.events_staged, data.tracks), "listening_taste")
+    return published(spark, recommendations.recommend_tracks(taste), "track_recommendations")
+
+
 def not_null_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls in each of the fact's ten required columns."""
     return quality.not_null_check(PlayData(spark, data_dir).fact, schemas.FACT_COLUMNS)

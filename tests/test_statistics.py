@@ -80,3 +80,11 @@ def test_global_positions_equal_a_plain_sort(spark):
     got = [(r["position"], r["id"]) for r in global_positions(df, order, partitions=7).collect()]
     want = sorted(rows, key=lambda r: (r[1] is not None, -(r[1] or 0), r[0]))
     assert sorted(got) == [(i + 1, r[0]) for i, r in enumerate(want)]
+
+
+def test_quartiles_with_one_value_on_most_rows(spark):
+    rows = [("a", 7.0)] * 3000 + [("a", float(i)) for i in range(1000)] + [("b", 1.0), ("b", 2.0), ("c", None)]
+    df = spark.createDataFrame(rows, "k string, x double")
+    got = {r["k"]: [r["q0"], r["q1"], r["q2"]] for r in exploration.grouped_exact_quantiles(df, "k", "x", partitions=5).collect()}
+    values = [x for k, x in rows if k == "a"]
+    assert got == {"a": list(np.quantile(values, [0.25, 0.5, 0.75])), "b": [1.25, 1.5, 1.75]}
