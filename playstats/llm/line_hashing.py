@@ -103,18 +103,23 @@ def remove_repeated_units(docs: DataFrame, unit: str = "clause", min_bytes: int
     """
     split = F.arrow_udf(_passages(SEPARATORS[unit], min_bytes), _PASSAGES)
     merge = F.arrow_udf(_merged, "array<struct<start:int,end:int>>")
-    key = F.struct(F.col("doc_id").isNull().alias("no_id"), F.col("doc_id").alias("id"),
-                   F.xxhash64("text").alias("text"))
+    doc = ["no_id", "id", "content"]
+    key = F.struct(F.col("doc_id").isNull().alias("no_id"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("content"))
+    # Flat rows with start and end in one number: there is about one passage for every 17 bytes of text.
+    place = F.shiftleft(F.col("p.start").cast("bigint"), 32) + F.col("p.end")
     passages = (docs.select(key.alias("doc"), F.explode(split("text")).alias("p"))
-                .select("doc", "p.digest", "p.start", "p.end"))
+                .select("doc.*", "p.digest", place.alias("place")))
     # Few passages repeat, so their places are compared only once bare counts have told which do.
     checkpoint_dir(docs.sparkSession)
     counts = passages.groupBy("digest").count().filter("count > 1")
     repeats = passages.join(counts, "digest", "left_semi").checkpoint()
-    first = repeats.groupBy("digest").agg(F.min(F.struct("doc", "start")).alias("first"))
-    removed = (repeats.join(first, "digest").filter(F.struct("doc", "start") > F.col("first"))
-               .groupBy("doc").agg(F.collect_set(F.struct("start", "end")).alias("found"))
-               .select(F.col("doc").alias("_of"), merge("found").alias("removed")))
+    first = repeats.groupBy("digest").agg(F.min(F.struct(*doc, "place")).alias("first"))
+    span = F.struct(F.shiftright("place", 32).cast("int").alias("start"),
+                    F.col("place").bitwiseAND(F.lit(2**32 - 1)).cast("int").alias("end"))
+    # Moved to their documents as they are: half-built lists would take several times the space.
+    removed = (repeats.join(first, "digest").filter(F.struct(*doc, "place") > F.col("first")).select(*doc, "place")
+               .repartition(*doc).groupBy(*doc).agg(F.collect_set(span).alias("found"))
+               .select(F.struct(*doc).alias("_of"), merge("found").alias("removed")))
     own = docs.withColumn("_doc", key).drop("removed")
     joined = own.join(removed, F.col("_doc") == F.col("_of"), "left").drop("_doc", "_of")
     return joined.withColumns({
