@@ -296,39 +296,70 @@ def _newest_first() -> list[Column]:
             + _remaining_order(["stream_timestamp", "event_id"]))
 
 
+def _first_needed(counts: DataFrame, slot: str, n: int):
+    """Of few rows (``slot``, ``n``), the latest slot with at least ``n`` plays in it and after it, and the plays after it.
+
+    None if all slots together hold fewer.
+    """
+    after = 0
+    for row in counts.orderBy(F.col(slot).desc()).collect():
+        if after + row["n"] >= n:
+            return row[slot], after
+        after += row["n"]
+    return None
+
+
 def recent_plays(plays: DataFrame, n: int = 100_000) -> DataFrame:
     """The n most recent plays with their 1-based place.
 
-    Plays are counted per date first (one small row per date) to find the
-    earliest date the newest n plays can reach; only plays from that date
-    on are kept (the time bound is pushed into the scan) and numbered with a
-    range-partitioned sort. No task receives more than its own range, unlike
-    a take-ordered plan where every input task would send up to n rows to a
-    single task.
+    Plays are counted per date, and those of the earliest date needed per
+    minute, to find the minute that the newest n plays reach back to. Only
+    plays from then on are sorted (the time bound is pushed into the scan),
+    in ranges, so that no task receives all of them.
     """
     timed = plays.where(F.col("stream_timestamp").isNotNull())
-    per_day = (timed.groupBy(F.to_date("stream_timestamp").alias("day"))
-               .agg(F.count(F.lit(1)).alias("n")).orderBy(F.col("day").desc()).collect())
-    cutoff, seen = None, 0
-    for row in per_day:
-        cutoff, seen = row["day"], seen + row["n"]
-        if seen >= n:
-            break
-    if cutoff is not None:
-        timed = timed.where(F.col("stream_timestamp") >= ntz_literal(
-            dt.datetime.combine(cutoff, dt.time())))
+    time = F.col("stream_timestamp")
+    days = timed.groupBy(F.to_date(time).alias("day")).agg(F.count(F.lit(1)).alias("n"))
+    found = _first_needed(days, "day", n)
+    if found:
+        day, after = found
+        midnight = dt.datetime.combine(day, dt.time())
+        minutes = (timed.where((time >= ntz_literal(midnight)) & (time < ntz_literal(midnight + dt.timedelta(days=1))))
+                   .groupBy((F.hour(time) * 60 + F.minute(time)).alias("minute")).agg(F.count(F.lit(1)).alias("n")))
+        minute, _ = _first_needed(minutes, "minute", n - after)
+        timed = timed.where(time >= ntz_literal(midnight + dt.timedelta(minutes=minute)))
     numbered = global_positions(timed, _newest_first())
     return (numbered.where(F.col("position") <= n)
             .select(F.col("position").cast("int").alias("position"), *schemas.ENRICHED_COLUMNS))
 
 
-def preview_plays(filtered: DataFrame, n: int = 100) -> DataFrame:
-    """The n newest filtered rows per selection, without the explicit column.
+def _newest_days(plays: DataFrame, selections: DataFrame, n: int) -> DataFrame:
+    """The selections, with dates narrowed to the days that their newest n plays can lie on.
+
+    Plays are counted by tier, device, genre and day, and the selections are
+    joined to the counts. A selection that admits fewer than n plays keeps its dates.
+    """
+    counts = (plays.groupBy("subscription_type", "device_type", "track_genre", F.to_date("stream_timestamp").alias("day"))
+              .agg(F.count(F.lit(1)).alias("n")))
+    days = match_selections(counts, selections, F.col("day")).groupBy("selection_id", "day").agg(F.sum("n").alias("n"))
+    newest = Window.partitionBy("selection_id").orderBy(F.col("day").desc_nulls_last())
+    since = (days.withColumn("plays", F.sum("n").over(newest)).where(F.col("plays") >= n)
+             .groupBy("selection_id").agg(F.max("day").alias("_since")))
+    bounded = F.col("start_date").isNotNull() & F.col("end_date").isNotNull()
+    narrowed = F.col("_since").isNotNull()
+    return selections.join(since, "selection_id", "left").withColumns({
+        "start_date": F.when(narrowed, F.col("_since")).otherwise(F.col("start_date")),
+        "end_date": F.when(narrowed & ~bounded, F.lit(dt.date.max)).otherwise(F.col("end_date"))}).drop("_since")
+
+
+def preview_plays(plays: DataFrame, selections: DataFrame, n: int = 100) -> DataFrame:
+    """The n newest plays that each selection admits, without the explicit column.
 
+    Only plays of the days that can hold them are paired with a selection.
     The rank filter is planned as a group limit that keeps at most n rows per
-    selection in every task before the shuffle, so a selection covering all
-    plays never gathers them in one task.
+    selection in every task before the shuffle.
     """
+    filtered = filter_plays(plays, _newest_days(plays, selections, n).checkpoint())
     w = Window.partitionBy("selection_id").orderBy(*_newest_first())
     cols = [c for c in schemas.ENRICHED_COLUMNS if c != "explicit"]
     return (filtered.withColumn("position", F.row_number().over(w))

@@ -168,7 +168,8 @@ def high_volume_genres(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def preview_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 100 newest filtered rows per selection."""
-    return dash.preview_plays(SelectionData(spark, data_dir).filtered, 100)
+    selected = SelectionData(spark, data_dir)
+    return dash.preview_plays(selected.valid, selected.data.selections, 100)
 
 
 def monthly_listeners_approx(spark: SparkSession, data_dir: str) -> DataFrame:

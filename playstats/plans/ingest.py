@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from playstats import schemas
 from playstats.functions import timestamp_to_epoch_micros
 from playstats.operators import exploration, quality, staging
+from playstats.plans.common import published
 from playstats.plans.context import PlayData
 from playstats.session import fresh_dir
 from playstats.sources import (enforce_schema, land_raw, load_bronze, load_result_frame, read_table,
@@ -77,19 +78,17 @@ def catalog_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def land_raw_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The delivered catalog stored unchanged as the raw dataset."""
+    """The delivered catalog stored unchanged; table ``raw_music_metadata`` is always the latest copy."""
     data = PlayData(spark, data_dir)
     dest = fresh_dir(spark, "raw_catalog")
-    land_raw(spark, data.path(data.CATALOG), dest)
+    land_raw(spark, data.path(data.CATALOG), dest, table="raw_music_metadata")
     return spark.read.parquet(dest)
 
 
 def clean_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned catalog, written to the processed area and read back; logs the cleaning report."""
+    """The cleaned catalog, stored as table ``processed_music_metadata`` in place of the last one; logs the cleaning report."""
     data = PlayData(spark, data_dir)
-    dest = fresh_dir(spark, "processed_catalog")
-    write_parquet(data.catalog_clean, dest)
-    processed = spark.read.parquet(dest)
+    processed = published(spark, data.catalog_clean, "processed_music_metadata")
     log.info("catalog cleaning: %s", quality.cleaning_report(data.catalog_raw, processed).first().asDict())
     return processed
 

@@ -15,7 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playstats import schemas
+from playstats.functions import epoch_micros_to_timestamp
 from playstats.operators import incremental as inc
+from playstats.operators import delivery_audit as audit
 from playstats.operators import play_sums, quality, star
 from playstats.plans.common import published
 from playstats.plans.context import PlayData
@@ -52,6 +54,15 @@ def fact_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return published(spark, inc.latest_versions(deliveries), "fct_streams", partition_by=["stream_date"], spread_by="event_id")
 
 
+def delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many plays of every delivery are new, corrected, re-sent, late or incomplete; the first load is delivery 0."""
+    data = PlayData(spark, data_dir)
+    increments = data.increments_raw
+    later = increments.select("batch_id", *[
+        epoch_micros_to_timestamp(c).alias(c) if c == "stream_timestamp" else F.col(c) for c in schemas.EVENT_COLUMNS])
+    return audit.audit_deliveries(data.events_staged.withColumn("batch_id", F.lit(0).cast("bigint")).unionByName(later))
+
+
 def incremental_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact after merging every delivery."""
     store = run_incremental_load(PlayData(spark, data_dir), fresh_dir(spark, "incremental_fact_load"))
@@ -213,7 +224,7 @@ def _store_marts(sums: PlaySums, tracks: DataFrame, root: str) -> dict[str, str]
     return paths
 
 
-def _publish(spark: SparkSession, root: str, batch_id: int, paths: dict[str, str]) -> None:
+def publish_together(spark: SparkSession, root: str, batch_id: int, paths: dict[str, str]) -> None:
     """Make these the current tables, all at once: readers follow the latest whole entry."""
     append_record(spark, f"{root}/_published", batch_id, [(batch_id, *item) for item in paths.items()], PUBLISHED_SCHEMA)
 
@@ -240,7 +251,7 @@ def run_incremental_marts(data: PlayData, root: str) -> dict[str, DataFrame]:
     def bring_up_to_date(batch_id: int) -> None:
         sums.update(store)
         if batch_id not in done:
-            _publish(spark, root, batch_id, _store_marts(sums, tracks, f"{root}/marts/batch={batch_id:06d}"))
+            publish_together(spark, root, batch_id, _store_marts(sums, tracks, f"{root}/marts/batch={batch_id:06d}"))
 
     if len(store.ledger()) == 1:
         bring_up_to_date(0)
@@ -296,7 +307,7 @@ def run_daily_refresh(data: PlayData, root: str, strict_gate: bool = False) -> D
             if strict_gate:
                 raise quality.QualityGateError(f"delivery {batch_id}: " + ", ".join(failed))
         else:
-            _publish(spark, root, batch_id, built)
+            publish_together(spark, root, batch_id, built)
         append_record(spark, f"{root}/_days", batch_id, [(batch_id,)], "batch_id bigint")
     rows = [(r["batch_id"], r["delivered_rows"], r["selected_rows"], r["merged_events"],
              r["replaced_rows"], r["fact_rows"]) for r in store.ledger() if r["batch_id"] > 0]

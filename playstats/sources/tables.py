@@ -150,14 +150,17 @@ def scan_table(spark: SparkSession, name: str) -> DataFrame:
     return spark.table(name)
 
 
-def land_raw(spark: SparkSession, source: str, dest: str, fmt: str = "parquet") -> int:
+def land_raw(spark: SparkSession, source: str, dest: str, fmt: str = "parquet", table: str | None = None) -> int:
     """Store a delivered dataset unchanged as raw Parquet, replacing an earlier copy.
 
-    Returns the number of rows landed. A missing source is an error.
+    With ``table``, the copy at ``dest`` also becomes the current one under
+    that name. Returns the number of rows landed. A missing source is an error.
     """
     if not path_exists(spark, source):
         raise FileNotFoundError(f"no source at {source}")
     df = spark.read.format(fmt).load(source)
+    if table:
+        return publish_table(df, table, dest)
     observation = Observation("land_raw")
     df.observe(observation, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(dest)
     return int(observation.get["rows"])

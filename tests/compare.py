@@ -8,10 +8,10 @@ import os
 
 import duckdb
 
-from playstats.plans import churn, dashboard, exploration, ingest, refresh, warehouse
+from playstats.plans import churn, dashboard, exploration, ingest, refresh, trusted, warehouse
 
 INPUT_TABLES = ["track_catalog", "listening_events", "event_increments", "filter_selections"]
-PLAN_MODULES = [ingest, warehouse, refresh, dashboard, exploration, churn]
+PLAN_MODULES = [ingest, warehouse, refresh, dashboard, exploration, churn, trusted]
 
 
 def query_function(name: str):

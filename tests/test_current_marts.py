@@ -109,7 +109,7 @@ def test_readers_see_the_last_whole_publication(spark, tmp_path):
     for batch_id in (1, 2):
         for name in ("users", "tracks"):
             spark.range(batch_id).write.parquet(f"{root}/{batch_id}/{name}")
-        refresh._publish(spark, root, batch_id, {name: f"{root}/{batch_id}/{name}" for name in ("users", "tracks")})
+        refresh.publish_together(spark, root, batch_id, {name: f"{root}/{batch_id}/{name}" for name in ("users", "tracks")})
     assert {name: df.count() for name, df in refresh.published_tables(spark, root).items()} == {"users": 2, "tracks": 2}
 
 
