@@ -23,6 +23,8 @@ BANDS = 12
 BAND_ROWS = 3
 # Most lines around a common hub that one task compares with each other.
 FAMILY = 1 << 13
+# Bytes of text that are hashed at once, few enough for the processor's cache.
+_BLOCK = 1 << 16
 _BINS = BANDS * BAND_ROWS
 _HALF = np.uint64(32)
 _EMPTY = np.uint64(2**64 - 1)
@@ -47,18 +49,21 @@ def line_bounds(data: np.ndarray, min_bytes: int) -> tuple[np.ndarray, np.ndarra
 def signatures(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """One row of MinHashes per line: the hashes fall into bins, and each bin keeps its smallest.
 
-    An empty bin takes over its neighbour's value.
+    An empty bin takes over the next value to its right, going round.
     """
     counts = ends - starts - SHINGLE_BYTES + 1
     first = np.cumsum(counts) - counts
     hashes = byte_text.mix(shingles(data)[np.repeat(starts - first, counts) + np.arange(counts.sum())])
     bins = (hashes >> _HALF) * np.uint64(_BINS) >> _HALF
-    cells = np.repeat(np.arange(len(starts)) * _BINS, counts) + bins.astype(np.int64)
+    cells = np.repeat(np.arange(len(starts)) * _BINS, counts) + bins.view(np.int64)
     lowest = np.full(len(starts) * _BINS, _EMPTY)
     np.minimum.at(lowest, cells, hashes)
     lowest = lowest.reshape(-1, _BINS)
-    while (empty := lowest == _EMPTY).any():
-        lowest = np.where(empty, np.roll(lowest, -1, axis=1), lowest)
+    sparse = np.flatnonzero((lowest == _EMPTY).any(axis=1))
+    places = np.where(lowest[sparse] == _EMPTY, 2 * _BINS, np.arange(_BINS))
+    twice = np.concatenate((places, places + _BINS), axis=1)
+    following = np.minimum.accumulate(twice[:, ::-1], axis=1)[:, ::-1][:, :_BINS] % _BINS
+    lowest[sparse] = np.take_along_axis(lowest[sparse], following, axis=1)
     return lowest
 
 
@@ -66,27 +71,40 @@ def band_keys(lowest: np.ndarray) -> np.ndarray:
     return byte_text.mix((lowest.reshape(-1, BANDS, BAND_ROWS) * _BAND_FACTORS).sum(axis=2, dtype=np.uint64))
 
 
+def _blocks(sizes: np.ndarray) -> list[tuple[int, int]]:
+    """Ranges of consecutive entries of about ``_BLOCK`` together; a larger entry is in a range of its own or ends one."""
+    if not len(sizes):
+        return []
+    block = np.cumsum(sizes) // _BLOCK
+    cuts = [0, *(np.flatnonzero(block[1:] != block[:-1]) + 1).tolist(), len(sizes)]
+    return list(zip(cuts, cuts[1:]))
+
+
 def _describe(min_bytes: int):
     def describe(texts: pa.Array) -> pa.Array:
+        every = list(byte_text.byte_arrays(texts))
         counts, nodes, starts, ends, keys = [], [], [], [], []
-        for data in byte_text.byte_arrays(texts):
-            data = byte_text.lower(data)
+        for a, b in _blocks(np.array([len(data) for data in every])):
+            # A line feed between the texts keeps their lines apart.
+            data = byte_text.lower(np.frombuffer(b"\n".join(every[a:b]), np.uint8))
+            begins = np.cumsum([0, *(len(text) + 1 for text in every[a:b])])
             start, end = line_bounds(data, min_bytes)
-            counts.append(len(start))
-            if len(start):
-                nodes.append(byte_text.span_hashes(byte_text.prefix_sums(data), start, end))
-                starts.append(start)
-                ends.append(end)
-                keys.append(band_keys(signatures(data, start, end)).ravel())
+            row = np.searchsorted(begins, start, "right") - 1
+            counts.append(np.bincount(row, minlength=b - a))
+            nodes.append(byte_text.span_hashes(byte_text.prefix_sums(data), start, end))
+            starts.append(start - begins[row])
+            ends.append(end - begins[row])
+            keys += [band_keys(signatures(data, start[i:j], end[i:j])).ravel() for i, j in _blocks(end - start)]
         join = lambda parts, kind: np.concatenate([np.zeros(0, kind), *parts])
         nodes = join(nodes, np.uint64).view(np.int64)
-        every = pa.array(np.arange(len(nodes) + 1, dtype=np.int32) * BANDS)
+        bands = pa.array(np.arange(len(nodes) + 1, dtype=np.int32) * BANDS)
         lines = pa.StructArray.from_arrays(
             [pa.array(nodes), pa.array(join(starts, np.int64).astype(np.int32)),
              pa.array(join(ends, np.int64).astype(np.int32)),
-             pa.ListArray.from_arrays(every, pa.array(join(keys, np.uint64).view(np.int64)))],
+             pa.ListArray.from_arrays(bands, pa.array(join(keys, np.uint64).view(np.int64)))],
             ["node", "start", "end", "keys"])
-        return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *counts]).astype(np.int32)), lines)
+        offsets = np.append(0, np.cumsum(join(counts, np.int64)))
+        return pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), lines)
 
     return describe
 
