@@ -23,9 +23,14 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut lines that nearly repeat earlier ones; documents of which nothing but white space is left go too."""
+    """Cut lines that nearly repeat earlier ones; documents of which nothing but white space is left go too.
+
+    Null texts and texts that were empty before stay. ``n_chars``, if there is one, counts what is left.
+    """
     cut = fuzzy_lines.remove_similar_lines(docs).filter(r"size(removed) = 0 or text rlike '\\S'")
-    return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+    if "n_chars" in docs.columns:
+        cut = cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return cut.select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
