@@ -5,7 +5,10 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from playstats import schemas
 from playstats.operators import incremental as inc
+from playstats.operators import star
+from playstats.plans import fact_store
 from playstats.plans.common import published
 from playstats.plans.context import PlayData
 from playstats.plans.fact_store import FactStore
@@ -57,6 +60,36 @@ def test_a_merge_stopped_before_its_ledger_row_is_repeated_with_the_same_counts(
     assert rows(resumed.read_fact()) == rows(clean.read_fact())
 
 
+def made_up_plays(spark, day, events):
+    """One play of each event on a day of May 2025, made up for the test."""
+    at = dt.datetime(2025, 5, day, 10)
+    return star.fact_streams(spark.createDataFrame(
+        [(event, event % 3, "t1", at, 100, "Mobile", "Free", False, False, True) for event in events], schemas.EVENTS))
+
+
+def test_a_merge_writes_only_what_the_delivery_brings(spark, tmp_path):
+    store = FactStore(spark, str(tmp_path))
+    store.initialize(made_up_plays(spark, 1, range(20)))
+    for day, events in ((2, [1, 30]), (3, [1, 2, 31])):
+        row = store.apply(day, made_up_plays(spark, day, events))
+        assert spark.read.parquet(store.version_path(row["fact_version"])).count() == len(events)
+    assert {r.event_id: r.stream_date.day for r in store.read_fact().collect()} == (
+        dict.fromkeys(range(20), 1) | {30: 2, 1: 3, 2: 3, 31: 3})
+    assert store.read_fact().count() == row["fact_rows"] == 22
+
+
+def test_many_replaced_plays_make_a_merge_write_the_fact_anew(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(fact_store, "MOST_KEYS", 2)
+    store = FactStore(spark, str(tmp_path))
+    store.initialize(made_up_plays(spark, 1, range(9)))
+    for day, events in ((2, [1, 2]), (3, [2, 3]), (4, [3, 20])):
+        row = store.apply(day, made_up_plays(spark, day, events))
+    assert {date.day: place for date, place in store.current_dates().items()} == {1: (2, 6), 2: (2, 1), 3: (2, 1), 4: (3, 2)}
+    assert {r.event_id: r.stream_date.day for r in store.read_fact().collect()} == (
+        dict.fromkeys(range(9), 1) | {1: 2, 2: 3, 3: 4, 20: 4})
+    assert store.read_fact().count() == row["fact_rows"] == 10
+
+
 def test_several_tasks_write_one_date(spark, tmp_path):
     plays = spark.range(5000).select(F.col("id").alias("event_id"), F.lit(dt.date(2025, 5, 1)).alias("stream_date"))
     path = f"{tmp_path}/fact"
