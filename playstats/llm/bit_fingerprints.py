@@ -98,7 +98,8 @@ def _meeting_places(crowded: DataFrame) -> DataFrame:
         return crowded.join(ways).select("node", F.explode(F.transform("flips", lambda f: F.col("node").bitwiseXOR(f))).alias("place"))
 
     hosts = places(near).groupBy("place").agg(F.min("node").alias("host"))
-    return places(far).join(hosts, "place").filter("node <> host").select(F.col("host").alias("a"), F.col("node").alias("b")).distinct()
+    # Merged, like the cells below: the planner takes both sides for as small as the fingerprints they stem from.
+    return places(far).join(hosts.hint("merge"), "place").filter("node <> host").select(F.col("host").alias("a"), F.col("node").alias("b")).distinct()
 
 
 def linked_fingerprints(nodes: DataFrame, crowd: int = CROWD) -> DataFrame:
@@ -111,7 +112,8 @@ def linked_fingerprints(nodes: DataFrame, crowd: int = CROWD) -> DataFrame:
              .select("node", "spot", F.posexplode(F.transform(grids, lambda mask: F.col("spot").bitwiseAND(mask))).alias("grid", "cell"))
              .select("node", "spot", F.xxhash64("grid", "cell").alias("cell")))
     shared = cells.groupBy("cell").agg(F.count("*").alias("n")).filter("n > 1")
-    members = similarity.stored(cells.join(shared, "cell"))
+    # Each fingerprint has a row for every grid. The planner does not count these and might broadcast them all.
+    members = similarity.stored(cells.join(shared.hint("merge"), "cell"))
     few = members.filter(F.col("n") <= crowd).select("cell", "node", "spot")
     pairs = few.alias("x").join(few.alias("y"), F.expr(
         f"x.cell = y.cell and x.node < y.node and bit_count(x.spot ^ y.spot) <= {DISTANCE} "

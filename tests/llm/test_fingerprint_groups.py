@@ -62,3 +62,16 @@ def test_embedding_never_exceeds_the_distance_of_the_fingerprints(spark):
     spots = rows.select("x", "y", bit_fingerprints.embedding("x").alias("p"), bit_fingerprints.embedding("y").alias("q"))
     assert spots.filter("bit_count(p ^ q) > bit_count(x ^ y)").count() == 0
     assert spots.filter("bit_count(p) <> bit_count(x)").count() == 0
+
+
+def test_cells_are_not_broadcast_however_small_the_table_of_fingerprints(spark, tmp_path, monkeypatch):
+    spark.range(1000).select(F.xxhash64("id").alias("node")).write.parquet(f"{tmp_path}/nodes")
+    plans, stored = [], bit_fingerprints.similarity.stored
+
+    def noted(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return stored(df)
+
+    monkeypatch.setattr(bit_fingerprints.similarity, "stored", noted)
+    bit_fingerprints.linked_fingerprints(spark.read.parquet(f"{tmp_path}/nodes"))
+    assert "SortMergeJoin" in plans[0] and "BroadcastHashJoin" not in plans[0]
