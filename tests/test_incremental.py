@@ -8,7 +8,7 @@ from playstats import schemas
 from playstats.operators import incremental as inc
 from playstats.operators import star
 from playstats.plans.fact_store import FactStore
-from playstats.plans.refresh import HistoryStore
+from playstats.plans.refresh import HistoryStore, LatestPlays
 
 
 def ts(s):
@@ -65,3 +65,23 @@ def test_history_closes_on_change_and_keeps_vanished_users_open(spark, tmp_path)
     assert got == [("Free", dt.datetime(2026, 1, 1), dt.datetime(2026, 1, 3)),
                    ("Premium", dt.datetime(2026, 1, 3), None)]
     assert history.current().where(F.col("valid_to").isNull()).count() == 1
+
+
+def test_users_follow_merges_that_replace_their_latest_play(spark, tmp_path):
+    store, latest = FactStore(spark, str(tmp_path / "store")), LatestPlays(spark, str(tmp_path / "latest"))
+    store.initialize(fact_of(spark, [
+        ev(1, "2025-05-01 10:00:00"), ev(2, None, tier="Premium"), ev(3, "2025-06-01 10:00:00", user=2),
+        ev(4, "2025-12-31 10:00:00", user=2, tier="Premium"), ev(5, "2025-07-01 10:00:00", user=4, tier=None)]))
+
+    def users():
+        found = {r["user_id"]: r["subscription_type"] for r in latest.users(store).collect()}
+        assert found == {r["user_id"]: r["subscription_type"] for r in star.dim_users(store.read_fact()).collect()}
+        return found
+
+    assert users() == {1: "Premium", 2: "Premium", 4: None}
+    # Both latest plays turn out to be another user's: the users fall back to an earlier one.
+    store.apply(1, fact_of(spark, [ev(2, "2026-01-01 09:00:00", user=3), ev(4, "2026-01-01 10:00:00", user=3, tier="Premium")]))
+    assert users() == {1: "Free", 2: "Free", 3: "Premium", 4: None}
+    store.apply(2, fact_of(spark, [ev(4, "2026-01-02 10:00:00", user=3), ev(5, "2026-01-02 11:00:00", user=3, tier=None)]))
+    store.apply(3, fact_of(spark, [ev(6, "2026-01-03 10:00:00", user=2, tier="Premium")]))
+    assert users() == {1: "Free", 2: "Premium", 3: None}
