@@ -33,3 +33,10 @@ def test_one_row_per_event(rows):
     events, tracks = rows
     found = _found(staging.enrich_plays(dashboard.dedupe_events(events), tracks))
     assert len(found) == 3 and found == _found(dashboard.dedupe_events(staging.enrich_plays(events, tracks)))
+
+
+def test_one_row_per_event_and_genre(rows):
+    events, tracks = rows
+    with_genre = events.join(tracks.select("track_id", "track_genre"), "track_id", "left")
+    found = _found(staging.enrich_plays(dashboard.dedupe_event_genres(with_genre).drop("track_genre"), tracks))
+    assert len(found) == 4 and found == _found(dashboard.dedupe_event_genres(staging.enrich_plays(events, tracks)))
