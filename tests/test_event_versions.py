@@ -40,3 +40,11 @@ def test_one_row_per_event_and_genre(rows):
     with_genre = events.join(tracks.select("track_id", "track_genre"), "track_id", "left")
     found = _found(staging.enrich_plays(dashboard.dedupe_event_genres(with_genre).drop("track_genre"), tracks))
     assert len(found) == 4 and found == _found(dashboard.dedupe_event_genres(staging.enrich_plays(events, tracks)))
+
+
+def test_each_task_compares_a_bounded_number_of_plays(spark, tmp_path):
+    """However many plays a file holds, they are dealt out before tasks collect versions in memory."""
+    spark.range(10).selectExpr("id as event_id").coalesce(1).write.parquet(str(tmp_path / "plays"))
+    versions = dashboard.distinct_versions(spark.read.parquet(str(tmp_path / "plays")))
+    plan = versions._jdf.queryExecution().executedPlan().toString()
+    assert "REBALANCE_PARTITIONS" in plan and versions.count() == 10
