@@ -51,13 +51,13 @@ def rows(df):
     return sorted(map(tuple, df.collect()), key=repr)
 
 
-def assert_marts_equal_a_full_build(spark, store, sums, tracks, folder):
+def assert_marts_equal_a_full_build(spark, store, sums, tracks, folder, earlier=None):
     fact = store.read_fact()
     built = {
         "artist_performance": marts.artist_performance(fact, tracks), "genre_performance": marts.genre_performance(fact, tracks),
         "subscription_performance": marts.subscription_performance(fact), "track_popularity": marts.track_popularity(fact, tracks),
         "user_engagement": marts.user_engagement(fact)}
-    for name, path in refresh._store_marts(sums, tracks, folder).items():
+    for name, path in refresh._store_marts(sums, tracks, folder, earlier).items():
         current = spark.read.parquet(path)
         if name == "subscription_performance":
             current = current.select(*built[name].columns)
@@ -87,6 +87,21 @@ def test_sums_catch_up_with_several_deliveries(spark, tracks, tmp_path):
     assert_marts_equal_a_full_build(spark, store, sums, tracks, f"{tmp_path}/marts")
 
 
+def test_marts_follow_from_the_earlier_ones(spark, tracks, tmp_path, monkeypatch):
+    """After the first build no delivery makes the marts anew from the sums of all users."""
+    store, sums = FactStore(spark, f"{tmp_path}/fact"), refresh.PlaySums(spark, f"{tmp_path}/sums")
+    store.initialize(plays(spark, FIRST))
+    sums.update(store)
+    paths = refresh._store_marts(sums, tracks, f"{tmp_path}/marts0")
+    monkeypatch.delattr(refresh.play_sums, "marts")
+    for number, delivery in enumerate(DELIVERIES, 1):
+        store.apply(number, plays(spark, delivery))
+        sums.update(store)
+        earlier = (number - 1, {name: spark.read.parquet(path) for name, path in paths.items()})
+        assert_marts_equal_a_full_build(spark, store, sums, tracks, f"{tmp_path}/marts{number}", earlier)
+        paths = {name: f"{tmp_path}/marts{number}/{name}" for name in paths}
+
+
 def test_only_touched_dates_are_written(spark, tmp_path):
     store = FactStore(spark, str(tmp_path))
     store.initialize(plays(spark, FIRST))
